@@ -37,6 +37,14 @@ def metric_of_name(name: Column) -> Column:
     return F.when(is_data_name(name) & (prefix != ""), prefix)
 
 
+def metric_by_prefix(name: Column, metrics: Iterable[str]) -> Column:
+    """The metric whose '<metric>_' prefix starts the base name, else null."""
+    out = F.lit(None).cast("string")
+    for m in metrics:
+        out = F.when(name.startswith(f"{m}_"), F.lit(m)).otherwise(out)
+    return out
+
+
 def metric_name_filter(name: Column, metrics: Iterable[str]) -> Column:
     """Base name starts with '<metric>_' for one of the metrics."""
     cond = F.lit(False)
@@ -93,7 +101,7 @@ def landed_data_files(feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRI
     return (
         heads.join(first_landing, "file_name")
         .filter(F.col("landed_at") == F.col("first_landed_at"))
-        .withColumn("metric", metric_of_name(F.col("file_name")))
+        .withColumn("metric", metric_by_prefix(F.col("file_name"), metrics))
         .select("file_path", "file_name", "provider", "landed_at", "metric")
     )
 
