@@ -31,6 +31,7 @@ def unpivot_cells(data_lines: DataFrame, *extra: str) -> DataFrame:
             "time_text",
             "city",
             F.get(F.col("cells"), F.col("pos") + 1).alias("raw"),
+            F.col("pos").alias("city_position"),
             *extra,
         )
     )

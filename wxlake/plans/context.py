@@ -23,11 +23,19 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory), which every executor can reach.
+    checkpoint directory), which every executor can reach.  Only a local
+    session without that setting gets a temporary folder of its own; a
+    cluster session must name a shared folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass explicit output and checkpoint paths")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; pass explicit output and checkpoint paths")
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="wxlake-")
+        sc.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
@@ -56,17 +64,22 @@ class WeatherRun:
     def headers(self, metrics: Iterable[str] = FEED_METRICS) -> DataFrame:
         return landed_headers(self.tables.feed_lines, tuple(metrics))
 
-    def data_lines(self, metrics: Iterable[str] = FEED_METRICS, keep_header_repeats: bool = False) -> DataFrame:
-        return landed_data_lines(self.tables.feed_lines, tuple(metrics), keep_header_repeats)
+    def data_lines(
+        self, metrics: Iterable[str] = FEED_METRICS, keep_header_repeats: bool = False, all_copies: bool = False
+    ) -> DataFrame:
+        return landed_data_lines(self.tables.feed_lines, tuple(metrics), keep_header_repeats, all_copies)
 
-    def cells(self, metrics: Iterable[str] = FEED_METRICS, *extra: str) -> DataFrame:
-        return unpivot_cells(self.data_lines(metrics), *extra)
+    def cells(self, metrics: Iterable[str] = FEED_METRICS, *extra: str, all_copies: bool = False) -> DataFrame:
+        return unpivot_cells(self.data_lines(metrics, all_copies=all_copies), *extra)
 
     # Readings ------------------------------------------------------------
-    def readings(self, metrics: Iterable[str] = FEED_METRICS, *extra: str) -> DataFrame:
+    def readings(self, metrics: Iterable[str] = FEED_METRICS, *extra: str, all_copies: bool = False) -> DataFrame:
         """Cleaned, localized readings: metric, city, nation, ts_utc,
-        ts_local, value, condition."""
-        return clean_cells(self.cells(metrics, *extra), self.usable_cities(), *extra)
+        ts_local, value, condition, plus ``extra`` columns of the cells
+        (for example file_name, landed_at, city_position)."""
+        own = {"file_path", "line_no", "metric", "time_text", "city", "raw", "city_position"}
+        cells = self.cells(metrics, *[e for e in extra if e not in own], all_copies=all_copies)
+        return clean_cells(cells, self.usable_cities(), *extra)
 
     def temperature(self) -> DataFrame:
         return self.readings(["temperature"])

@@ -82,7 +82,9 @@ def redelivery_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unpivot_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw cell per data line and header city, before any check."""
-    return WeatherRun(spark, tables_dir).cells(FEED_METRICS)
+    return WeatherRun(spark, tables_dir).cells(FEED_METRICS).select(
+        "file_path", "line_no", "metric", "time_text", "city", "raw"
+    )
 
 
 def parse_feed_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,11 +317,6 @@ def year_over_year_monthly_change(spark: SparkSession, tables_dir: str) -> DataF
     return stats_ops.year_over_year_monthly_change(WeatherRun(spark, tables_dir).temperature())
 
 
-def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate temperature percentiles per nation and local month."""
-    return stats_ops.approx_quantiles(WeatherRun(spark, tables_dir).temperature())
-
-
 def approx_cities_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities reporting temperature per nation and UTC day."""
     return stats_ops.cities_reporting(WeatherRun(spark, tables_dir).temperature())
@@ -378,3 +375,32 @@ def swing_sorted_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 2016-2017 city-year gaps in one global order."""
     diffs = rank_ops.seasonal_differences(WeatherRun(spark, tables_dir).temperature(), years=[2016, 2017])
     return rank_ops.sorted_globally(diffs)
+
+
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th temperature percentiles per nation and
+    local month (mergeable quantile summaries)."""
+    return stats_ops.approx_quantiles(WeatherRun(spark, tables_dir).temperature())
+
+
+# Deliveries -------------------------------------------------------------------
+
+
+def late_data_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nation-months whose temperature statistics change through late files."""
+    from wxlake.operators.deliveries import late_data_restatements as restatements
+
+    readings = WeatherRun(spark, tables_dir).readings(["temperature"], "file_name", "landed_at")
+    return restatements(readings)
+
+
+def apply_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of all copies of every file; per metric, city and hour the
+    latest delivery wins."""
+    from wxlake.operators.deliveries import latest_delivery_wins
+
+    run = WeatherRun(spark, tables_dir)
+    readings = run.readings(FEED_METRICS, "landed_at", all_copies=True)
+    return latest_delivery_wins(readings).select(
+        "metric", "city", "nation", "ts_utc", "ts_local", "value", "condition"
+    )

@@ -136,7 +136,7 @@ readings AS (
            timezone(u.timezone, timezone('UTC', j.ts_utc)) AS ts_local,
            CASE WHEN j.metric <> 'weather_description' THEN j.num END AS value,
            CASE WHEN j.metric = 'weather_description' THEN j.raw END AS condition,
-           u.timezone
+           u.timezone, j.file_path, j.line_no
     FROM judged j
     JOIN usable u USING (city)
     WHERE j.reason IS NULL

@@ -84,10 +84,13 @@ def feed_files(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def landed_data_files(feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRICS) -> DataFrame:
+def landed_data_files(
+    feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRICS, all_copies: bool = False
+) -> DataFrame:
     """Header lines of the landed data files of the given metrics.
 
-    Columns: file_path, file_name, provider, landed_at, metric.
+    Columns: file_path, file_name, provider, landed_at, metric.  With
+    ``all_copies`` every copy of a base name is kept, re-deliveries included.
     Computed from line 1 of every file only.
     """
     metrics = tuple(metrics)
@@ -97,16 +100,18 @@ def landed_data_files(feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRI
         .withColumn("file_name", base_name(F.col("file_path")))
         .filter(metric_name_filter(F.col("file_name"), metrics))
     )
-    first_landing = heads.groupBy("file_name").agg(F.min("landed_at").alias("first_landed_at"))
+    if not all_copies:
+        first_landing = heads.groupBy("file_name").agg(F.min("landed_at").alias("first_landed_at"))
+        heads = heads.join(first_landing, "file_name").filter(F.col("landed_at") == F.col("first_landed_at"))
     return (
-        heads.join(first_landing, "file_name")
-        .filter(F.col("landed_at") == F.col("first_landed_at"))
-        .withColumn("metric", metric_by_prefix(F.col("file_name"), metrics))
+        heads.withColumn("metric", metric_by_prefix(F.col("file_name"), metrics))
         .select("file_path", "file_name", "provider", "landed_at", "metric")
     )
 
 
-def landed_headers(feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRICS) -> DataFrame:
+def landed_headers(
+    feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRICS, all_copies: bool = False
+) -> DataFrame:
     """Landed data files with their parsed header.
 
     Columns: file_path, file_name, provider, landed_at, metric, header (text
@@ -114,7 +119,7 @@ def landed_headers(feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRICS)
     after the time column).
     """
     metrics = tuple(metrics)
-    files = landed_data_files(feed_lines, metrics)
+    files = landed_data_files(feed_lines, metrics, all_copies)
     heads = (
         feed_lines.filter(F.col("line_no") == 1)
         .filter(metric_name_filter(base_name(F.col("file_path")), metrics))
@@ -132,16 +137,18 @@ def landed_data_lines(
     feed_lines: DataFrame,
     metrics: Iterable[str] = FEED_METRICS,
     keep_header_repeats: bool = False,
+    all_copies: bool = False,
 ) -> DataFrame:
     """Lines after line 1 of landed data files, joined to their file's header.
 
     Columns: file_path, file_name, provider, landed_at, metric, line_no, text
     (line without one trailing carriage return), is_header (text equals the
     header), cells (CSV cells of text), header_cells, header_cities.
-    Lines equal to the header are dropped unless ``keep_header_repeats``.
+    Lines equal to the header are dropped unless ``keep_header_repeats``;
+    ``all_copies`` keeps every copy of a base name.
     """
     metrics = tuple(metrics)
-    heads = landed_headers(feed_lines, metrics)
+    heads = landed_headers(feed_lines, metrics, all_copies)
     lines = (
         feed_lines.filter(F.col("line_no") > 1)
         .filter(metric_name_filter(base_name(F.col("file_path")), metrics))
