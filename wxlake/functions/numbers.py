@@ -23,8 +23,12 @@ def repair_decimal(raw: Column) -> Column:
 
 
 def is_finite(x: Column) -> Column:
-    """True for a non-null value that is neither NaN nor infinite."""
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    """True for a value that is neither NaN nor infinite, false for null.
+
+    Spark orders NaN above every number, so one comparison rejects NaN and
+    both infinities, and the value is referenced once.
+    """
+    return F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False))
 
 
 def round_half_up(x: Column, scale: int = 5) -> Column:

@@ -10,48 +10,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxlake.functions.numbers import is_finite, parse_number, repair_decimal
+from wxlake.functions.numbers import is_finite
 from wxlake.functions.times import parse_utc_time, to_local_time
 # Accepted value ranges, ends included; temperature has no range check.
 VALUE_RANGES = {"humidity": (0.0, 100.0), "pressure": (750.0, 1200.0)}
 
 
+def parsed_number(metric: Column, raw: Column) -> Column:
+    """The raw cell read as a number for its metric: temperature with the
+    decimal-point repair, humidity and pressure plainly, null for conditions
+    and for text that is not a number."""
+    text = F.when(metric == "temperature", F.when(raw.contains("."), raw).otherwise(
+        F.concat(raw, F.lit("E"), (F.lit(3) - F.length(raw)).cast("string"))
+    )).when(metric != "weather_description", raw)
+    return text.try_cast("double")
+
+
 def numeric_value(metric: Column, raw: Column) -> Column:
-    """The numeric value of a raw cell for its metric (before range checks):
-    temperature with the decimal-point repair, others read plainly."""
-    value = F.when(metric == "temperature", repair_decimal(raw)).otherwise(parse_number(raw))
-    return F.when(is_finite(value), value)
+    """The finite numeric value of a raw cell for its metric, else null."""
+    number = parsed_number(metric, raw)
+    return F.when(is_finite(number), number)
+
 
+def _bound(metric: Column, index: int) -> Column:
+    out = F.lit(None).cast("double")
+    for m, bounds in VALUE_RANGES.items():
+        out = F.when(metric == m, F.lit(bounds[index])).otherwise(out)
+    return out
 
-def in_range(metric: Column, value: Column) -> Column:
-    cond = F.lit(True)
-    for m, (lo, hi) in VALUE_RANGES.items():
-        cond = F.when(metric == m, value.between(lo, hi)).otherwise(cond)
-    return cond
 
+def cell_reason(metric: Column, ts_utc: Column, raw: Column, number: Column) -> Column:
+    """First reason a cell fails before the city lookup, null if it passes.
 
-def cell_reason(metric: Column, ts_utc: Column, raw: Column, value: Column) -> Column:
-    """First reason a cell fails before the city lookup, null if it passes."""
+    ``number`` is the parsed (possibly non-finite) number; it is referenced
+    three times, so the parse stays cheap even where Catalyst inlines it.
+    """
     numeric = metric != "weather_description"
+    lo, hi = _bound(metric, 0), _bound(metric, 1)
     return (
         F.when(ts_utc.isNull(), "bad_time")
         .when(raw.isNull() | (raw == ""), "empty")
-        .when(numeric & value.isNull(), "not_numeric")
-        .when(numeric & ~in_range(metric, value), "out_of_range")
+        .when(numeric & ~is_finite(number), "not_numeric")
+        .when(numeric & ~F.coalesce((number >= lo) & (number <= hi), F.lit(True)), "out_of_range")
     )
 
 
 def typed_cells(cells: DataFrame) -> DataFrame:
-    """Add ts_utc, value (numeric metrics) and reason (null when the cell
-    passes every check before the city lookup) to unpivoted cells."""
-    return (
-        cells.withColumn("ts_utc", parse_utc_time(F.col("time_text")))
-        .withColumn(
-            "value",
-            F.when(F.col("metric") != "weather_description", numeric_value(F.col("metric"), F.col("raw"))),
-        )
-        .withColumn("reason", cell_reason(F.col("metric"), F.col("ts_utc"), F.col("raw"), F.col("value")))
-    )
+    """Add ts_utc (unless the cells carry it, parsed once per line), value
+    (finite number for numeric metrics) and reason (null when the cell passes
+    every check before the city lookup) to unpivoted cells."""
+    if "ts_utc" not in cells.columns:
+        cells = cells.withColumn("ts_utc", parse_utc_time(F.col("time_text")))
+    number = parsed_number(F.col("metric"), F.col("raw"))
+    return cells.withColumn(
+        "reason", cell_reason(F.col("metric"), F.col("ts_utc"), F.col("raw"), number)
+    ).withColumn("value", F.when(F.col("reason").isNull() & is_finite(number), number))
 
 
 def localize(readings: DataFrame, cities: DataFrame) -> DataFrame:

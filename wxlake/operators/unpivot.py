@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxlake.functions.times import parse_utc_time
+
 
 def unpivot_cells(data_lines: DataFrame, *extra: str) -> DataFrame:
     """One row per data line and header city position.
 
     Input: rows of ``landed_data_lines``.  Output: file_path, line_no, metric,
-    time_text (first cell), city (header city i), raw (cell i, null when the
-    line is short), plus any ``extra`` columns.  Extra cells are ignored.
+    time_text (first cell), ts_utc (time_text parsed once per line), city
+    (header city i), raw (cell i, null when the line is short),
+    city_position, plus any ``extra`` columns.  Extra cells are ignored.
     The explode is linear in cells (Spark's Generate), not in cities squared.
     """
+    time_text = F.get(F.col("cells"), 0)
     return (
         data_lines.select(
             "file_path",
             "line_no",
             "metric",
             *extra,
-            F.get(F.col("cells"), 0).alias("time_text"),
+            time_text.alias("time_text"),
+            parse_utc_time(time_text).alias("ts_utc"),
             "cells",
             F.posexplode("header_cities").alias("pos", "city"),
         )
@@ -29,6 +34,7 @@ def unpivot_cells(data_lines: DataFrame, *extra: str) -> DataFrame:
             "line_no",
             "metric",
             "time_text",
+            "ts_utc",
             "city",
             F.get(F.col("cells"), F.col("pos") + 1).alias("raw"),
             F.col("pos").alias("city_position"),

@@ -77,7 +77,7 @@ class WeatherRun:
         """Cleaned, localized readings: metric, city, nation, ts_utc,
         ts_local, value, condition, plus ``extra`` columns of the cells
         (for example file_name, landed_at, city_position)."""
-        own = {"file_path", "line_no", "metric", "time_text", "city", "raw", "city_position"}
+        own = {"file_path", "line_no", "metric", "time_text", "ts_utc", "city", "raw", "city_position"}
         cells = self.cells(metrics, *[e for e in extra if e not in own], all_copies=all_copies)
         return clean_cells(cells, self.usable_cities(), *extra)
 

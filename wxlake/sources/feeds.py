@@ -7,16 +7,16 @@ can land more than once (re-deliveries); only the copy with the earliest
 
 All catalog work runs on one row per file (line 1, the header), which is
 about a thousandth of the lines.  Data lines meet their header in a single
-equi-join on ``file_path``: the one shuffle of the raw lines.  Adaptive
-execution turns it into a broadcast when the header side is measured small
-and splits a hot file's partition when one file is huge.
+shuffled hash join on ``file_path`` with the header rows as the hash table:
+the one shuffle of the raw lines, and no sort of them.  Adaptive execution
+splits a hot file's partition when one file is huge.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions.text import base_name, split_csv_line, strip_carriage_return
@@ -84,52 +84,46 @@ def feed_files(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def landed_data_files(
+def landed_headers(
     feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRICS, all_copies: bool = False
 ) -> DataFrame:
-    """Header lines of the landed data files of the given metrics.
+    """Landed data files of the given metrics with their parsed header.
+
+    Columns: file_path, file_name, provider, landed_at, metric, header (line 1
+    without carriage return), header_cells (all cells), header_cities (cells
+    after the time column).  With ``all_copies`` every copy of a base name is
+    kept, re-deliveries included.
 
-    Columns: file_path, file_name, provider, landed_at, metric.  With
-    ``all_copies`` every copy of a base name is kept, re-deliveries included.
-    Computed from line 1 of every file only.
+    One scan of line 1 of every file; the earliest copy per base name comes
+    from a window over those header rows, where a group holds the copies of
+    one name.
     """
     metrics = tuple(metrics)
     heads = (
         feed_lines.filter(F.col("line_no") == 1)
-        .select("file_path", "provider", "landed_at")
+        .select("file_path", "provider", "landed_at", strip_carriage_return(F.col("line")).alias("header"))
         .withColumn("file_name", base_name(F.col("file_path")))
         .filter(metric_name_filter(F.col("file_name"), metrics))
     )
     if not all_copies:
-        first_landing = heads.groupBy("file_name").agg(F.min("landed_at").alias("first_landed_at"))
-        heads = heads.join(first_landing, "file_name").filter(F.col("landed_at") == F.col("first_landed_at"))
+        first = F.min("landed_at").over(Window.partitionBy("file_name"))
+        heads = heads.withColumn("_first", first).filter(F.col("landed_at") == F.col("_first")).drop("_first")
+    cells = split_csv_line(F.col("header"))
     return (
         heads.withColumn("metric", metric_by_prefix(F.col("file_name"), metrics))
-        .select("file_path", "file_name", "provider", "landed_at", "metric")
+        .withColumn("header_cells", cells)
+        .withColumn("header_cities", F.slice(F.col("header_cells"), 2, F.greatest(F.size("header_cells") - 1, F.lit(0))))
+        .select("file_path", "file_name", "provider", "landed_at", "metric", "header", "header_cells", "header_cities")
     )
 
 
-def landed_headers(
+def landed_data_files(
     feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRICS, all_copies: bool = False
 ) -> DataFrame:
-    """Landed data files with their parsed header.
-
-    Columns: file_path, file_name, provider, landed_at, metric, header (text
-    without carriage return), header_cells (all cells), header_cities (cells
-    after the time column).
-    """
-    metrics = tuple(metrics)
-    files = landed_data_files(feed_lines, metrics, all_copies)
-    heads = (
-        feed_lines.filter(F.col("line_no") == 1)
-        .filter(metric_name_filter(base_name(F.col("file_path")), metrics))
-        .select("file_path", strip_carriage_return(F.col("line")).alias("header"))
-    )
-    cells = split_csv_line(F.col("header"))
-    return (
-        files.join(heads, "file_path")
-        .withColumn("header_cells", cells)
-        .withColumn("header_cities", F.slice(F.col("header_cells"), 2, F.greatest(F.size("header_cells") - 1, F.lit(0))))
+    """Landed data files of the given metrics: file_path, file_name,
+    provider, landed_at, metric."""
+    return landed_headers(feed_lines, metrics, all_copies).select(
+        "file_path", "file_name", "provider", "landed_at", "metric"
     )
 
 
@@ -154,7 +148,12 @@ def landed_data_lines(
         .filter(metric_name_filter(base_name(F.col("file_path")), metrics))
         .select("file_path", "line_no", strip_carriage_return(F.col("line")).alias("text"))
     )
-    joined = lines.join(heads, "file_path").withColumn("is_header", F.col("text") == F.col("header"))
+    # The header side has one row per file: it is the hash-table side of a
+    # shuffled hash join, so the lines are shuffled once and never sorted,
+    # and adaptive execution can split the partition of a very large file.
+    joined = lines.join(heads.hint("shuffle_hash"), "file_path").withColumn(
+        "is_header", F.col("text") == F.col("header")
+    )
     if not keep_header_repeats:
         joined = joined.filter(~F.col("is_header"))
     return joined.withColumn("cells", split_csv_line(F.col("text"))).select(
