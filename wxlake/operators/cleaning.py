@@ -55,16 +55,21 @@ def cell_reason(metric: Column, ts_utc: Column, raw: Column, number: Column) ->
     )
 
 
-def typed_cells(cells: DataFrame) -> DataFrame:
+def typed_cells(cells: DataFrame, metric: str | None = None) -> DataFrame:
     """Add ts_utc (unless the cells carry it, parsed once per line), value
     (finite number for numeric metrics) and reason (null when the cell passes
-    every check before the city lookup) to unpivoted cells."""
+    every check before the city lookup) to unpivoted cells.
+
+    When all cells are of one known ``metric``, the checks are specialised
+    to it, which keeps the per-cell expressions small.
+    """
     if "ts_utc" not in cells.columns:
         cells = cells.withColumn("ts_utc", parse_utc_time(F.col("time_text")))
-    number = parsed_number(F.col("metric"), F.col("raw"))
-    return cells.withColumn(
-        "reason", cell_reason(F.col("metric"), F.col("ts_utc"), F.col("raw"), number)
-    ).withColumn("value", F.when(F.col("reason").isNull() & is_finite(number), number))
+    m = F.lit(metric) if metric is not None else F.col("metric")
+    number = F.col("number") if "number" in cells.columns else parsed_number(m, F.col("raw"))
+    return cells.withColumn("reason", cell_reason(m, F.col("ts_utc"), F.col("raw"), number)).withColumn(
+        "value", F.when(F.col("reason").isNull() & is_finite(number), number)
+    )
 
 
 def localize(readings: DataFrame, cities: DataFrame) -> DataFrame:
@@ -81,13 +86,14 @@ def localize(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def clean_cells(cells: DataFrame, cities: DataFrame, *extra: str) -> DataFrame:
+def clean_cells(cells: DataFrame, cities: DataFrame, *extra: str, metric: str | None = None) -> DataFrame:
     """Cleaned, localized readings of unpivoted cells of one or more metrics.
 
     Columns: metric, city, nation, ts_utc, ts_local, value (double for numeric
-    metrics), condition (text for conditions), plus ``extra`` columns.
+    metrics), condition (text for conditions), plus ``extra`` columns.  Pass
+    ``metric`` when every cell is of that one metric.
     """
-    kept = typed_cells(cells).filter(F.col("reason").isNull())
+    kept = typed_cells(cells, metric).filter(F.col("reason").isNull())
     return localize(kept, cities).select(
         "metric",
         "city",

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.functions.times import parse_utc_time
 
 
-def unpivot_cells(data_lines: DataFrame, *extra: str) -> DataFrame:
+def unpivot_cells(data_lines: DataFrame, *extra: str, numbers: Column | None = None) -> DataFrame:
     """One row per data line and header city position.
 
     Input: rows of ``landed_data_lines``.  Output: file_path, line_no, metric,
@@ -16,17 +16,30 @@ def unpivot_cells(data_lines: DataFrame, *extra: str) -> DataFrame:
     (header city i), raw (cell i, null when the line is short),
     city_position, plus any ``extra`` columns.  Extra cells are ignored.
     The explode is linear in cells (Spark's Generate), not in cities squared.
+
+    ``numbers``, when given, maps one raw cell (a Column) to its parsed
+    number; it is applied to each line's cells before the explode and gives
+    a ``number`` column, which keeps the per-cell generated code small.
     """
-    time_text = F.get(F.col("cells"), 0)
+    # Per-line columns are computed in their own projection below the
+    # explode, so they are evaluated once per line, not once per cell.
+    lines = data_lines.withColumn("time_text", F.get(F.col("cells"), 0)).withColumn(
+        "ts_utc", parse_utc_time(F.col("time_text"))
+    )
+    number_cols: list = []
+    if numbers is not None:
+        lines = lines.withColumn("numbers", F.transform(F.col("cells"), numbers))
+        number_cols = ["numbers"]
     return (
-        data_lines.select(
+        lines.select(
             "file_path",
             "line_no",
             "metric",
             *extra,
-            time_text.alias("time_text"),
-            parse_utc_time(time_text).alias("ts_utc"),
+            "time_text",
+            "ts_utc",
             "cells",
+            *number_cols,
             F.posexplode("header_cities").alias("pos", "city"),
         )
         .select(
@@ -39,5 +52,6 @@ def unpivot_cells(data_lines: DataFrame, *extra: str) -> DataFrame:
             F.get(F.col("cells"), F.col("pos") + 1).alias("raw"),
             F.col("pos").alias("city_position"),
             *extra,
+            *([F.get(F.col("numbers"), F.col("pos") + 1).alias("number")] if number_cols else []),
         )
     )

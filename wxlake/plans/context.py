@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.operators.cities import build_city_dimension, usable_cities
-from wxlake.operators.cleaning import clean_cells
+from wxlake.operators.cleaning import clean_cells, parsed_number
 from wxlake.operators.unpivot import unpivot_cells
 from wxlake.sources.feeds import FEED_METRICS, landed_data_lines, landed_headers
 from wxlake.plans.sizing import MeasuredFrame
@@ -69,17 +69,30 @@ class WeatherRun:
     ) -> DataFrame:
         return landed_data_lines(self.tables.feed_lines, tuple(metrics), keep_header_repeats, all_copies)
 
-    def cells(self, metrics: Iterable[str] = FEED_METRICS, *extra: str, all_copies: bool = False) -> DataFrame:
-        return unpivot_cells(self.data_lines(metrics, all_copies=all_copies), *extra)
+    def cells(
+        self, metrics: Iterable[str] = FEED_METRICS, *extra: str, all_copies: bool = False, numbers: bool = False
+    ) -> DataFrame:
+        """Unpivoted raw cells; with ``numbers`` also each cell's parsed number."""
+        metrics = tuple(metrics)
+        parse = None
+        if numbers:
+            metric = F.lit(metrics[0]) if len(metrics) == 1 else F.col("metric")
+
+            def parse(raw):
+                return parsed_number(metric, raw)
+
+        return unpivot_cells(self.data_lines(metrics, all_copies=all_copies), *extra, numbers=parse)
 
     # Readings ------------------------------------------------------------
     def readings(self, metrics: Iterable[str] = FEED_METRICS, *extra: str, all_copies: bool = False) -> DataFrame:
         """Cleaned, localized readings: metric, city, nation, ts_utc,
         ts_local, value, condition, plus ``extra`` columns of the cells
         (for example file_name, landed_at, city_position)."""
-        own = {"file_path", "line_no", "metric", "time_text", "ts_utc", "city", "raw", "city_position"}
-        cells = self.cells(metrics, *[e for e in extra if e not in own], all_copies=all_copies)
-        return clean_cells(cells, self.usable_cities(), *extra)
+        own = {"file_path", "line_no", "metric", "time_text", "ts_utc", "city", "raw", "city_position", "number"}
+        metrics = tuple(metrics)
+        cells = self.cells(metrics, *[e for e in extra if e not in own], all_copies=all_copies, numbers=True)
+        single = metrics[0] if len(metrics) == 1 else None
+        return clean_cells(cells, self.usable_cities(), *extra, metric=single)
 
     def temperature(self) -> DataFrame:
         return self.readings(["temperature"])
