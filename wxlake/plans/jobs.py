@@ -18,15 +18,18 @@ from wxlake.operators import ranking as rank_ops
 from wxlake.operators import stats as stats_ops
 from wxlake.operators.cleaning import quarantine_cells
 from wxlake.functions.times import offset_minutes
-from wxlake.plans.context import WeatherRun, feed_output
+from wxlake.plans import outputs
+from wxlake.plans.context import WeatherRun, feed_output, shared_work_dir
 from wxlake.sources.feeds import FEED_METRICS, NUMERIC_METRICS
 
 # City dimension ------------------------------------------------------------
 
 
 def validate_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every city-file row labelled valid or with its first rejection reason."""
-    return city_ops.validate_cities(WeatherRun(spark, tables_dir).tables.city_attributes)
+    """Every city-file row labelled valid or with its first rejection reason;
+    the rejected rows are written to a quarantine table."""
+    work = shared_work_dir(spark, "validate-cities")
+    return outputs.validate_cities_to(spark, tables_dir, f"{work}/city_quarantine")
 
 
 def assign_timezone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,8 +51,10 @@ def attach_country_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid cities with coordinates, time zone, country code and nation."""
-    return WeatherRun(spark, tables_dir).city_dimension()
+    """Valid cities with coordinates, time zone, country code and nation,
+    written as a table (rejected city rows go to a quarantine table)."""
+    work = shared_work_dir(spark, "city-dimension")
+    return outputs.build_city_dimension_to(spark, tables_dir, f"{work}/cities", f"{work}/city_quarantine")
 
 
 def city_dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,11 +118,9 @@ def clear_sky_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation counts per landed data file."""
-    run = WeatherRun(spark, tables_dir)
-    return quality_ops.feed_quality_by_file(
-        run.data_lines(FEED_METRICS, keep_header_repeats=True), run.headers(FEED_METRICS), run.usable_cities()
-    )
+    """Validation counts per landed data file, written as a table."""
+    work = shared_work_dir(spark, "feed-quality")
+    return outputs.feed_quality_to(spark, tables_dir, f"{work}/feed_quality")
 
 
 def unknown_feed_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,11 +130,10 @@ def unknown_feed_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw cell the clean jobs drop, with the first reason."""
-    run = WeatherRun(spark, tables_dir)
-    return quarantine_cells(run.cells(FEED_METRICS), run.usable_cities()).select(
-        "file_path", "line_no", "metric", "city", "raw", "reason"
-    )
+    """Every raw cell the clean jobs drop, with the first reason, written to
+    its own table."""
+    work = shared_work_dir(spark, "quarantine")
+    return outputs.quarantine_to(spark, tables_dir, f"{work}/quarantine")
 
 
 def rejection_rates_by_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,28 +147,38 @@ def rejection_rates_by_provider(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def clean_condition_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Localized condition readings per city and hour."""
-    return feed_output(WeatherRun(spark, tables_dir).conditions(), "weather_description")
+    """Localized condition readings per city and hour,
+    written as a table with the count of rejected cells per reason beside it."""
+    work = shared_work_dir(spark, "clean-weather_description")
+    return outputs.clean_feed_to(spark, tables_dir, "weather_description", f"{work}/readings", f"{work}/rejected_by_reason")
 
 
 def clean_temperature_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repaired, localized temperature readings per city and hour."""
-    return feed_output(WeatherRun(spark, tables_dir).temperature(), "temperature")
+    """Repaired, localized temperature readings per city and hour,
+    written as a table with the count of rejected cells per reason beside it."""
+    work = shared_work_dir(spark, "clean-temperature")
+    return outputs.clean_feed_to(spark, tables_dir, "temperature", f"{work}/readings", f"{work}/rejected_by_reason")
 
 
 def clean_humidity_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """In-range, localized humidity readings per city and hour."""
-    return feed_output(WeatherRun(spark, tables_dir).humidity(), "humidity")
+    """In-range, localized humidity readings per city and hour,
+    written as a table with the count of rejected cells per reason beside it."""
+    work = shared_work_dir(spark, "clean-humidity")
+    return outputs.clean_feed_to(spark, tables_dir, "humidity", f"{work}/readings", f"{work}/rejected_by_reason")
 
 
 def clean_pressure_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """In-range, localized pressure readings per city and hour."""
-    return feed_output(WeatherRun(spark, tables_dir).pressure(), "pressure")
+    """In-range, localized pressure readings per city and hour,
+    written as a table with the count of rejected cells per reason beside it."""
+    work = shared_work_dir(spark, "clean-pressure")
+    return outputs.clean_feed_to(spark, tables_dir, "pressure", f"{work}/readings", f"{work}/rejected_by_reason")
 
 
 def localized_readings_all_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All cleaned readings of the four metrics in one long table."""
-    return WeatherRun(spark, tables_dir).readings(FEED_METRICS)
+    """All cleaned readings of the four metrics in one long table, written
+    partitioned by metric and UTC month."""
+    work = shared_work_dir(spark, "localized-readings")
+    return outputs.localized_readings_to(spark, tables_dir, f"{work}/readings")
 
 
 def to_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +236,8 @@ def clear_sky_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clear-spring report: cities with 15 clear days in each of March-May
     (months selected by UTC month)."""
     conditions = WeatherRun(spark, tables_dir).conditions()
-    return cond_ops.clear_sky_report(cond_ops.clear_sky_city_years(conditions, month_basis="utc"))
+    report = cond_ops.clear_sky_report(cond_ops.clear_sky_city_years(conditions, month_basis="utc"))
+    return outputs.report_to(report, f"{shared_work_dir(spark, 'output1')}/output1/output1.csv")
 
 
 def clear_sky_cities_local_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,17 +277,20 @@ def top_clear_cities_per_nation(spark: SparkSession, tables_dir: str) -> DataFra
 
 def temperature_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly temperature statistics per nation in local time."""
-    return stats_ops.monthly_stats_report(WeatherRun(spark, tables_dir).temperature())
+    report = stats_ops.monthly_stats_report(WeatherRun(spark, tables_dir).temperature())
+    return outputs.report_to(report, f"{shared_work_dir(spark, 'output2')}/output2/output2_temperature.csv")
 
 
 def humidity_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly humidity statistics per nation in local time."""
-    return stats_ops.monthly_stats_report(WeatherRun(spark, tables_dir).humidity())
+    report = stats_ops.monthly_stats_report(WeatherRun(spark, tables_dir).humidity())
+    return outputs.report_to(report, f"{shared_work_dir(spark, 'output2')}/output2/output2_humidity.csv")
 
 
 def pressure_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly pressure statistics per nation in local time."""
-    return stats_ops.monthly_stats_report(WeatherRun(spark, tables_dir).pressure())
+    report = stats_ops.monthly_stats_report(WeatherRun(spark, tables_dir).pressure())
+    return outputs.report_to(report, f"{shared_work_dir(spark, 'output2')}/output2/output2_pressure.csv")
 
 
 def all_metrics_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +360,8 @@ def seasonal_swing_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def seasonal_swing_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal-swing report: 2017's top three per nation with 2016 ranks."""
-    return rank_ops.seasonal_swing_report(WeatherRun(spark, tables_dir).temperature())
+    report = rank_ops.seasonal_swing_report(WeatherRun(spark, tables_dir).temperature())
+    return outputs.report_to(report, f"{shared_work_dir(spark, 'output3')}/output3/output3.csv")
 
 
 def seasonal_swing_ranking_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,12 +412,6 @@ def late_data_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings of all copies of every file; per metric, city and hour the
-    latest delivery wins."""
-    from wxlake.operators.deliveries import latest_delivery_wins
-
-    run = WeatherRun(spark, tables_dir)
-    readings = run.readings(FEED_METRICS, "landed_at", all_copies=True)
-    return latest_delivery_wins(readings).select(
-        "metric", "city", "nation", "ts_utc", "ts_local", "value", "condition"
-    )
+    """Readings table with every re-delivered file merged in: per metric,
+    city and hour the latest delivery wins."""
+    return outputs.apply_redeliveries_to(spark, tables_dir, shared_work_dir(spark, "redeliveries"))
