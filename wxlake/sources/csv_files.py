@@ -59,9 +59,8 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     root = path.rstrip("/") + "/"
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("full_path"),
             F.convert_timezone(
