@@ -57,3 +57,38 @@ def shortest_double_text(x: Column) -> Column:
     magnitude = F.abs(x)
     plain = (x == 0) | ((magnitude >= 1e-4) & (magnitude < 1e16))
     return F.when(x.isNull(), None).when(plain, fixed).otherwise(sci)
+
+
+# Readings carry at most ten decimals, so this decimal type holds them exactly.
+EXACT_VALUE = "decimal(24,12)"
+
+
+def _exact_mean_parts(x: Column) -> tuple[Column, Column]:
+    dec = x.try_cast(EXACT_VALUE)
+    # sum is decimal(34,12); dividing by a decimal(10,0) count keeps 16 decimals.
+    exact = F.sum(dec) / F.count(dec).cast("decimal(10,0)")
+    return exact, F.count(dec) == F.count(x)
+
+
+def pooled_mean_decimal(x: Column) -> Column:
+    """Aggregate: the mean of ``x`` as decimal(38,16), from an exact decimal
+    sum, so it does not depend on summation order; values too large for the
+    exact type fall back to the double mean."""
+    exact, fits = _exact_mean_parts(x)
+    return F.when(fits, exact).otherwise(F.avg(x).cast("decimal(38,16)"))
+
+
+def pooled_mean(x: Column) -> Column:
+    """Aggregate: the mean of ``x`` as a double, computed exactly."""
+    exact, fits = _exact_mean_parts(x)
+    return F.when(fits, exact.cast("double")).otherwise(F.avg(x))
+
+
+def pooled_mean_rounded(x: Column, scale: int = 5) -> Column:
+    """Aggregate: the mean of ``x`` rounded half-up to ``scale`` decimals.
+
+    The rounding applies to the exact decimal mean, so a mean that lies
+    exactly halfway always rounds away from zero, whatever the partitioning.
+    """
+    exact, fits = _exact_mean_parts(x)
+    return F.when(fits, F.round(exact, scale).cast("double")).otherwise(F.round(F.avg(x), scale))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlake.functions.numbers import round_half_up
+from wxlake.functions.numbers import pooled_mean, pooled_mean_decimal
 
 # Defaults of the seasonal-swing report.
 WARM_MONTHS = (6, 7, 8, 9)
@@ -52,7 +52,7 @@ def seasonal_means(
     return (
         midday_readings(readings, None, tuple(warm_months) + tuple(cold_months), hours)
         .groupBy("nation", F.year("ts_local").alias("year"), "city", season.alias("season"))
-        .agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean"))
+        .agg(F.count(F.lit(1)).alias("readings"), pooled_mean(F.col("value")).alias("mean"))
     )
 
 
@@ -64,23 +64,36 @@ def seasonal_differences(
     hours: tuple[int, int] = MIDDAY_HOURS,
 ) -> DataFrame:
     """Per nation, local year and city with both seasons: warm, cold and the
-    signed difference warm - cold (unrounded)."""
+    signed difference warm - cold (unrounded doubles).
+
+    The means are exact decimals, so ``diff_exact`` (decimal) ranks and
+    rounds without depending on summation order.
+    """
     month = F.month("ts_local")
     return (
         midday_readings(readings, years, tuple(warm_months) + tuple(cold_months), hours)
         .groupBy("nation", F.year("ts_local").alias("year"), "city")
         .agg(
-            F.avg(F.when(month.isin(list(warm_months)), F.col("value"))).alias("warm"),
-            F.avg(F.when(month.isin(list(cold_months)), F.col("value"))).alias("cold"),
+            pooled_mean_decimal(F.when(month.isin(list(warm_months)), F.col("value"))).alias("warm_exact"),
+            pooled_mean_decimal(F.when(month.isin(list(cold_months)), F.col("value"))).alias("cold_exact"),
         )
-        .filter(F.col("warm").isNotNull() & F.col("cold").isNotNull())
-        .withColumn("diff", F.col("warm") - F.col("cold"))
+        .filter(F.col("warm_exact").isNotNull() & F.col("cold_exact").isNotNull())
+        .withColumn("diff_exact", F.col("warm_exact") - F.col("cold_exact"))
+        .withColumn("warm", F.col("warm_exact").cast("double"))
+        .withColumn("cold", F.col("cold_exact").cast("double"))
+        .withColumn("diff", F.col("diff_exact").cast("double"))
+        .drop("warm_exact", "cold_exact")
     )
 
 
+def _rounded(c: F.Column) -> F.Column:
+    return F.round(c, SCALE).cast("double")
+
+
 def rank_by_difference(diffs: DataFrame) -> DataFrame:
     """Position 1..n per nation and year by diff descending, ties by city."""
-    w = Window.partitionBy("nation", "year").orderBy(F.desc("diff"), F.asc("city"))
+    key = "diff_exact" if "diff_exact" in diffs.columns else "diff"
+    w = Window.partitionBy("nation", "year").orderBy(F.desc(key), F.asc("city"))
     return diffs.withColumn("position", F.row_number().over(w))
 
 
@@ -89,10 +102,11 @@ def with_previous_year(ranked: DataFrame) -> DataFrame:
     that year has no ranking for it)."""
     w = Window.partitionBy("nation", "city").orderBy("year")
     prev_year = F.lag("year").over(w)
+    key = "diff_exact" if "diff_exact" in ranked.columns else "diff"
     return (
         ranked.withColumn("_py", prev_year)
         .withColumn("_pp", F.lag("position").over(w))
-        .withColumn("_pd", F.lag("diff").over(w))
+        .withColumn("_pd", F.lag(key).over(w))
         .withColumn("previous_year", F.when(F.col("_py") == F.col("year") - 1, F.col("_py")))
         .withColumn("previous_position", F.when(F.col("previous_year").isNotNull(), F.col("_pp")))
         .withColumn("previous_diff", F.when(F.col("previous_year").isNotNull(), F.col("_pd")))
@@ -130,17 +144,17 @@ def seasonal_swing_report(
         "nation",
         "city",
         F.col("position").alias("previous_position"),
-        F.col("diff").alias("previous_diff"),
+        F.col("diff_exact").alias("previous_diff"),
     )
     return current.join(previous, ["nation", "city"]).select(
         F.col("city").alias("City"),
         F.col("nation").alias("Nation"),
         F.col("position").cast("int").alias("Position"),
         F.lit(str(year)).alias("Year"),
-        round_half_up(F.col("diff"), SCALE).alias("Diffvalue"),
+        _rounded(F.col("diff_exact")).alias("Diffvalue"),
         F.col("previous_position").cast("int").alias("Previousposition"),
         F.lit(str(previous_year)).alias("Previousyear"),
-        round_half_up(F.col("previous_diff"), SCALE).alias("Previousdiffvalue"),
+        _rounded(F.col("previous_diff")).alias("Previousdiffvalue"),
     )
 
 
@@ -164,7 +178,8 @@ def sorted_globally(diffs: DataFrame) -> DataFrame:
     by the city dimension times the years of record, not by the readings; a
     single ordered window over it is cheap.
     """
-    order = [F.desc("diff"), F.asc("nation"), F.asc("year"), F.asc("city")]
+    key = "diff_exact" if "diff_exact" in diffs.columns else "diff"
+    order = [F.desc(key), F.asc("nation"), F.asc("year"), F.asc("city")]
     return diffs.select(
         "nation", "year", "city", "diff", F.row_number().over(Window.orderBy(*order)).cast("long").alias("sort_position")
     )

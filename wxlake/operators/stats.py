@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlake.functions.numbers import round_half_up
+from wxlake.functions.numbers import pooled_mean, pooled_mean_decimal, pooled_mean_rounded, round_half_up
 
 SCALE = 5
 
@@ -38,12 +38,12 @@ def summarize(
     ts_local) and compute readings, mean, stddev (population), min, max."""
     parts = _local_parts()
     group = [parts[k].alias(k) if k in parts and k not in readings.columns else F.col(k) for k in keys]
-    mean = F.avg("value")
+    value = F.col("value")
     sd = F.stddev_pop("value")
     aggs = []
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("readings"))
-    aggs.append((round_half_up(mean, SCALE) if rounded else mean).alias("mean"))
+    aggs.append((pooled_mean_rounded(value, SCALE) if rounded else pooled_mean(value)).alias("mean"))
     if with_stddev:
         aggs.append((round_half_up(sd, SCALE) if rounded else sd).alias("stddev"))
     aggs += [F.min("value").alias("min"), F.max("value").alias("max")]
@@ -81,7 +81,7 @@ def monthly_stats_rollup(readings: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().alias("_gid"),
             F.count(F.lit(1)).alias("readings"),
-            round_half_up(F.avg("value"), SCALE).alias("mean"),
+            pooled_mean_rounded(F.col("value"), SCALE).alias("mean"),
             round_half_up(F.stddev_pop("value"), SCALE).alias("stddev"),
             F.min("value").alias("min"),
             F.max("value").alias("max"),
@@ -108,8 +108,15 @@ def year_over_year_monthly_change(readings: DataFrame) -> DataFrame:
     The previous year comes from a lag over the (small) monthly result, so the
     readings are scanned and aggregated once.
     """
-    monthly = summarize(readings, ["nation", "year", "month"], with_count=False, with_stddev=False, rounded=False)
+    parts = _local_parts()
+    monthly = readings.groupBy(
+        "nation", parts["year"].alias("year"), parts["month"].alias("month")
+    ).agg(pooled_mean_decimal(F.col("value")).alias("mean"))
     w = Window.partitionBy("nation", "month").orderBy("year")
+
+    def rounded(c: F.Column) -> F.Column:
+        return F.round(c, SCALE).cast("double")
+
     return (
         monthly.withColumn("prev_year", F.lag("year").over(w))
         .withColumn("prev_mean", F.lag("mean").over(w))
@@ -118,9 +125,9 @@ def year_over_year_monthly_change(readings: DataFrame) -> DataFrame:
             "nation",
             "year",
             "month",
-            round_half_up(F.col("mean"), SCALE).alias("mean"),
-            round_half_up(F.col("prev_mean"), SCALE).alias("previous_mean"),
-            round_half_up(F.col("mean") - F.col("prev_mean"), SCALE).alias("change"),
+            rounded(F.col("mean")).alias("mean"),
+            rounded(F.col("prev_mean")).alias("previous_mean"),
+            rounded(F.col("mean") - F.col("prev_mean")).alias("change"),
         )
     )
 

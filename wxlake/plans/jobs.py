@@ -366,8 +366,6 @@ def seasonal_swing_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonal_swing_ranking_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each year's top three per nation with their rank the year before."""
-    from wxlake.functions.numbers import round_half_up
-
     diffs = rank_ops.seasonal_differences(WeatherRun(spark, tables_dir).temperature())
     top = rank_ops.top_with_previous(rank_ops.rank_by_difference(diffs))
     return top.select(
@@ -375,10 +373,10 @@ def seasonal_swing_ranking_all_years(spark: SparkSession, tables_dir: str) -> Da
         "city",
         "year",
         F.col("position").cast("int").alias("position"),
-        round_half_up(F.col("diff")).alias("diff"),
+        F.round(F.col("diff_exact"), 5).cast("double").alias("diff"),
         F.col("previous_year").cast("int").alias("previous_year"),
         F.col("previous_position").cast("int").alias("previous_position"),
-        round_half_up(F.col("previous_diff")).alias("previous_diff"),
+        F.round(F.col("previous_diff"), 5).cast("double").alias("previous_diff"),
     )
 
 

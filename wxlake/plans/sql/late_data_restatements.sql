@@ -8,8 +8,8 @@
 SELECT nation, CAST(year(ts_local) AS INTEGER) AS year, CAST(month(ts_local) AS INTEGER) AS month,
        count(*) FILTER (WHERE NOT late) AS on_time_readings,
        count(*) FILTER (WHERE late) AS late_readings,
-       CAST(round(CAST(CAST(avg(value) FILTER (WHERE NOT late) AS VARCHAR) AS DECIMAL(38,20)), 5) AS DOUBLE) AS on_time_mean,
-       CAST(round(CAST(CAST(avg(value) AS VARCHAR) AS DECIMAL(38,20)), 5) AS DOUBLE) AS all_mean
+       CAST(sign(CAST(sum(CAST(value AS DECIMAL(24,12))) FILTER (WHERE NOT late) * 1000000000000 AS HUGEINT)) * ((2 * abs(CAST(sum(CAST(value AS DECIMAL(24,12))) FILTER (WHERE NOT late) * 1000000000000 AS HUGEINT)) + (CAST(count(value) FILTER (WHERE NOT late) AS HUGEINT) * 10000000)) // (2 * (CAST(count(value) FILTER (WHERE NOT late) AS HUGEINT) * 10000000))) AS DOUBLE) / 100000 AS on_time_mean,
+       CAST(sign(CAST(sum(CAST(value AS DECIMAL(24,12))) * 1000000000000 AS HUGEINT)) * ((2 * abs(CAST(sum(CAST(value AS DECIMAL(24,12))) * 1000000000000 AS HUGEINT)) + (CAST(count(value) AS HUGEINT) * 10000000)) // (2 * (CAST(count(value) AS HUGEINT) * 10000000))) AS DOUBLE) / 100000 AS all_mean
 FROM with_file
 GROUP BY ALL
 HAVING count(*) FILTER (WHERE late) > 0
