@@ -413,3 +413,21 @@ def apply_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings table with every re-delivered file merged in: per metric,
     city and hour the latest delivery wins."""
     return outputs.apply_redeliveries_to(spark, tables_dir, shared_work_dir(spark, "redeliveries"))
+
+
+# Feed health ------------------------------------------------------------------
+
+
+def stale_city_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per metric and city, the last reading hour and its lag behind the
+    newest reading of the metric."""
+    from wxlake.operators.feeds_health import stale_city_feeds as stale
+
+    return stale(WeatherRun(spark, tables_dir).readings(FEED_METRICS))
+
+
+def provider_city_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-hours delivered by several providers and whether they agree."""
+    from wxlake.operators.feeds_health import provider_city_overlap as overlap
+
+    return overlap(WeatherRun(spark, tables_dir).readings(FEED_METRICS, "provider"))
