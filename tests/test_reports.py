@@ -194,3 +194,36 @@ def test_ranking_ties_go_by_city_name(spark):
     )
     got = sorted((r["city"], r["position"]) for r in rank_by_difference(diffs).collect())
     assert got == [("a", 2), ("b", 3), ("c", 1)]
+
+
+def test_redelivery_differences_and_landed_copy(spark, scratch_dir):
+    first = ["datetime,Haifa", "2017-01-01 00:00:00,280.0", "2017-01-01 01:00:00,281.0", "2017-01-01 02:00:00,282.0"]
+    again = ["datetime,Haifa", "2017-01-01 00:00:00,280.0", "2017-01-01 01:00:00,285.0\r"]
+    third = first + ["2017-01-01 03:00:00,283.0"]
+    root = write_dataset(
+        spark,
+        scratch_dir,
+        {
+            "p/2017/01/temperature_b0_201701.csv": (dt.datetime(2017, 2, 1), first),
+            "p/redelivery/201701/temperature_b0_201701.csv": (dt.datetime(2017, 3, 1), again),
+            "q/redelivery/201701/temperature_b0_201701.csv": (dt.datetime(2017, 4, 1), third),
+        },
+        [("Haifa", "32.8", "35.0")],
+        [IL_ZONE],
+        COUNTRIES,
+        NAMES,
+    )
+    got = sorted(tuple(r) for r in jobs.redelivery_differences(spark, root).collect())
+    assert got == [
+        ("temperature_b0_201701.csv", "p/redelivery/201701/temperature_b0_201701.csv", 3, "2017-01-01 01:00:00,281.0", "2017-01-01 01:00:00,285.0"),
+        ("temperature_b0_201701.csv", "p/redelivery/201701/temperature_b0_201701.csv", 4, "2017-01-01 02:00:00,282.0", None),
+        ("temperature_b0_201701.csv", "q/redelivery/201701/temperature_b0_201701.csv", 5, None, "2017-01-01 03:00:00,283.0"),
+    ]
+    inventory = {r["file_path"]: r["landed"] for r in jobs.feed_file_inventory(spark, root).collect()}
+    assert inventory == {
+        "p/2017/01/temperature_b0_201701.csv": True,
+        "p/redelivery/201701/temperature_b0_201701.csv": False,
+        "q/redelivery/201701/temperature_b0_201701.csv": False,
+    }
+    latest = {r["ts_utc"].hour: r["value"] for r in jobs.apply_redeliveries(spark, root).collect()}
+    assert latest == {0: 280.0, 1: 281.0, 2: 282.0, 3: 283.0}

@@ -25,9 +25,8 @@ def feed_file_inventory(feed_lines: DataFrame) -> DataFrame:
     """One row per file of the landing area: name, kind, metric, line count,
     header width and whether it is the landed copy of its base name."""
     files = feed_files(feed_lines)
-    counts = feed_lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
     width = F.when(F.col("is_data"), F.size(split_csv_line(F.col("header"))) - 1)
-    return files.join(counts, "file_path").select(
+    return files.select(
         "file_path",
         "file_name",
         "provider",
@@ -92,9 +91,11 @@ def provider_monthly_volume(feed_lines: DataFrame) -> DataFrame:
 def redelivery_differences(feed_lines: DataFrame) -> DataFrame:
     """Lines that a later copy of a data file changes against the earliest copy.
 
-    Only base names with several copies are compared: their lines are
-    selected with a join to the (small) set of re-delivered names, then each
-    later copy meets the earliest copy in a full outer join on line number.
+    Only base names with several copies are compared.  A small mapping
+    sends every line of an earliest copy to each later copy of its name (as
+    the 'old' side) and every line of a later copy to itself (the 'new'
+    side); one scan of the lines joins that mapping, and one aggregate per
+    later copy and line number lines the two sides up.
     """
     copies = (
         feed_lines.filter(F.col("line_no") == 1)
@@ -107,22 +108,24 @@ def redelivery_differences(feed_lines: DataFrame) -> DataFrame:
     ).filter(F.col("copies") > 1)
     first = first.select("file_name", F.col("first.file_path").alias("first_path"))
     later = copies.join(first, "file_name").filter(F.col("file_path") != F.col("first_path"))
-    later = broadcast_if_small(later.select("file_name", "file_path", "first_path"), 1_000_000)
-
-    lines = feed_lines.select("file_path", "line_no", strip_carriage_return(F.col("line")).alias("text"))
-    original = (
-        lines.join(later.select(F.col("first_path").alias("file_path"), F.col("file_path").alias("copy_path")).distinct(), "file_path")
-        .select(F.col("copy_path").alias("file_path"), "line_no", F.col("text").alias("landed_line"))
+    mapping = later.select(
+        "file_name", F.col("file_path").alias("copy_path"), F.col("file_path").alias("source"), F.lit(True).alias("is_new")
+    ).unionByName(
+        later.select("file_name", F.col("file_path").alias("copy_path"), F.col("first_path").alias("source"), F.lit(False).alias("is_new"))
     )
-    new = lines.join(later.select("file_path"), "file_path").select(
-        "file_path", "line_no", F.col("text").alias("new_line")
+    mapping = broadcast_if_small(mapping, 2_000_000)
+    text = strip_carriage_return(F.col("line"))
+    sides = (
+        feed_lines.select(F.col("file_path").alias("source"), "line_no", text.alias("text"))
+        .join(mapping, "source")
+        .groupBy("file_name", "copy_path", "line_no")
+        .agg(
+            F.max(F.when(~F.col("is_new"), F.col("text"))).alias("landed_line"),
+            F.max(F.when(F.col("is_new"), F.col("text"))).alias("new_line"),
+        )
     )
-    names = later.select("file_name", "file_path")
-    return (
-        original.join(new, ["file_path", "line_no"], "full_outer")
-        .filter(~F.col("landed_line").eqNullSafe(F.col("new_line")))
-        .join(names, "file_path")
-        .select("file_name", "file_path", "line_no", "landed_line", "new_line")
+    return sides.filter(~F.col("landed_line").eqNullSafe(F.col("new_line"))).select(
+        "file_name", F.col("copy_path").alias("file_path"), "line_no", "landed_line", "new_line"
     )
 
 

@@ -54,11 +54,13 @@ def metric_name_filter(name: Column, metrics: Iterable[str]) -> Column:
 
 
 def feed_files(feed_lines: DataFrame) -> DataFrame:
-    """One row per distinct file_path: file_path, file_name, provider, landed_at,
-    is_data, metric, landed, header (line 1 without its carriage return).
+    """One row per distinct file_path: file_path, file_name, provider,
+    landed_at, is_data, metric, landed, lines, header (line 1 without its
+    carriage return).
 
-    ``landed`` is true for the data file with the earliest landed_at among data
-    files of the same base name.
+    ``landed`` is true for the data file with the earliest landed_at among
+    data files of the same base name.  One partial aggregate over all lines
+    gives the per-file facts; the header comes from a scan of line 1 only.
     """
     heads = (
         feed_lines.filter(F.col("line_no") == 1)
@@ -66,21 +68,21 @@ def feed_files(feed_lines: DataFrame) -> DataFrame:
     )
     files = (
         feed_lines.groupBy("file_path")
-        .agg(F.min("provider").alias("provider"), F.min("landed_at").alias("landed_at"))
+        .agg(
+            F.min("provider").alias("provider"),
+            F.min("landed_at").alias("landed_at"),
+            F.count(F.lit(1)).alias("lines"),
+        )
         .withColumn("file_name", base_name(F.col("file_path")))
         .withColumn("is_data", is_data_name(F.col("file_name")))
         .withColumn("metric", metric_of_name(F.col("file_name")))
     )
-    first_landing = (
-        files.filter("is_data")
-        .groupBy("file_name")
-        .agg(F.min("landed_at").alias("first_landed_at"))
-    )
+    # One row per file here: a window group holds the copies of one base name.
+    first = F.min(F.when(F.col("is_data"), F.col("landed_at"))).over(Window.partitionBy("file_name"))
     return (
-        files.join(first_landing, "file_name", "left")
-        .withColumn("landed", F.col("is_data") & (F.col("landed_at") == F.col("first_landed_at")))
+        files.withColumn("landed", F.col("is_data") & (F.col("landed_at") == first))
         .join(heads, "file_path", "left")
-        .select("file_path", "file_name", "provider", "landed_at", "is_data", "metric", "landed", "header")
+        .select("file_path", "file_name", "provider", "landed_at", "is_data", "metric", "landed", "lines", "header")
     )
 
 
