@@ -72,3 +72,34 @@ def test_raw_csv_stream_lands_each_base_name_once_across_restarts(spark, scratch
 
     run_feed_stream(raw_csv_stream(spark, source), paths, handle)
     assert landed() == [("b.csv", 1), ("s/a.csv", 1), ("s/a.csv", 2)]
+
+
+def test_all_reports_from_raw_files(spark, scratch_dir):
+    from tests.datasets import box
+    from wxlake.plans import batch
+
+    feeds = os.path.join(scratch_dir, "feeds")
+    _write(
+        os.path.join(feeds, "p/2017/01/temperature_b0_201701.csv"),
+        "datetime,New York,Haifa\n2017-01-01 12:00:00,270.0,28450\n2017-01-01 13:00:00,274.0,286.5\n",
+    )
+    _write(os.path.join(feeds, "p/2017/01/humidity_b0_201701.csv"), "datetime,Haifa\n2017-01-01 12:00:00,50\n")
+    _write(os.path.join(feeds, "p/2017/01/pressure_b0_201701.csv"), "datetime,Haifa\n2017-01-01 12:00:00,1000\n")
+    _write(os.path.join(feeds, "p/2017/03/weather_description_b0_201703.csv"), "datetime,Haifa\n2017-03-01 12:00:00,mist\n")
+    city_file = os.path.join(scratch_dir, "city_attributes.csv")
+    _write(city_file, "City,Latitude,Longitude\nNew York,40.7,-74.0\nHaifa,32.8,35.0\n")
+    rings = "polygon_id long, {} string, rings array<array<array<double>>>"
+    zones = spark.createDataFrame(
+        [(1, "America/New_York", [box(-80.0, 35.0, -70.0, 45.0)]), (2, "Asia/Jerusalem", [box(34.0, 29.0, 36.0, 34.0)])],
+        rings.format("timezone"),
+    )
+    countries = spark.createDataFrame(
+        [(1, "US", [box(-80.0, 35.0, -70.0, 45.0)]), (2, "IL", [box(34.0, 29.0, 36.0, 34.0)])], rings.format("country_code")
+    )
+    names = spark.createDataFrame([("US", "United States"), ("IL", "Israel")], "country_code string, nation string")
+    out = os.path.join(scratch_dir, "reports")
+    counts = {r["report"]: r["rows"] for r in batch.run_all_reports_from_files(spark, feeds, city_file, zones, countries, names, out).collect()}
+    assert counts == {"output1": 0, "output2_temperature": 2, "output2_humidity": 1, "output2_pressure": 1, "output3": 0}
+    stats = spark.read.option("header", True).csv(os.path.join(out, "output2/output2_temperature.csv"))
+    got = sorted((r["Nation"], r["Mean"]) for r in stats.collect())
+    assert got == [("Israel", "285.5"), ("United States", "272.0")]

@@ -48,10 +48,13 @@ def build_reports(run: WeatherRun, persist: bool = True) -> tuple[dict[str, Data
     return reports, temperature
 
 
-def run_all_reports_to(spark: SparkSession, tables_dir: str, output_root: str) -> DataFrame:
+def run_all_reports_to(
+    spark: SparkSession, tables_dir: str | None, output_root: str, run: WeatherRun | None = None
+) -> DataFrame:
     """Write the five reports as single CSV files with a header under
     ``output_root`` and return (report, rows).
 
+    The inputs are the tables under ``tables_dir`` or those of ``run``.
     Every target is checked first: if any exists, nothing is written and
     FileExistsError is raised.
     """
@@ -60,7 +63,7 @@ def run_all_reports_to(spark: SparkSession, tables_dir: str, output_root: str) -
     existing = [p for p in targets.values() if path_exists(spark, p)]
     if existing:
         raise FileExistsError(f"report output already exists: {existing}")
-    run = WeatherRun(spark, tables_dir)
+    run = run if run is not None else WeatherRun(spark, tables_dir)
     reports, temperature = build_reports(run)
     try:
         for name, df in reports.items():
@@ -73,6 +76,26 @@ def run_all_reports_to(spark: SparkSession, tables_dir: str, output_root: str) -
     return spark.createDataFrame(counts, "report string, rows long")
 
 
+def run_all_reports_from_files(
+    spark: SparkSession,
+    feeds_dir: str,
+    city_file: str,
+    zone_polygons: DataFrame,
+    country_polygons: DataFrame,
+    country_names: DataFrame,
+    output_root: str,
+) -> DataFrame:
+    """All five reports from raw deliveries: the wide CSV files under
+    ``feeds_dir`` and the city file, with the geocoding lookup tables."""
+    from wxlake.sources.csv_files import read_city_csv, read_wide_csv
+    from wxlake.sources.tables import FrameTables
+
+    tables = FrameTables(
+        read_wide_csv(spark, feeds_dir), read_city_csv(spark, city_file), zone_polygons, country_polygons, country_names
+    )
+    return run_all_reports_to(spark, None, output_root, run=WeatherRun(spark, tables=tables))
+
+
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All five reports written under a fresh folder of the shared checkpoint
     location; returns (report, rows)."""

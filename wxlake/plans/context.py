@@ -43,9 +43,11 @@ class WeatherRun:
     """Builds the city dimension, landed lines, cells and cleaned readings of
     one dataset; each job composes what it needs from here."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None, tables=None):
+        """Use the tables under ``tables_dir`` or the given ``tables``
+        (anything with the five table attributes, such as FrameTables)."""
         self.spark = spark
-        self.tables = WeatherTables(spark, tables_dir)
+        self.tables = tables if tables is not None else WeatherTables(spark, tables_dir)
         self._usable: MeasuredFrame | None = None
 
     # City dimension -------------------------------------------------------

@@ -43,3 +43,22 @@ class WeatherTables:
     @property
     def country_names(self) -> DataFrame:
         return self.table("country_names")
+
+
+class FrameTables:
+    """The same tables given as DataFrames, for example raw files read with
+    ``read_wide_csv`` and ``read_city_csv``."""
+
+    def __init__(
+        self,
+        feed_lines: DataFrame,
+        city_attributes: DataFrame,
+        zone_polygons: DataFrame,
+        country_polygons: DataFrame,
+        country_names: DataFrame,
+    ):
+        self.feed_lines = feed_lines
+        self.city_attributes = city_attributes
+        self.zone_polygons = zone_polygons
+        self.country_polygons = country_polygons
+        self.country_names = country_names
