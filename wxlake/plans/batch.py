@@ -102,7 +102,7 @@ def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_all_reports_to(spark, tables_dir, shared_work_dir(spark, "reports"))
 
 
-def export_report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_cells_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five reports as keyed cells (row_key, table, family, qualifier,
     value) for a wide-column store.
 
@@ -122,6 +122,14 @@ def export_report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def export_report_cells_to(spark: SparkSession, tables_dir: str, output_root: str) -> None:
-    """Write the keyed cells sorted by row key, one output per target table."""
-    write_cells(export_report_cells(spark, tables_dir), output_root)
+def export_report_cells_to(spark: SparkSession, tables_dir: str, output_root: str) -> DataFrame:
+    """Write the keyed cells sorted by row key, one output per target table,
+    and return the written cells."""
+    write_cells(report_cells_frame(spark, tables_dir), output_root)
+    return spark.read.parquet(*[f"{output_root.rstrip('/')}/{t}" for t in ("Query1", "Query2", "Query3")])
+
+
+def export_report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed cells of the five reports, written under a fresh folder of
+    the shared checkpoint location (one output per target table)."""
+    return export_report_cells_to(spark, tables_dir, shared_work_dir(spark, "report-cells"))

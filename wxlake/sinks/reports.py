@@ -65,13 +65,13 @@ def report_cells(
 
 
 def write_cells(cells: DataFrame, root: str) -> None:
-    """Write cells sorted by row key, one Parquet output per target table.
+    """Write cells sorted by row key, one Parquet output per target table
+    (Query1, Query2, Query3; a table without cells gets an empty output).
 
     A range partitioning on row key gives sorted, balanced files that a bulk
     loader can ingest region by region.
     """
-    tables = [r["table"] for r in cells.select("table").distinct().collect()]
-    for table in tables:
+    for table in ("Query1", "Query2", "Query3"):
         (
             cells.filter(F.col("table") == table)
             .repartitionByRange("row_key")
