@@ -59,8 +59,10 @@ def localized_readings_to(spark: SparkSession, tables_dir: str, path: str) -> Da
     readings = WeatherRun(spark, tables_dir).readings(FEED_METRICS).withColumn(
         "utc_month", F.date_format("ts_utc", "yyyy-MM")
     )
-    # Rows of one partition are brought together so that each task writes few files.
-    write_table(readings.repartition("metric", "utc_month"), path, partition_by=["metric", "utc_month"])
+    # Rebalancing clusters rows by output partition so each task writes few
+    # files, while adaptive execution splits a month that holds a large share
+    # of the rows over several tasks and merges small ones.
+    write_table(readings.hint("rebalance", "metric", "utc_month"), path, partition_by=["metric", "utc_month"])
     return spark.read.parquet(path).select(*READING_COLUMNS)
 
 
