@@ -98,19 +98,21 @@ def build_city_dimension(
     """Valid cities (repeats kept) with timezone, upper-case country_code and
     nation.  Columns: city, latitude, longitude, timezone, country_code, nation.
 
-    Geocoding runs once per distinct point; the results join back on the exact
-    point so that repeated rows stay repeated.
+    Geocoding runs once per distinct point, which carries how many rows share
+    it, so repeated rows stay repeated without joining back.
     """
-    rows = valid_cities(city_attributes)
     located = locate_points(
-        rows, {"timezone": _zones(zone_polygons), "country": _countries(country_polygons)}, POINT_KEYS
+        valid_cities(city_attributes),
+        {"timezone": _zones(zone_polygons), "country": _countries(country_polygons)},
+        POINT_KEYS,
     )
     named = attach_country_name(country_polygons, country_names).select(
         F.col("polygon_id").alias("country_polygon_id"), "country_code", "nation"
     )
+    # Geocoding ran once per distinct point; repeated rows are restored here.
     return (
-        rows.join(located, POINT_KEYS, "left")
-        .join(named, "country_polygon_id", "left")
+        located.join(named, "country_polygon_id", "left")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int"))))
         .select("city", "latitude", "longitude", "timezone", "country_code", "nation")
     )
 

@@ -73,13 +73,17 @@ def locate_points(
 
     ``layers`` maps a layer name to a polygon table (polygon_id, label,
     rings).  Returns one row per distinct ``keys`` of ``points`` (``keys``
-    include ``lon`` and ``lat``) with ``<layer>_polygon_id`` and ``<layer>``
-    (the label) for every layer, null where no polygon contains the point.
-    The polygon tables are small lookups: the planner broadcasts them from
-    their measured file sizes.
+    include ``lon`` and ``lat``) with ``rows`` (how many input rows share the
+    point), and ``<layer>_polygon_id`` and ``<layer>`` (the label) for every
+    layer, null where no polygon contains the point.
+
+    Points are grouped once; the polygon cells and shapes are small fixed
+    lookups that the planner broadcasts by their file size, and the outer
+    joins keep points that fall in no cell, so the winners are aggregated in
+    the partitioning of the grouped points without another shuffle.
     """
     keys = list(keys)
-    pts = points.select(*keys).distinct()
+    pts = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     polys = reduce(
         DataFrame.unionByName,
         [df.select(F.lit(name).alias("layer"), "polygon_id", "label", "rings") for name, df in layers.items()],
@@ -89,17 +93,17 @@ def locate_points(
     candidates = (
         pts.withColumn("cx", F.floor(F.col(lon) / c))
         .withColumn("cy", F.floor(F.col(lat) / c))
-        .join(cells, ["cx", "cy"])
-        .join(polys, ["layer", "polygon_id"])
+        .join(cells, ["cx", "cy"], "left")
+        .join(polys, ["layer", "polygon_id"], "left")
         .withColumn("_x", F.col(lon))
         .withColumn("_y", F.col(lat))
-        .filter(crossings("_x", "_y") % 2 == 1)
     )
+    inside = F.col("rings").isNotNull() & (crossings("_x", "_y") % 2 == 1)
     hit = F.struct("polygon_id", "label")
-    winners = candidates.groupBy(*keys).agg(
-        *[F.min(F.when(F.col("layer") == name, hit)).alias(f"_{name}") for name in layers]
+    winners = candidates.groupBy(*keys, "rows").agg(
+        *[F.min(F.when(inside & (F.col("layer") == name), hit)).alias(f"_{name}") for name in layers]
     )
     out = []
     for name in layers:
         out += [F.col(f"_{name}.polygon_id").alias(f"{name}_polygon_id"), F.col(f"_{name}.label").alias(name)]
-    return pts.join(winners, keys, "left").select(*keys, *out)
+    return winners.select(*keys, "rows", *out)
