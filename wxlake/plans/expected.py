@@ -1,7 +1,7 @@
 """Expected results of the jobs as DuckDB SQL, for testing.
 
 Each statement is the shared prefix ``sql/feed_readings.sql`` (landed files,
-cells, city dimension, judged cells and readings) followed by the job's own
+cells, city dimension, checked cells and readings) followed by the job's own
 ``sql/<job>.sql``; it runs against views named after the tables.  The SQL is
 written independently of the Spark plans so that the two can be compared.
 """

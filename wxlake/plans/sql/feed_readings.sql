@@ -6,7 +6,7 @@
 --   data_lines  lines after line 1 that differ from the header, as cells
 --   cells       one raw cell per data line and header city
 --   dim         the city dimension; usable: rows with nation and timezone
---   judged      cells with the first rejection reason (null when kept)
+--   checked     cells with the first rejection reason (null when kept)
 --   readings    cleaned, localized readings of the four metrics
 WITH
 lines AS (
@@ -121,7 +121,7 @@ typed AS (
                 WHEN metric IN ('humidity', 'pressure') THEN TRY_CAST(raw AS DOUBLE) END AS num
     FROM cells
 ),
-judged AS (
+checked AS (
     SELECT *,
            CASE WHEN ts_utc IS NULL THEN 'bad_time'
                 WHEN raw IS NULL OR raw = '' THEN 'empty'
@@ -137,7 +137,7 @@ readings AS (
            CASE WHEN j.metric <> 'weather_description' THEN j.num END AS value,
            CASE WHEN j.metric = 'weather_description' THEN j.raw END AS condition,
            u.timezone, j.file_path, j.line_no
-    FROM judged j
+    FROM checked j
     JOIN usable u USING (city)
     WHERE j.reason IS NULL
 )

@@ -1 +1 @@
-SELECT file_path, line_no, metric, city, raw, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_path, line_no, metric, city, raw, reason FROM checked WHERE reason IS NOT NULL

@@ -6,5 +6,5 @@ SELECT provider, metric, count(*) AS cells,
        count(*) FILTER (WHERE reason = 'unknown_city') AS unknown_city,
        count(reason) AS rejected,
        count(reason) / count(*) AS share
-FROM (SELECT split_part(file_path, '/', 1) AS provider, metric, reason FROM judged)
+FROM (SELECT split_part(file_path, '/', 1) AS provider, metric, reason FROM checked)
 GROUP BY provider, metric
