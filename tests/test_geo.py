@@ -1,4 +1,7 @@
-"""Point-in-polygon lookups and the city dimension."""
+"""Point-in-polygon lookups and the city dimension.
+
+Polygons, points and city rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

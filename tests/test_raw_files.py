@@ -1,4 +1,7 @@
-"""Raw delivered files: batch reading and incremental landing."""
+"""Raw delivered files: batch reading and incremental landing.
+
+The files and cities written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
