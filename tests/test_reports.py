@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from tests.datasets import box, write_dataset
 from wxlake.plans import jobs
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wxlake.operators import conditions as cond_ops
 from wxlake.operators import ranking as rank_ops
