@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV cell with standard quoting: a quoted cell ("..." with "" as an escaped
-# quote) that ends at a comma or the end of the line, or else any run of
-# non-comma characters.  Each match starts at the line start or after a comma.
-CSV_CELL = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One CSV cell with standard quoting, matched together with the comma before
+# it: a quoted cell ("..." with "" as an escaped quote) that ends at a comma or
+# the end of the line, or else any run of non-comma characters.  The line is
+# matched with a comma put in front, so every match consumes a comma and no
+# match is empty; an empty first cell is therefore kept.
+CSV_CELL = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -28,8 +30,7 @@ def split_csv_line(line: Column) -> Column:
     An empty line is one empty cell.  Quoted cells lose their quotes and
     doubled quotes inside them become single quotes.
     """
-    cells = F.regexp_extract_all(line, F.lit(CSV_CELL), 1)
-    cells = F.when(line == "", F.array(F.lit(""))).otherwise(cells)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL), 1)
     return F.transform(cells, _unquote)
 
 

@@ -11,7 +11,7 @@ SELECT k.file_path, k.file_name, k.provider, k.is_data,
             THEN regexp_extract(k.file_name, '^(.*?)_b', 1) END AS metric,
        coalesce(k.is_data AND k.landed_at = f.first_at, false) AS landed,
        k.lines,
-       CASE WHEN k.is_data THEN CAST(len(CASE WHEN k.header = '' THEN [''] ELSE regexp_extract_all(k.header, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END) - 1 AS INTEGER) END AS header_cities,
+       CASE WHEN k.is_data THEN CAST(len(regexp_extract_all(',' || k.header, ',("(?:[^"]|"")*"|[^,]*)', 1)) - 1 AS INTEGER) END AS header_cities,
        k.landed_at
 FROM kinds k
 LEFT JOIN (SELECT file_name, min(landed_at) AS first_at FROM kinds WHERE is_data GROUP BY file_name) f

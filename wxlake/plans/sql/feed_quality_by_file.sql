@@ -1,9 +1,9 @@
 , all_lines AS (
     SELECT h.file_path, l.text, l.text = h.header AS is_header, len(h.header_cells) AS width,
-           CASE WHEN l.text = '' THEN [''] ELSE list_transform(
-               regexp_extract_all(l.text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           list_transform(
+               regexp_extract_all(',' || l.text, ',("(?:[^"]|"")*"|[^,]*)', 1),
                lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND suffix(c, '"')
-                              THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) END AS cells
+                              THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) AS cells
     FROM landed h JOIN lines l ON l.file_path = h.file_path AND l.line_no > 1
 ), per_file AS (
     SELECT file_path,

@@ -27,10 +27,10 @@ data_files AS (
 ),
 landed AS (
     SELECT d.*,
-           CASE WHEN d.header = '' THEN [''] ELSE list_transform(
-               regexp_extract_all(d.header, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           list_transform(
+               regexp_extract_all(',' || d.header, ',("(?:[^"]|"")*"|[^,]*)', 1),
                lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND suffix(c, '"')
-                              THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) END AS header_cells
+                              THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) AS header_cells
     FROM data_files d
     JOIN (SELECT file_name, min(landed_at) AS first_at FROM data_files GROUP BY file_name) f
       ON d.file_name = f.file_name AND d.landed_at = f.first_at
@@ -38,10 +38,10 @@ landed AS (
 ),
 data_lines AS (
     SELECT h.file_path, h.provider, h.metric, l.line_no, l.text, h.header_cells,
-           CASE WHEN l.text = '' THEN [''] ELSE list_transform(
-               regexp_extract_all(l.text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           list_transform(
+               regexp_extract_all(',' || l.text, ',("(?:[^"]|"")*"|[^,]*)', 1),
                lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND suffix(c, '"')
-                              THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) END AS cells
+                              THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) AS cells
     FROM landed h
     JOIN lines l ON l.file_path = h.file_path AND l.line_no > 1 AND l.text <> h.header
 ),
