@@ -6,9 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# All characters of a decimal number.  Spark's cast also reads type suffixes
+# ('55f', '60D'), hexadecimal text and words such as 'NaN'.
+NUMBER_TEXT = r"^[-+.0-9eE\s]+$"
+
+
 def parse_number(raw: Column) -> Column:
-    """Text to double; null when the text is not a number."""
-    return raw.try_cast("double")
+    """Text to double; null when the text is not a decimal number."""
+    return F.when(raw.rlike(NUMBER_TEXT), raw.try_cast("double"))
+
+
+def with_decimal_point(raw: Column) -> Column:
+    """Temperature text with its scale written out; see ``repair_decimal``."""
+    scaled = F.concat(raw, F.lit("E"), (F.lit(3) - F.length(raw)).cast("string"))
+    return F.when(raw.contains("."), raw).otherwise(scaled)
 
 
 def repair_decimal(raw: Column) -> Column:
@@ -18,8 +29,7 @@ def repair_decimal(raw: Column) -> Column:
     10^(3 - character count), sign and leading zeros included:
     '28957' -> 289.57, '29' -> 290, '-2915' -> -29.15.
     """
-    scaled = F.concat(raw, F.lit("E"), (F.lit(3) - F.length(raw)).cast("string"))
-    return F.when(raw.contains("."), raw).otherwise(scaled).try_cast("double")
+    return parse_number(with_decimal_point(raw))
 
 
 def is_finite(x: Column) -> Column:
@@ -61,27 +71,32 @@ def shortest_double_text(x: Column) -> Column:
 
 # Readings carry at most ten decimals, so this decimal type holds them exactly.
 EXACT_VALUE = "decimal(24,12)"
+# Counts as decimals: as wide as a long, so no group is too large.
+EXACT_COUNT = "decimal(20,0)"
 
 
-def _exact_mean_parts(x: Column) -> tuple[Column, Column]:
-    dec = x.try_cast(EXACT_VALUE)
-    # sum is decimal(34,12); dividing by a decimal(10,0) count keeps 16 decimals.
-    exact = F.sum(dec) / F.count(dec).cast("decimal(10,0)")
-    return exact, F.count(dec) == F.count(x)
+def exact_quotient(total: Column, count: Column) -> Column:
+    """decimal(34,12) divided by a count: decimal(38,16), null for no rows."""
+    return total / F.nullif(count, F.lit(0)).cast(EXACT_COUNT)
 
 
 def pooled_mean_decimal(x: Column) -> Column:
     """Aggregate: the mean of ``x`` as decimal(38,16), from an exact decimal
-    sum, so it does not depend on summation order; values too large for the
-    exact type fall back to the double mean."""
-    exact, fits = _exact_mean_parts(x)
-    return F.when(fits, exact).otherwise(F.avg(x).cast("decimal(38,16)"))
+    sum, so it does not depend on summation order.
+
+    Values of 10^12 and more, which no exact total could hold, are summed as
+    doubles and added to the same mean; they are far too coarse to have decimals.
+    """
+    exact = x.try_cast(EXACT_VALUE)
+    huge = F.sum(F.when(exact.isNull(), x)) / F.nullif(F.count(x), F.lit(0))
+    total = F.coalesce(F.sum(exact), F.lit(0).cast("decimal(34,12)"))
+    added = F.coalesce(huge, F.lit(0.0)).try_cast("decimal(37,15)")
+    return (exact_quotient(total, F.count(x)) + added).try_cast("decimal(38,16)")
 
 
 def pooled_mean(x: Column) -> Column:
     """Aggregate: the mean of ``x`` as a double, computed exactly."""
-    exact, fits = _exact_mean_parts(x)
-    return F.when(fits, exact.cast("double")).otherwise(F.avg(x))
+    return F.coalesce(pooled_mean_decimal(x).cast("double"), F.avg(x))
 
 
 def pooled_mean_rounded(x: Column, scale: int = 5) -> Column:
@@ -89,6 +104,6 @@ def pooled_mean_rounded(x: Column, scale: int = 5) -> Column:
 
     The rounding applies to the exact decimal mean, so a mean that lies
     exactly halfway always rounds away from zero, whatever the partitioning.
+    A mean beyond 10^22 has no decimals to round.
     """
-    exact, fits = _exact_mean_parts(x)
-    return F.when(fits, F.round(exact, scale).cast("double")).otherwise(F.round(F.avg(x), scale))
+    return F.coalesce(F.round(pooled_mean_decimal(x), scale).cast("double"), F.avg(x))

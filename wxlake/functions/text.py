@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # the end of the line, or else any run of non-comma characters.  The line is
 # matched with a comma put in front, so every match consumes a comma and no
 # match is empty; an empty first cell is therefore kept.
-CSV_CELL = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Possessive repeats never step back, so a cell of any length needs little stack.
+CSV_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
 def strip_carriage_return(line: Column) -> Column:

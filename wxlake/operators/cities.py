@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxlake.functions.numbers import parse_number
 from wxlake.operators.geo import locate_points
 
 # The header row of the city file.
@@ -12,7 +13,7 @@ CITY_HEADER = ("City", "Latitude", "Longitude")
 
 
 def _coordinate(text: str) -> F.Column:
-    return F.trim(F.col(text)).try_cast("double")
+    return parse_number(F.trim(F.col(text)))
 
 
 def validate_cities(city_attributes: DataFrame) -> DataFrame:

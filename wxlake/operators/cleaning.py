@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxlake.functions.numbers import is_finite
+from wxlake.functions.numbers import is_finite, parse_number, with_decimal_point
 from wxlake.functions.times import parse_utc_time, to_local_time
+
+# Why cells are dropped, in the order in which the reasons are tried.
+REASONS = ("bad_time", "empty", "not_numeric", "out_of_range", "unknown_city")
 # Accepted value ranges, ends included; temperature has no range check.
 VALUE_RANGES = {"humidity": (0.0, 100.0), "pressure": (750.0, 1200.0)}
 
@@ -20,16 +23,8 @@ def parsed_number(metric: Column, raw: Column) -> Column:
     """The raw cell read as a number for its metric: temperature with the
     decimal-point repair, humidity and pressure plainly, null for conditions
     and for text that is not a number."""
-    text = F.when(metric == "temperature", F.when(raw.contains("."), raw).otherwise(
-        F.concat(raw, F.lit("E"), (F.lit(3) - F.length(raw)).cast("string"))
-    )).when(metric != "weather_description", raw)
-    return text.try_cast("double")
-
-
-def numeric_value(metric: Column, raw: Column) -> Column:
-    """The finite numeric value of a raw cell for its metric, else null."""
-    number = parsed_number(metric, raw)
-    return F.when(is_finite(number), number)
+    text = F.when(metric == "temperature", with_decimal_point(raw)).when(metric != "weather_description", raw)
+    return parse_number(text)
 
 
 def _bound(metric: Column, index: int) -> Column:
@@ -93,8 +88,12 @@ def clean_cells(cells: DataFrame, cities: DataFrame, *extra: str, metric: str |
     metrics), condition (text for conditions), plus ``extra`` columns.  Pass
     ``metric`` when every cell is of that one metric.
     """
-    kept = typed_cells(cells, metric).filter(F.col("reason").isNull())
-    return localize(kept, cities).select(
+    return kept_readings(typed_cells(cells, metric), cities, *extra)
+
+
+def kept_readings(cells: DataFrame, cities: DataFrame, *extra: str) -> DataFrame:
+    """The readings of typed cells that no reason rejects; see ``clean_cells``."""
+    return localize(cells.filter(F.col("reason").isNull()), cities).select(
         "metric",
         "city",
         "nation",
@@ -106,18 +105,22 @@ def clean_cells(cells: DataFrame, cities: DataFrame, *extra: str, metric: str |
     )
 
 
+def labelled_cells(cells: DataFrame, cities: DataFrame, metric: str | None = None) -> DataFrame:
+    """Typed cells with the first reason they are dropped for, null if they are kept."""
+    names = cities.select("city").distinct().withColumn("_known", F.lit(True))
+    reason = F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), "unknown_city"))
+    return typed_cells(cells, metric).join(names, "city", "left").withColumn("reason", reason).drop("_known")
+
+
 def quarantine_cells(cells: DataFrame, cities: DataFrame) -> DataFrame:
     """Every unpivoted cell the clean jobs drop, with its first reason.
 
     Columns: file_path, line_no, metric, city, raw, reason, provider (when
     present in ``cells``).
     """
-    names = cities.select("city").distinct().withColumn("_known", F.lit(True))
     extra = ["provider"] if "provider" in cells.columns else []
     return (
-        typed_cells(cells)
-        .join(names, "city", "left")
-        .withColumn("reason", F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), "unknown_city")))
+        labelled_cells(cells, cities)
         .filter(F.col("reason").isNotNull())
         .select("file_path", "line_no", "metric", "city", "raw", "reason", *extra)
     )

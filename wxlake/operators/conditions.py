@@ -107,17 +107,18 @@ def index_within_year(city_years: DataFrame) -> DataFrame:
 
 def clear_sky_report(city_years: DataFrame) -> DataFrame:
     """The clear-spring report layout: Index, Year, City as text."""
-    return (
-        index_within_year(city_years)
-        .orderBy("year", "index")
-        .select(
-            F.col("index").cast("string").alias("Index"),
-            F.col("year").cast("string").alias("Year"),
-            F.col("city").alias("City"),
-        )
+    return index_within_year(city_years).select(
+        F.col("index").cast("string").alias("Index"),
+        F.col("year").cast("string").alias("Year"),
+        F.col("city").alias("City"),
     )
 
 
+def report_order() -> list[F.Column]:
+    """How the rows of the clear-spring report are sorted in its file."""
+    return [F.col("Year").cast("int"), F.col("Index").cast("int")]
+
+
 def cities_by_year(city_years: DataFrame) -> DataFrame:
     """Per year, the sorted list of distinct qualifying cities.
 
@@ -148,8 +149,11 @@ def condition_share_by_nation_month(conditions: DataFrame) -> DataFrame:
     counts = conditions.groupBy(
         "nation", F.year("ts_local").alias("year"), F.month("ts_local").alias("month"), "condition"
     ).agg(F.count(F.lit(1)).alias("readings"))
-    w = Window.partitionBy("nation", "year", "month")
-    return counts.withColumn("share", F.col("readings") / F.sum("readings").over(w))
+    month = ["nation", "year", "month"]
+    totals = counts.groupBy(month).agg(F.sum("readings").alias("total"))
+    return counts.join(totals, month).withColumn("share", F.col("readings") / F.col("total")).select(
+        *month, "condition", "readings", "share"
+    )
 
 
 def longest_clear_spell(

@@ -39,6 +39,12 @@ def feed_file_inventory(feed_lines: DataFrame) -> DataFrame:
     )
 
 
+def file_month(file_name: F.Column) -> F.Column:
+    """First day of the month in a file name's trailing _yyyymm; null without a real month."""
+    digits = F.regexp_extract(file_name, r"_(\d{6})\.csv$", 1)
+    return F.try_to_date(F.concat(digits, F.lit("01")), "yyyyMMdd")
+
+
 def data_file_months(feed_lines: DataFrame) -> DataFrame:
     """Every copy of every data file with the month its name covers:
     file_path, file_name, metric, landed_at, data_month, month_end."""
@@ -48,11 +54,9 @@ def data_file_months(feed_lines: DataFrame) -> DataFrame:
         .withColumn("file_name", base_name(F.col("file_path")))
         .filter(is_data_name(F.col("file_name")))
     )
-    ym = F.regexp_extract(F.col("file_name"), r"_(\d{6})\.csv$", 1)
-    data_month = F.to_date(F.concat(ym, F.lit("01")), "yyyyMMdd")
     return (
         files.withColumn("metric", metric_of_name(F.col("file_name")))
-        .withColumn("data_month", F.when(ym != "", data_month))
+        .withColumn("data_month", file_month(F.col("file_name")))
         .withColumn("month_end", F.add_months(F.col("data_month"), 1).cast("timestamp_ntz"))
     )
 
@@ -239,40 +243,37 @@ def parse_feed_times(data_lines: DataFrame) -> DataFrame:
     )
 
 
-def rejection_rates(cells: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Per provider and metric: cells, rejections by reason, total and share."""
-    total = cells.groupBy(F.substring_index("file_path", "/", 1).alias("provider"), "metric").agg(
-        F.count(F.lit(1)).alias("cells")
-    )
+def rejection_rates(labelled: DataFrame) -> DataFrame:
+    """Per provider and metric: cells, rejections by reason, total and share.
+
+    ``labelled`` holds every cell with its ``reason``, null if it is kept.
+    """
     reasons = ["bad_time", "empty", "not_numeric", "out_of_range", "unknown_city"]
-    rejected = quarantined.groupBy(F.substring_index("file_path", "/", 1).alias("provider"), "metric").agg(
-        *[F.count_if(F.col("reason") == r).alias(r) for r in reasons]
-    )
-    zero = F.lit(0).cast("long")
-    out = total.join(rejected, ["provider", "metric"], "left").select(
-        "provider", "metric", "cells", *[F.coalesce(r, zero).alias(r) for r in reasons]
+    out = labelled.groupBy(F.substring_index("file_path", "/", 1).alias("provider"), "metric").agg(
+        F.count(F.lit(1)).alias("cells"), *[F.count_if(F.col("reason") == r).alias(r) for r in reasons]
     )
-    out = out.withColumn("rejected", sum((F.col(r) for r in reasons), zero))
+    out = out.withColumn("rejected", sum((F.col(r) for r in reasons), F.lit(0).cast("long")))
     return out.withColumn("share", F.col("rejected") / F.col("cells"))
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """City-hours holding two or more readings of one metric, and how many
     distinct values the copies carry."""
+    held = F.col("value").isNotNull() | F.col("condition").isNotNull()
     return (
         readings.groupBy("metric", "city", "ts_utc")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            (F.count_distinct("value") + F.count_distinct("condition")).alias("distinct_values"),
+            F.count_distinct(F.when(held, F.struct("value", "condition"))).alias("distinct_values"),
         )
         .filter(F.col("copies") >= 2)
     )
 
 
 def city_month_coverage(readings: DataFrame) -> DataFrame:
-    """Distinct UTC hours per metric, city and UTC month against the hours
-    the month has."""
-    hours = readings.select("metric", "city", F.date_trunc("hour", "ts_utc").alias("hour")).distinct()
+    """Distinct reading times per metric, city and UTC month against the hours
+    the month has; more times than hours count as full coverage."""
+    hours = readings.select("metric", "city", F.col("ts_utc").alias("hour")).distinct()
     expected = F.dayofmonth(F.last_day(F.col("hour"))) * 24
     return (
         hours.groupBy("metric", "city", F.year("hour").alias("year"), F.month("hour").alias("month"))

@@ -23,6 +23,8 @@ MIDDAY_HOURS = (12, 15)
 REPORT_YEAR = 2017
 TOP_K = 3
 SCALE = 5
+# Ranges that a global sort is numbered in.
+SORT_RANGES = 64
 
 
 def midday_readings(
@@ -139,14 +141,13 @@ def seasonal_swing_report(
     previous_year = year - 1 if previous_year is None else previous_year
     diffs = seasonal_differences(readings, [previous_year, year], warm_months, cold_months, hours)
     ranked = rank_by_difference(diffs)
-    current = ranked.filter((F.col("year") == year) & (F.col("position") <= k))
-    previous = ranked.filter(F.col("year") == previous_year).select(
-        "nation",
-        "city",
-        F.col("position").alias("previous_position"),
-        F.col("diff_exact").alias("previous_diff"),
+    # Only the two years are ranked, so the row before a city's is its previous year.
+    before = Window.partitionBy("nation", "city").orderBy(F.col("year") == year)
+    compared = ranked.withColumn("previous_position", F.lag("position").over(before)).withColumn(
+        "previous_diff", F.lag("diff_exact").over(before)
     )
-    return current.join(previous, ["nation", "city"]).select(
+    top = (F.col("year") == year) & (F.col("position") <= k) & F.col("previous_position").isNotNull()
+    return compared.filter(top).select(
         F.col("city").alias("City"),
         F.col("nation").alias("Nation"),
         F.col("position").cast("int").alias("Position"),
@@ -174,12 +175,20 @@ def ranked_chart(diffs: DataFrame) -> DataFrame:
 def sorted_globally(diffs: DataFrame) -> DataFrame:
     """All differences numbered 1..n: diff descending, then nation, year, city.
 
-    The input holds one row per nation, year and city, so its size is bounded
-    by the city dimension times the years of record, not by the readings; a
-    single ordered window over it is cheap.
+    Quantiles of the difference cut the rows into ordered ranges.  Each range
+    is numbered by itself and starts after the rows of the ranges before it.
+    The differences are read three times, so callers keep them persisted.
     """
     key = "diff_exact" if "diff_exact" in diffs.columns else "diff"
-    order = [F.desc(key), F.asc("nation"), F.asc("year"), F.asc("city")]
-    return diffs.select(
-        "nation", "year", "city", "diff", F.row_number().over(Window.orderBy(*order)).cast("long").alias("sort_position")
+    cuts = F.percentile_approx("diff", [k / SORT_RANGES for k in range(1, SORT_RANGES)])
+    cuts = F.coalesce(diffs.agg(cuts).scalar(), F.array().cast("array<double>"))
+    ranged = diffs.withColumn("cuts", cuts)
+    ranged = ranged.withColumn("range", F.size(F.filter("cuts", lambda cut: cut > F.col("diff")))).drop("cuts")
+    sizes = ranged.groupBy("range").agg(F.count("*").alias("rows"))
+    sizes = sizes.agg(F.collect_list(F.struct("range", "rows"))).scalar()
+    earlier = F.filter("sizes", lambda x: x.range < F.col("range"))
+    before = F.aggregate(earlier, F.lit(0).cast("long"), lambda total, x: total + x.rows)
+    order = Window.partitionBy("range").orderBy(F.desc(key), F.asc("nation"), F.asc("year"), F.asc("city"))
+    return ranged.withColumn("sizes", sizes).select(
+        "nation", "year", "city", "diff", (before + F.row_number().over(order)).cast("long").alias("sort_position")
     )

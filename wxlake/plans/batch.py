@@ -66,7 +66,7 @@ def run_all_reports_to(
     reports, temperature = build_reports(run)
     try:
         for name, df in reports.items():
-            write_report(df, targets[name])
+            write_report(df, targets[name], cond_ops.report_order() if name == "output1" else ())
     finally:
         temperature.unpersist()
     counts = [

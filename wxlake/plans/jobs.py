@@ -16,8 +16,8 @@ from wxlake.operators import conditions as cond_ops
 from wxlake.operators import quality as quality_ops
 from wxlake.operators import ranking as rank_ops
 from wxlake.operators import stats as stats_ops
-from wxlake.operators.cleaning import quarantine_cells
 from wxlake.functions.times import offset_minutes
+from wxlake.operators.cleaning import labelled_cells
 from wxlake.plans import outputs
 from wxlake.plans.context import WeatherRun, shared_work_dir
 from wxlake.sources.feeds import FEED_METRICS, NUMERIC_METRICS
@@ -140,7 +140,7 @@ def rejection_rates_by_provider(spark: SparkSession, tables_dir: str) -> DataFra
     """Rejected cells per provider and metric, by reason."""
     run = WeatherRun(spark, tables_dir)
     cells = run.cells(FEED_METRICS)
-    return quality_ops.rejection_rates(cells, quarantine_cells(cells, run.usable_cities()))
+    return quality_ops.rejection_rates(labelled_cells(cells, run.usable_cities()))
 
 
 # Cleaned readings ------------------------------------------------------------
@@ -237,7 +237,8 @@ def clear_sky_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     (months selected by UTC month)."""
     conditions = WeatherRun(spark, tables_dir).conditions()
     report = cond_ops.clear_sky_report(cond_ops.clear_sky_city_years(conditions, month_basis="utc"))
-    return outputs.report_to(report, f"{shared_work_dir(spark, 'output1')}/output1/output1.csv")
+    path = f"{shared_work_dir(spark, 'output1')}/output1/output1.csv"
+    return outputs.report_to(report, path, cond_ops.report_order())
 
 
 def clear_sky_cities_local_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,7 +390,7 @@ def ranked_swing_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def swing_sorted_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 2016-2017 city-year gaps in one global order."""
     diffs = rank_ops.seasonal_differences(WeatherRun(spark, tables_dir).temperature(), years=[2016, 2017])
-    return rank_ops.sorted_globally(diffs)
+    return rank_ops.sorted_globally(diffs.persist())
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ with a fresh folder under the shared checkpoint location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.operators import cities as city_ops
 from wxlake.operators import quality as quality_ops
-from wxlake.operators.cleaning import quarantine_cells
+from wxlake.operators.cleaning import REASONS, kept_readings, labelled_cells, quarantine_cells
 from wxlake.plans.context import WeatherRun, feed_output
 from wxlake.sinks.reports import write_report, write_table
 from wxlake.sources.feeds import FEED_METRICS
@@ -45,12 +47,14 @@ def clean_feed_to(
     """Write one metric's cleaned readings as a table and the count of
     rejected cells per reason; return the written readings."""
     run = WeatherRun(spark, tables_dir)
-    write_table(feed_output(run.readings([metric]), metric), readings_path)
-    cells = run.cells([metric])
-    rejected = quarantine_cells(cells, run.usable_cities()).groupBy("reason").agg(
-        F.count(F.lit(1)).alias("cells")
-    )
-    write_table(rejected, rejects_path)
+    cells = labelled_cells(run.cells([metric], numbers=True), run.usable_cities(), metric)
+    # The rejects are counted while the readings are written.
+    seen = Observation("rejected cells")
+    counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS]
+    readings = kept_readings(cells.observe(seen, *counts), run.usable_cities())
+    write_table(feed_output(readings, metric), readings_path)
+    rejected = [(reason, cells) for reason, cells in seen.get.items() if cells]
+    write_table(spark.createDataFrame(rejected, "reason string, cells long"), rejects_path)
     return spark.read.parquet(readings_path)
 
 
@@ -63,7 +67,7 @@ def localized_readings_to(spark: SparkSession, tables_dir: str, path: str) -> Da
     # files, while adaptive execution splits a month that holds a large share
     # of the rows over several tasks and merges small ones.
     write_table(readings.hint("rebalance", "metric", "utc_month"), path, partition_by=["metric", "utc_month"])
-    return spark.read.parquet(path).select(*READING_COLUMNS)
+    return spark.read.schema(readings.schema).parquet(path).select(*READING_COLUMNS)
 
 
 def quarantine_to(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
@@ -107,10 +111,10 @@ def apply_redeliveries_to(spark: SparkSession, tables_dir: str, work_dir: str) -
     return spark.read.parquet(f"{work_dir}/readings").select(*READING_COLUMNS)
 
 
-def report_to(report: DataFrame, path: str) -> DataFrame:
+def report_to(report: DataFrame, path: str, order_by: Sequence[F.Column] = ()) -> DataFrame:
     """Write a report as one CSV file with a header (refusing to overwrite)
     and return the written report, read back with the report's schema."""
-    write_report(report, path)
+    write_report(report, path, order_by)
     return report.sparkSession.read.schema(report.schema).option("header", True).csv(path)
 
 

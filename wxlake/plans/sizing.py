@@ -16,7 +16,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int, rows: int | None = None) ->
     count is already known (for example for a persisted dimension).
     """
     if rows is None:
-        rows = df.limit(max_rows + 1).count()
+        rows = df.count()
     if rows <= max_rows:
         return F.broadcast(df)
     return df

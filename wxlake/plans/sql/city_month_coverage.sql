@@ -2,6 +2,6 @@ SELECT metric, city, year, month, hours, expected, least(hours / expected, 1.0)
 FROM (
     SELECT metric, city, year(h) AS year, month(h) AS month, count(*) AS hours,
            day(last_day(min(h))) * 24 AS expected
-    FROM (SELECT DISTINCT metric, city, date_trunc('hour', ts_utc) AS h FROM readings)
+    FROM (SELECT DISTINCT metric, city, ts_utc AS h FROM readings)
     GROUP BY ALL
 )

@@ -23,10 +23,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a report as CSV with a header; fails if ``path`` exists."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).csv(path)
+def write_report(df: DataFrame, path: str, order_by: Sequence[F.Column] = ()) -> None:
+    """Write a report as one CSV file with a header; fails if ``path`` exists.
+
+    Only finished rows move to the writing task.  Cells keep their exact text,
+    spaces at their ends included.
+    """
+    out = df.repartition(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("errorifexists").options(header=True, **spaces).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:

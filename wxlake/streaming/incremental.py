@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.functions.numbers import EXACT_VALUE, round_half_up
+from wxlake.functions.numbers import EXACT_VALUE, exact_quotient, round_half_up
 from wxlake.operators.cleaning import clean_cells, quarantine_cells
 from wxlake.operators.conditions import CLEAR_SKY, MIN_CLEAR_HOURS
 from wxlake.operators.unpivot import unpivot_cells
@@ -144,7 +144,7 @@ def moments_report(state: DataFrame) -> DataFrame:
     total when every value fitted the exact type) and population deviation,
     min and max."""
     sd = F.sqrt(F.greatest(F.col("m2") / F.col("n"), F.lit(0.0)))
-    exact_mean = F.round(F.col("total") / F.col("n").cast("decimal(10,0)"), 5).cast("double")
+    exact_mean = F.round(exact_quotient(F.col("total"), F.col("n")), 5).cast("double")
     mean = F.when(F.col("exact_n") == F.col("n"), exact_mean).otherwise(round_half_up(F.col("mean")))
     return state.select(
         *STAT_KEYS,

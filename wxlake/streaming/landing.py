@@ -6,7 +6,8 @@ landed-line layout.  Either way each micro-batch holds whole files.
 
 Landing rule: a data file (base name ends in '.csv', not hidden, not '_')
 lands when its base name has not landed in an earlier batch; within a batch
-the copy with the earliest landed_at lands (ties all land).
+the copy with the earliest landed_at lands.  Copies that tie with the landed
+one all land, also those that a later batch brings.
 
 Every batch writes its outputs under ``batch_id=<n>`` folders and reads
 earlier state only from batches before it, so a batch replayed after a
@@ -48,8 +49,12 @@ class FeedStreamPaths:
         return f"{self.root}/{name}/batch_id={batch_id}"
 
 
-def line_drop_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of line drops (Parquet in the landed-line layout), oldest first."""
+def line_drop_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 100_000) -> DataFrame:
+    """Stream of line drops (Parquet in the landed-line layout), oldest first.
+
+    All lines of a delivered file must be in one Parquet file, so that a batch
+    never holds part of it.
+    """
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -100,8 +105,8 @@ def land_batch(lines: DataFrame, paths: FeedStreamPaths, batch_id: int) -> DataF
     """Lines of the files of this batch that land, and the registry update.
 
     Returns the landed lines (provider, file_path, file_name, line_no, line,
-    landed_at); writes the base names landed by this batch to the ``names``
-    registry.  Re-running a batch gives the same rows.
+    landed_at); writes the base names landed by this batch, with their landing
+    times, to the ``names`` registry.  Re-running a batch gives the same rows.
     """
     spark = lines.sparkSession
     files = (
@@ -110,11 +115,12 @@ def land_batch(lines: DataFrame, paths: FeedStreamPaths, batch_id: int) -> DataF
         .withColumn("file_name", base_name(F.col("file_path")))
         .filter(is_data_name(F.col("file_name")))
     )
-    seen = _earlier_batches(spark, paths.table("names"), "file_name string", batch_id).select("file_name")
-    fresh = files.join(seen, "file_name", "left_anti")
-    first = fresh.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    kept = fresh.join(first, ["file_name", "landed_at"])
-    kept.select("file_name").distinct().write.mode("overwrite").parquet(paths.batch("names", batch_id))
+    earlier = _earlier_batches(spark, paths.table("names"), "file_name string, landed_at timestamp_ntz", batch_id)
+    earlier = earlier.groupBy("file_name").agg(F.min("landed_at").alias("earlier_at"))
+    first = files.groupBy("file_name").agg(F.min("landed_at").alias("here_at")).join(earlier, "file_name", "left")
+    first = first.select("file_name", F.coalesce("earlier_at", "here_at").alias("landed_at"))
+    kept = files.join(first, ["file_name", "landed_at"])
+    kept.select("file_name", "landed_at").distinct().write.mode("overwrite").parquet(paths.batch("names", batch_id))
     return lines.join(kept.select("file_path", "file_name"), "file_path").select(
         "provider", "file_path", "file_name", "line_no", "line", "landed_at"
     )
