@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 
 from wxlake.llm.chat import chat_digests, format_chats
-from wxlake.llm.decontamination import find_leaks
+from wxlake.llm.decontamination import find_leaks, windows
 from wxlake.llm.graph import connected_components
 from wxlake.llm.licences import evaluate, scan_licences
 from wxlake.llm.lines import drop_repeated_lines
@@ -107,6 +107,18 @@ def test_leaks_also_with_other_values(spark):
     assert find_leaks(spark.createDataFrame([], DOCS), items).collect() == []
 
 
+def test_texts_rewritten_together_keep_their_own_windows():
+    texts = [QUESTION, "", "Ada", "King 3", ".5 km", QUESTION[:40], "\n", sentence(5), "x. Anna"]
+
+    def found(group):
+        w = windows([text.encode() for text in group])
+        slots = [w.slots[a:b].tolist() for a, b in zip(w.starts, w.ends)]
+        return list(zip(w.text.tolist(), w.at.tolist(), w.hashes.tolist(), slots))
+
+    alone = [(number, *row[1:]) for number, text in enumerate(texts) for row in found([text])]
+    assert found(texts) == alone and len(alone) > 20
+
+
 def test_licence_expressions():
     assert evaluate("MIT OR (GPL-2.0-only AND Apache-2.0)") == ({"mit", "gpl-2.0-only", "apache-2.0"}, True)
     assert evaluate("MIT AND GPL-2.0-only OR GPL-3.0-only")[1] is False

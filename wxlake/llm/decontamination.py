@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from wxlake.llm.filters import build_filter, contains
 from wxlake.llm.storage import stage
-from wxlake.llm.words import byte_table, scramble, span_hashes, spans, window_hashes
+from wxlake.llm.words import byte_table, run_hashes, scramble, span_hashes, spans
 
 #: Template words in a window; at least half of them must be words of the text.
 WINDOW = 8
 #: Bits of the filter of benchmark windows that documents are tried against: 16 MB.
 FILTER_BITS = 1 << 27
+#: Bytes of short texts that are rewritten together; a longer text is rewritten alone.
+TOGETHER = 1 << 17
 #: Units and currencies that count as one placeholder.
 UNITS = """
 mm cm m km inch inches foot feet ft yard yards mile miles metre metres meter meters kilometre kilometres kilometer
@@ -39,7 +42,7 @@ _DIGIT, _UPPER = byte_table(b"0123456789"), byte_table(bytes(range(65, 91)))
 _WORD = _DIGIT | _UPPER | byte_table(bytes(range(97, 123)) + bytes(range(128, 256)))
 _POINT, _STOP = byte_table(b".,"), byte_table(b".!?:;\n\"")
 _NUMBER, _NAME, _UNIT = scramble(np.array([1, 2, 3], np.uint64))
-_UNIT_HASHES = np.concatenate([span_hashes(u.encode(), np.array([0]), np.array([len(u)])) for u in UNITS])
+_UNIT_HASHES = np.sort(np.concatenate([span_hashes(u.encode(), np.array([0]), np.array([len(u)])) for u in UNITS]))
 
 WINDOWS = pa.schema(
     [("key", pa.int64()), ("text_hash", pa.int64()), ("window", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.int64()))]
@@ -47,15 +50,16 @@ WINDOWS = pa.schema(
 WINDOWS_DDL = "key long, text_hash long, window long, at int, slots array<long>"
 
 
-def template(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the template words, and of what fills each placeholder (0: a word)."""
+def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the template words, of what fills each placeholder (0: a
+    word), and the bytes at which they start."""
     data = np.frombuffer(text, np.uint8)
     inside, digit = _WORD[data], _DIGIT[data]
     if len(data) > 2:  # a point or comma between digits belongs to the number
         inside[1:-1] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]
     starts, ends = spans(inside)
     if len(starts) == 0:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), starts
     number = digit[starts]
     # A capital is a name's unless it begins a sentence: a stop stands before it.
     stops = np.concatenate([[0], np.cumsum(_STOP[data])])
@@ -66,19 +70,56 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = starts[first], ends[np.append(first[1:] - 1, len(ends) - 1)]
     values = span_hashes(text.lower(), starts, ends)
     words, slots = values.copy(), np.zeros_like(values)
-    for kind, own in ((_UNIT, np.isin(values, _UNIT_HASHES)), (_NAME, name[first]), (_NUMBER, number[first])):
+    unit = _UNIT_HASHES[np.searchsorted(_UNIT_HASHES[:-1], values)] == values
+    for kind, own in ((_UNIT, unit), (_NAME, name[first]), (_NUMBER, number[first])):
         words[own], slots[own] = kind, values[own]
-    return words, slots
+    return words, slots, starts
 
 
-def _windows(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where windows with enough words start, their hashes, and all slots."""
-    words, slots = template(text or b"")
-    hashes = window_hashes(words, WINDOW)
-    width = min(WINDOW, len(words))
+@dataclass
+class Windows:
+    """The windows with enough words of some texts: the number of the text, the
+    template word at which each starts there, its hash, and where its slots are."""
+
+    text: np.ndarray
+    at: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    slots: np.ndarray
+
+
+def windows(texts: list[bytes]) -> Windows:
+    """The windows of all ``texts``; none reaches from one text into the next.
+
+    A text of fewer template words than a window has is one window.
+    """
+    # A newline ends words, names and sentences, so each text is rewritten as if alone.
+    words, slots, places = template(b"\n".join(texts))
+    firsts = np.searchsorted(places, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    counts = np.diff(firsts)
+    text = np.repeat(np.arange(len(texts)), counts)
+    starts = np.arange(len(words))
+    ends = starts + np.minimum(counts, WINDOW)[text]
+    whole = ends <= firsts[1:][text]
+    text, starts, ends = text[whole], starts[whole], ends[whole]
     plain = np.concatenate([[0], np.cumsum(slots == 0)])
-    enough = np.flatnonzero(2 * (plain[width:] - plain[: len(plain) - width]) >= width) if width else np.empty(0, int)
-    return enough, hashes[enough], slots
+    enough = 2 * (plain[ends] - plain[starts]) >= ends - starts
+    text, starts, ends = text[enough], starts[enough], ends[enough]
+    return Windows(text, starts - firsts[text], run_hashes(words, starts, ends), starts, ends, slots)
+
+
+def _together(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
+    """All texts in groups of about ``TOGETHER`` bytes, each with the number of its first."""
+    first, group, size = 0, [], 0
+    for number, text in enumerate(texts):
+        if group and size + len(text or b"") > TOGETHER:
+            yield first, group
+            first, group, size = number, [], 0
+        group.append(text or b"")
+        size += len(group[-1])
+    if group:
+        yield first, group
 
 
 def _rows(bitmap=None):
@@ -86,15 +127,15 @@ def _rows(bitmap=None):
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keys, text_hashes, texts = (column.to_pylist() for column in batch.columns)
             out = []
-            for key, text_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
-                at, hashes, slots = _windows(text)
-                if bitmap is not None:
-                    met = contains(bitmap.value, hashes)
-                    at, hashes = at[met], hashes[met]
-                for start, window in zip(at.tolist(), hashes.view(np.int64).tolist()):
-                    filled = slots[start : start + WINDOW]
-                    out.append((key, text_hash, window, start, filled[filled != 0].view(np.int64)))
+            for first, group in _together(texts):
+                found = windows(group)
+                met = np.flatnonzero(contains(bitmap.value, found.hashes)) if bitmap else np.arange(len(found.at))
+                for k in met.tolist():
+                    row, filled = first + found.text[k], found.slots[found.starts[k] : found.ends[k]]
+                    window = found.hashes[k].view(np.int64)
+                    out.append((keys[row], text_hashes[row], window, found.at[k], filled[filled != 0].view(np.int64)))
             columns = list(zip(*out)) if out else [[]] * len(WINDOWS)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, WINDOWS)], schema=WINDOWS)
 
@@ -140,7 +181,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         return df.select(F.col(key).cast("long").alias("key"), F.xxhash64("text"), F.col("text").cast("binary"))
 
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield from (_windows(text)[1] for text in batch.column(2).to_pylist())
+        yield from (windows(group).hashes for _, group in _together(batch.column(2).to_pylist()))
 
     items = keyed(benchmark, "item_id")
     bitmap = docs.sparkSession.sparkContext.broadcast(build_filter(items, hashes_of, FILTER_BITS, "once"))

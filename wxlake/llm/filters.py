@@ -56,10 +56,13 @@ def _set(bitmap: np.ndarray, hashes: np.ndarray) -> None:
 
 def contains(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each hash whether the filter holds it; wrong only ever towards yes."""
-    found = np.ones(len(hashes), bool)
+    found = np.arange(len(hashes))
     for place in _places(hashes, 8 * len(bitmap)):
-        found &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    return found
+        place = place[found]
+        found = found[(bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    held = np.zeros(len(hashes), bool)
+    held[found] = True
+    return held
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,12 +46,17 @@ def spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return turns[::2], turns[1::2]
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of ``values``, from where it starts to where it ends."""
+    up, down = _first_powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=sums[1:])
+    return scramble((sums[ends] - sums[starts]) * down[starts])
+
+
 def span_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every non-empty span of ``text``; equal bytes, equal hash."""
-    up, down = _first_powers(len(text) + 1)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * down[starts])
+    return run_hashes(np.frombuffer(text, np.uint8) + np.uint64(1), starts, ends)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -72,10 +77,8 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     width = min(size, len(words))
     if width == 0:
         return words
-    out = np.full(len(words) - width + 1, width, np.uint64)
-    for k in range(width):
-        out = scramble(out + words[k : len(words) - width + 1 + k])
-    return out
+    starts = np.arange(len(words) - width + 1)
+    return run_hashes(words, starts, starts + width)
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
