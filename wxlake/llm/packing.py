@@ -26,6 +26,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_SHARDS, SHARD_PIECES = 4096, 1000
 
 
+class WordCounts(dict):
+    """The tokens of each word after a space, counted when first asked for."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self.encoding = encoding
+
+    def __missing__(self, word: str) -> int:
+        self[word] = count = len(self.encoding.encode_ordinary(" " + word))
+        return count
+
+
 class TokenCounter:
     """Counts the tokens of texts, remembering the counts of recent words."""
 
@@ -35,19 +46,16 @@ class TokenCounter:
             "vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
         )
         self.remembered = remembered
-        self.known: dict[str, int] = {}
+        self.known = WordCounts(self.encoding)
 
     def __call__(self, text: str) -> int:
         # Between two visible characters a single space always begins a new piece.
         if re.search(r"\s\s", text) or text[:1].isspace() or text[-1:].isspace():
             return len(self.encoding.encode_ordinary(text))
         first, *words = text.split(" ")
-        known = self.known
-        if len(known) > self.remembered:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = len(self.encoding.encode_ordinary(" " + word))
-        return len(self.encoding.encode_ordinary(first)) + sum(map(known.__getitem__, words))
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        return len(self.encoding.encode_ordinary(first)) + sum(map(self.known.__getitem__, words))
 
 
 @cache
