@@ -107,6 +107,15 @@ def test_leaks_also_with_other_values(spark):
     assert find_leaks(spark.createDataFrame([], DOCS), items).collect() == []
 
 
+@pytest.mark.parametrize("change", [str.upper, str.lower, str.title])
+def test_leaks_in_other_letter_case(spark, change):
+    german = "In welcher Straße der Stadt Köln fand Änne den Schlüssel zum Haus, den ihr Großvater vor dem Krieg verlor"
+    texts = [change(text) for text in (QUESTION, german, QUESTION.replace("120", "75"))]
+    docs = spark.createDataFrame([(k, f"{sentence(1)}. {text}. {sentence(2)}") for k, text in enumerate(texts)], DOCS)
+    items = spark.createDataFrame([(7, QUESTION), (8, german)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items, 0.9).collect()} == {(0, 7), (1, 8), (2, 7)}
+
+
 def test_texts_rewritten_together_keep_their_own_windows():
     texts = [QUESTION, "", "Ada", "King 3", ".5 km", QUESTION[:40], "\n", sentence(5), "x. Anna"]
 

@@ -6,6 +6,10 @@ placeholders.  Windows of eight template words are joined by hash with those
 of the benchmark.  What filled the placeholders is then compared along each
 passage: a re-parameterised question puts one value wherever the original has
 one value.
+
+Names are told by their capitals, which a copy in other letter case has
+elsewhere.  So a second template leaves names in as words, and a benchmark
+window is held if the window of either template is.
 """
 
 from __future__ import annotations
@@ -41,45 +45,76 @@ euros usd eur gbp watt watts volt volts joule joules
 _DIGIT, _UPPER = byte_table(b"0123456789"), byte_table(bytes(range(65, 91)))
 _WORD = _DIGIT | _UPPER | byte_table(bytes(range(97, 123)) + bytes(range(128, 256)))
 _POINT, _STOP = byte_table(b".,"), byte_table(b".!?:;\n\"")
-_NUMBER, _NAME, _UNIT = scramble(np.array([1, 2, 3], np.uint64))
+_NUMBER, _NAME, _UNIT, _PLAIN = scramble(np.array([1, 2, 3, 4], np.uint64))
 _UNIT_HASHES = np.sort(np.concatenate([span_hashes(u.encode(), np.array([0]), np.array([len(u)])) for u in UNITS]))
 
 WINDOWS = pa.schema(
     [("key", pa.int64()), ("text_hash", pa.int64()), ("window", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.int64()))]
 )
 WINDOWS_DDL = "key long, text_hash long, window long, at int, slots array<long>"
+#: Benchmark windows also have a number, which both templates share, and their template.
+ITEM_WINDOWS = WINDOWS.append(pa.field("number", pa.int32())).append(pa.field("plain", pa.bool_()))
+ITEM_WINDOWS_DDL = f"{WINDOWS_DDL}, number int, plain boolean"
+
+
+@dataclass
+class Template:
+    """The hashes of template words, what fills each placeholder (0: a word),
+    and the bytes at which they start."""
+
+    words: np.ndarray
+    slots: np.ndarray
+    places: np.ndarray
 
 
-def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the template words, of what fills each placeholder (0: a
-    word), and the bytes at which they start."""
+def _word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(text, np.uint8)
     inside, digit = _WORD[data], _DIGIT[data]
     if len(data) > 2:  # a point or comma between digits belongs to the number
         inside[1:-1] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]
-    starts, ends = spans(inside)
+    return spans(inside)
+
+
+def _fill(values: np.ndarray, places: np.ndarray, number: np.ndarray, name: np.ndarray | None = None) -> Template:
+    words, slots = values.copy(), np.zeros_like(values)
+    unit = _UNIT_HASHES[np.searchsorted(_UNIT_HASHES[:-1], values)] == values
+    for kind, own in ((_UNIT, unit), (_NAME, name), (_NUMBER, number)):
+        if own is not None:
+            words[own], slots[own] = kind, values[own]
+    return Template(words, slots, places)
+
+
+def templates(text: bytes) -> tuple[Template, Template]:
+    """The template of a text, and the plain one, which has no placeholders for names."""
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = _word_spans(text)
     if len(starts) == 0:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), starts
-    number = digit[starts]
+        nothing = Template(np.empty(0, np.uint64), np.empty(0, np.uint64), starts)
+        return nothing, nothing
+    number = _DIGIT[data[starts]]
     # A capital is a name's unless it begins a sentence: a stop stands before it.
     stops = np.concatenate([[0], np.cumsum(_STOP[data])])
     begins = np.concatenate([[True], stops[starts[1:]] > stops[ends[:-1]]])
     name = _UPPER[data[starts]] & ~begins
     longer = name & np.concatenate([[False], name[:-1]])  # "Ada King" is one name
     first = np.flatnonzero(~longer)
-    starts, ends = starts[first], ends[np.append(first[1:] - 1, len(ends) - 1)]
-    values = span_hashes(text.lower(), starts, ends)
-    words, slots = values.copy(), np.zeros_like(values)
-    unit = _UNIT_HASHES[np.searchsorted(_UNIT_HASHES[:-1], values)] == values
-    for kind, own in ((_UNIT, unit), (_NAME, name[first]), (_NUMBER, number[first])):
-        words[own], slots[own] = kind, values[own]
-    return words, slots, starts
+    last = np.append(first[1:] - 1, len(ends) - 1)
+    # Folding changes the length of some letters, but neither number nor order of the words.
+    if text.isascii():
+        folded, opened, closed = text.lower(), starts, ends
+    else:
+        folded = text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+        opened, closed = _word_spans(folded)
+    values = span_hashes(folded, np.concatenate([opened, opened[first]]), np.concatenate([closed, closed[last]]))
+    plain, named = values[: len(starts)], values[len(starts) :]
+    return _fill(named, starts[first], number[first], name[first]), _fill(plain, starts, number)
 
 
 @dataclass
 class Windows:
-    """The windows with enough words of some texts: the number of the text, the
-    template word at which each starts there, its hash, and where its slots are."""
+    """Windows of some texts: the number of the text, the template word at which
+    each starts there, its hash, where its slots are, the byte at which it
+    starts, and whether it is of the plain template."""
 
     text: np.ndarray
     at: np.ndarray
@@ -87,26 +122,53 @@ class Windows:
     starts: np.ndarray
     ends: np.ndarray
     slots: np.ndarray
+    places: np.ndarray
+    plain: np.ndarray
 
 
 def windows(texts: list[bytes]) -> Windows:
-    """The windows of all ``texts``; none reaches from one text into the next.
+    """The windows of all ``texts``, text by text; none reaches from one into the next.
 
-    A text of fewer template words than a window has is one window.
+    Those of the first template have enough words.  There, a text of fewer
+    template words than a window has is one window.
     """
     # A newline ends words, names and sentences, so each text is rewritten as if alone.
-    words, slots, places = template(b"\n".join(texts))
-    firsts = np.searchsorted(places, np.cumsum([0, *(len(text) + 1 for text in texts)]))
-    counts = np.diff(firsts)
-    text = np.repeat(np.arange(len(texts)), counts)
-    starts = np.arange(len(words))
-    ends = starts + np.minimum(counts, WINDOW)[text]
-    whole = ends <= firsts[1:][text]
-    text, starts, ends = text[whole], starts[whole], ends[whole]
-    plain = np.concatenate([[0], np.cumsum(slots == 0)])
-    enough = 2 * (plain[ends] - plain[starts]) >= ends - starts
-    text, starts, ends = text[enough], starts[enough], ends[enough]
-    return Windows(text, starts - firsts[text], run_hashes(words, starts, ends), starts, ends, slots)
+    both = templates(b"\n".join(texts))
+    edges = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    parts, before = [], 0
+    for plain, template in enumerate(both):
+        firsts = np.searchsorted(template.places, edges)
+        counts = np.diff(firsts)
+        text = np.repeat(np.arange(len(texts)), counts)
+        starts = np.arange(len(template.words))
+        ends = starts + (WINDOW if plain else np.minimum(counts, WINDOW)[text])
+        kept = ends <= firsts[1:][text]
+        text, starts, ends = text[kept], starts[kept], ends[kept]
+        if not plain:
+            words = np.concatenate([[0], np.cumsum(template.slots == 0)])
+            enough = 2 * (words[ends] - words[starts]) >= ends - starts
+            text, starts, ends = text[enough], starts[enough], ends[enough]
+        hashes = run_hashes(template.words, starts, ends) ^ (_PLAIN * np.uint64(plain))
+        places, of_plain = template.places[starts], np.full(len(starts), bool(plain))
+        parts.append((text, starts - firsts[text], hashes, starts + before, ends + before, places, of_plain))
+        before += len(template.slots)
+    text, at, hashes, starts, ends, places, of_plain = (np.concatenate(columns) for columns in zip(*parts))
+    order = np.argsort(text, kind="stable")
+    slots = np.concatenate([template.slots for template in both])
+    return Windows(text[order], at[order], hashes[order], starts[order], ends[order], slots, places[order], of_plain[order])
+
+
+def item_windows(found: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows count for benchmark items, and the number of each in its item.
+
+    Those of the first template count, and the plain ones that start with a full one of them.
+    """
+    named = np.flatnonzero(~found.plain)
+    full = found.ends - found.starts == WINDOW
+    number = np.searchsorted(found.places[named], found.places)
+    same = np.append(named, 0)[number]
+    counts = ~found.plain | ((number < len(named)) & (found.places[same] == found.places) & full[same])
+    return np.flatnonzero(counts), number - np.searchsorted(found.text[named], found.text)
 
 
 def _together(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
@@ -123,7 +185,8 @@ def _together(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def _rows(bitmap=None):
-    """The windows of each text, only those in the filter if there is one."""
+    """The windows of each document that are in the filter, or without one those of each benchmark item."""
+    schema = WINDOWS if bitmap else ITEM_WINDOWS
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,13 +194,14 @@ def _rows(bitmap=None):
             out = []
             for first, group in _together(texts):
                 found = windows(group)
-                met = np.flatnonzero(contains(bitmap.value, found.hashes)) if bitmap else np.arange(len(found.at))
+                met, number = (np.flatnonzero(contains(bitmap.value, found.hashes)), None) if bitmap else item_windows(found)
                 for k in met.tolist():
                     row, filled = first + found.text[k], found.slots[found.starts[k] : found.ends[k]]
                     window = found.hashes[k].view(np.int64)
-                    out.append((keys[row], text_hashes[row], window, found.at[k], filled[filled != 0].view(np.int64)))
-            columns = list(zip(*out)) if out else [[]] * len(WINDOWS)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, WINDOWS)], schema=WINDOWS)
+                    own = () if bitmap else (number[k], found.plain[k])
+                    out.append((keys[row], text_hashes[row], window, found.at[k], filled[filled != 0].view(np.int64), *own))
+            columns = list(zip(*out)) if out else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return rows
 
@@ -145,13 +209,14 @@ def _rows(bitmap=None):
 def consistent_windows(matches: list[dict]) -> int:
     """How many benchmark windows a document holds with consistent slots.
 
-    Matches of one passage have the same distance between their places.  In it
-    each benchmark value must stand for one value of the document, the most
-    frequent one; a window with another filling does not count.
+    Matches of one passage have the same template and the same distance
+    between their places.  In it each benchmark value must stand for one value
+    of the document, the most frequent one; a window with another filling does
+    not count.
     """
     passages = defaultdict(list)
     for match in matches:
-        passages[match["at"] - match["item_at"]].append(match)
+        passages[match["plain"], match["at"] - match["item_at"]].append(match)
     found = set()
     for passage in passages.values():
         filled = Counter(pair for match in passage for pair in zip(match["item_slots"], match["slots"]))
@@ -163,7 +228,7 @@ def consistent_windows(matches: list[dict]) -> int:
                 taken.add(ours)
         for match in passage:
             if all(meant.get(a) == b for a, b in zip(match["item_slots"], match["slots"])):
-                found.add(match["item_at"])
+                found.add(match["number"])
     return len(found)
 
 
@@ -181,15 +246,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         return df.select(F.col(key).cast("long").alias("key"), F.xxhash64("text"), F.col("text").cast("binary"))
 
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield from (windows(group).hashes for _, group in _together(batch.column(2).to_pylist()))
+        for _, group in _together(batch.column(2).to_pylist()):
+            found = windows(group)
+            yield found.hashes[item_windows(found)[0]]
 
     items = keyed(benchmark, "item_id")
     bitmap = docs.sparkSession.sparkContext.broadcast(build_filter(items, hashes_of, FILTER_BITS, "once"))
-    theirs = stage(items.mapInArrow(_rows(), WINDOWS_DDL), "benchmark-windows")
-    totals = theirs.groupBy("key", "text_hash").agg(F.countDistinct("at").alias("windows"))
+    theirs = stage(items.mapInArrow(_rows(), ITEM_WINDOWS_DDL), "benchmark-windows")
+    totals = theirs.groupBy("key", "text_hash").agg(F.countDistinct("number").alias("windows"))
     theirs = theirs.distinct().select(
         F.col("key").alias("item_id"), F.col("text_hash").alias("item_hash"), "window",
-        F.col("at").alias("item_at"), F.col("slots").alias("item_slots"),
+        F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "number", "plain",
     )
     found = keyed(docs, "doc_id").mapInArrow(_rows(bitmap), WINDOWS_DDL).join(theirs, "window")
 
@@ -197,7 +264,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     def count_consistent(matches: pa.Array) -> pa.Array:
         return pa.array([consistent_windows(x) for x in matches.to_pylist()], pa.int64())
 
-    matches = F.collect_set(F.struct("at", "slots", "item_at", "item_slots"))
+    matches = F.collect_set(F.struct("at", "slots", "item_at", "item_slots", "number", "plain"))
     pairs = found.groupBy("key", "text_hash", "item_id", "item_hash").agg(matches.alias("matches"))
     counted = pairs.select(F.col("key").alias("doc_id"), "text_hash", "item_id", "item_hash", count_consistent("matches").alias("n_windows"))
     totals = totals.select(F.col("key").alias("of"), F.col("text_hash").alias("of_hash"), "windows")
