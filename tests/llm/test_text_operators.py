@@ -116,6 +116,15 @@ def test_leaks_in_other_letter_case(spark, change):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items, 0.9).collect()} == {(0, 7), (1, 8), (2, 7)}
 
 
+def test_leaks_of_items_without_a_full_window(spark):
+    short, numbers = "What is the capital city of France?", "Add 3, 14, 15, 92, 65, 35, 89, 79 and 32 for Ada"
+    docs = [(1, f"{sentence(1)}. {short} {sentence(2)}"), (2, f"{sentence(3)}. {numbers.upper()}. {sentence(4)}")]
+    docs += [(3, short.replace("France", "Spain") + sentence(5)), (4, numbers.replace("32", "33")), (5, "Paris"), *ODD]
+    items = spark.createDataFrame([(7, short), (8, numbers), (9, "paris?"), (10, ""), (11, "?")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.n_windows, r.share) for r in find_leaks(spark.createDataFrame(docs, DOCS), items).collect()}
+    assert got == {(1, 7, 1, 1.0), (2, 8, 1, 1.0), (5, 9, 1, 1.0)}
+
+
 def test_texts_rewritten_together_keep_their_own_windows():
     texts = [QUESTION, "", "Ada", "King 3", ".5 km", QUESTION[:40], "\n", sentence(5), "x. Anna"]
 

@@ -9,7 +9,8 @@ one value.
 
 Names are told by their capitals, which a copy in other letter case has
 elsewhere.  So a second template leaves names in as words, and a benchmark
-window is held if the window of either template is.
+window is held if the window of either template is.  A question too short for
+a window, or mostly numbers and names, is found by all its words in a row.
 """
 
 from __future__ import annotations
@@ -45,16 +46,18 @@ euros usd eur gbp watt watts volt volts joule joules
 _DIGIT, _UPPER = byte_table(b"0123456789"), byte_table(bytes(range(65, 91)))
 _WORD = _DIGIT | _UPPER | byte_table(bytes(range(97, 123)) + bytes(range(128, 256)))
 _POINT, _STOP = byte_table(b".,"), byte_table(b".!?:;\n\"")
-_NUMBER, _NAME, _UNIT, _PLAIN = scramble(np.array([1, 2, 3, 4], np.uint64))
+_NUMBER, _NAME, _UNIT, _PLAIN, _BEGIN, _WHOLE = scramble(np.arange(1, 7, dtype=np.uint64))
 _UNIT_HASHES = np.sort(np.concatenate([span_hashes(u.encode(), np.array([0]), np.array([len(u)])) for u in UNITS]))
 
 WINDOWS = pa.schema(
     [("key", pa.int64()), ("text_hash", pa.int64()), ("window", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.int64()))]
 )
 WINDOWS_DDL = "key long, text_hash long, window long, at int, slots array<long>"
-#: Benchmark windows also have a number, which both templates share, and their template.
-ITEM_WINDOWS = WINDOWS.append(pa.field("number", pa.int32())).append(pa.field("plain", pa.bool_()))
-ITEM_WINDOWS_DDL = f"{WINDOWS_DDL}, number int, plain boolean"
+#: Benchmark windows also have a number, which all kinds share, and their kind: of the
+#: first template, of the plain one, or a whole item, whose ``at`` is its number of words.
+ITEM_WINDOWS = WINDOWS.append(pa.field("number", pa.int32())).append(pa.field("kind", pa.int32()))
+ITEM_WINDOWS_DDL = f"{WINDOWS_DDL}, number int, kind int"
+WHOLE = 2
 
 
 @dataclass
@@ -114,7 +117,10 @@ def templates(text: bytes) -> tuple[Template, Template]:
 class Windows:
     """Windows of some texts: the number of the text, the template word at which
     each starts there, its hash, where its slots are, the byte at which it
-    starts, and whether it is of the plain template."""
+    starts, and whether it is of the plain template.
+
+    ``spelled`` has the hashes of all words of the texts as they are, and
+    ``edges`` where those of each text start and the last one's end."""
 
     text: np.ndarray
     at: np.ndarray
@@ -124,6 +130,8 @@ class Windows:
     slots: np.ndarray
     places: np.ndarray
     plain: np.ndarray
+    spelled: np.ndarray
+    edges: np.ndarray
 
 
 def windows(texts: list[bytes]) -> Windows:
@@ -155,7 +163,9 @@ def windows(texts: list[bytes]) -> Windows:
     text, at, hashes, starts, ends, places, of_plain = (np.concatenate(columns) for columns in zip(*parts))
     order = np.argsort(text, kind="stable")
     slots = np.concatenate([template.slots for template in both])
-    return Windows(text[order], at[order], hashes[order], starts[order], ends[order], slots, places[order], of_plain[order])
+    spelled = np.where(template.slots != 0, template.slots, template.words)
+    columns = (text[order], at[order], hashes[order], starts[order], ends[order], slots, places[order], of_plain[order])
+    return Windows(*columns, spelled, firsts)
 
 
 def item_windows(found: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -171,6 +181,35 @@ def item_windows(found: Windows) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(counts), number - np.searchsorted(found.text[named], found.text)
 
 
+def whole_items(found: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The benchmark items without a full window of the first template: their
+    numbers, how many words they have, and the hashes of their first words and of all."""
+    full = ~found.plain & (found.ends - found.starts == WINDOW)
+    counts = np.diff(found.edges)
+    items = np.setdiff1d(np.flatnonzero(counts), found.text[full])
+    starts, counts = found.edges[items], counts[items]
+    begins = run_hashes(found.spelled, starts, starts + np.minimum(counts, WINDOW)) ^ _BEGIN
+    return items, counts, begins, run_hashes(found.spelled, starts, starts + counts) ^ _WHOLE
+
+
+def held_items(found: Windows, lengths: list[int], bitmap: np.ndarray) -> set[tuple[int, int, int]]:
+    """The number of the text, the hash and the length of every run of words that
+    is in the filter of whole items and has one of their ``lengths``."""
+    held = set()
+    text = np.repeat(np.arange(len(found.edges) - 1), np.diff(found.edges))
+    end = found.edges[1:][text]
+    for width in sorted({min(length, WINDOW) for length in lengths}):
+        starts = np.flatnonzero(np.arange(len(end)) + width <= end)
+        starts = starts[contains(bitmap, run_hashes(found.spelled, starts, starts + width) ^ _BEGIN)]
+        for length in lengths if len(starts) else ():
+            if min(length, WINDOW) == width:
+                fitting = starts[starts + length <= end[starts]]
+                hashes = run_hashes(found.spelled, fitting, fitting + length) ^ _WHOLE
+                met = contains(bitmap, hashes)
+                held.update((*pair, length) for pair in zip(text[fitting[met]].tolist(), hashes[met].view(np.int64).tolist()))
+    return held
+
+
 def _together(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
     """All texts in groups of about ``TOGETHER`` bytes, each with the number of its first."""
     first, group, size = 0, [], 0
@@ -184,8 +223,9 @@ def _together(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, group
 
 
-def _rows(bitmap=None):
-    """The windows of each document that are in the filter, or without one those of each benchmark item."""
+def _rows(bitmap=None, lengths: list[int] = ()):
+    """The windows and whole items of each document that are in the filter, or
+    without one those of each benchmark item."""
     schema = WINDOWS if bitmap else ITEM_WINDOWS
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,8 +238,15 @@ def _rows(bitmap=None):
                 for k in met.tolist():
                     row, filled = first + found.text[k], found.slots[found.starts[k] : found.ends[k]]
                     window = found.hashes[k].view(np.int64)
-                    own = () if bitmap else (number[k], found.plain[k])
+                    own = () if bitmap else (number[k], int(found.plain[k]))
                     out.append((keys[row], text_hashes[row], window, found.at[k], filled[filled != 0].view(np.int64), *own))
+                if bitmap:
+                    whole, own = held_items(found, lengths, bitmap.value), ()
+                else:
+                    items, counts, _, hashes = whole_items(found)
+                    whole, own = zip(items.tolist(), hashes.view(np.int64).tolist(), counts.tolist()), (0, WHOLE)
+                for text, window, length in whole:
+                    out.append((keys[first + text], text_hashes[first + text], window, length, [], *own))
             columns = list(zip(*out)) if out else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -209,14 +256,14 @@ def _rows(bitmap=None):
 def consistent_windows(matches: list[dict]) -> int:
     """How many benchmark windows a document holds with consistent slots.
 
-    Matches of one passage have the same template and the same distance
+    Matches of one passage have the same kind and the same distance
     between their places.  In it each benchmark value must stand for one value
     of the document, the most frequent one; a window with another filling does
     not count.
     """
     passages = defaultdict(list)
     for match in matches:
-        passages[match["plain"], match["at"] - match["item_at"]].append(match)
+        passages[match["kind"], match["at"] - match["item_at"]].append(match)
     found = set()
     for passage in passages.values():
         filled = Counter(pair for match in passage for pair in zip(match["item_slots"], match["slots"]))
@@ -238,8 +285,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
 
     ``text_hash`` is ``xxhash64(text)`` and tells apart rows that share a
     ``doc_id`` or have none.  Rows equal in both are reported once.  A null or
-    empty text leaks nothing.  An item of fewer than eight template words is
-    found only where it is the whole text.
+    empty text leaks nothing.
+
+    An item without a full window counts as one window, held by every text that
+    has all its words in a row, however few they are.  With other values, such
+    an item is found only if it is short and the whole text.
     """
 
     def keyed(df: DataFrame, key: str) -> DataFrame:
@@ -248,23 +298,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, group in _together(batch.column(2).to_pylist()):
             found = windows(group)
-            yield found.hashes[item_windows(found)[0]]
+            yield np.concatenate([found.hashes[item_windows(found)[0]], *whole_items(found)[2:]])
 
     items = keyed(benchmark, "item_id")
     bitmap = docs.sparkSession.sparkContext.broadcast(build_filter(items, hashes_of, FILTER_BITS, "once"))
     theirs = stage(items.mapInArrow(_rows(), ITEM_WINDOWS_DDL), "benchmark-windows")
     totals = theirs.groupBy("key", "text_hash").agg(F.countDistinct("number").alias("windows"))
+    lengths = sorted(row["at"] for row in theirs.filter(F.col("kind") == WHOLE).select("at").distinct().collect())
     theirs = theirs.distinct().select(
         F.col("key").alias("item_id"), F.col("text_hash").alias("item_hash"), "window",
-        F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "number", "plain",
+        F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "number", "kind",
     )
-    found = keyed(docs, "doc_id").mapInArrow(_rows(bitmap), WINDOWS_DDL).join(theirs, "window")
+    found = keyed(docs, "doc_id").mapInArrow(_rows(bitmap, lengths), WINDOWS_DDL).join(theirs, "window")
 
     @F.arrow_udf("long")
     def count_consistent(matches: pa.Array) -> pa.Array:
         return pa.array([consistent_windows(x) for x in matches.to_pylist()], pa.int64())
 
-    matches = F.collect_set(F.struct("at", "slots", "item_at", "item_slots", "number", "plain"))
+    matches = F.collect_set(F.struct("at", "slots", "item_at", "item_slots", "number", "kind"))
     pairs = found.groupBy("key", "text_hash", "item_id", "item_hash").agg(matches.alias("matches"))
     counted = pairs.select(F.col("key").alias("doc_id"), "text_hash", "item_id", "item_hash", count_consistent("matches").alias("n_windows"))
     totals = totals.select(F.col("key").alias("of"), F.col("text_hash").alias("of_hash"), "windows")
