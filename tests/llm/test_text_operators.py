@@ -107,6 +107,13 @@ def test_leaks_also_with_other_values(spark):
     assert find_leaks(spark.createDataFrame([], DOCS), items).collect() == []
 
 
+def test_leaks_where_two_values_became_one(spark):
+    question = "If a train leaves with 3 cars and 5 vans how many wheels"
+    docs = spark.createDataFrame([(1, question.replace("3", "4").replace("5", "4"))], DOCS)
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.share) for r in find_leaks(docs, items).collect()] == [(1, 7, 1.0)]
+
+
 @pytest.mark.parametrize("change", [str.upper, str.lower, str.title])
 def test_leaks_in_other_letter_case(spark, change):
     german = "In welcher Straße der Stadt Köln fand Änne den Schlüssel zum Haus, den ihr Großvater vor dem Krieg verlor"

@@ -259,7 +259,7 @@ def consistent_windows(matches: list[dict]) -> int:
     Matches of one passage have the same kind and the same distance
     between their places.  In it each benchmark value must stand for one value
     of the document, the most frequent one; a window with another filling does
-    not count.
+    not count.  Several benchmark values may stand for the same one.
     """
     passages = defaultdict(list)
     for match in matches:
@@ -268,11 +268,8 @@ def consistent_windows(matches: list[dict]) -> int:
     for passage in passages.values():
         filled = Counter(pair for match in passage for pair in zip(match["item_slots"], match["slots"]))
         meant: dict[int, int] = {}
-        taken: set[int] = set()
         for (theirs, ours), _ in sorted(filled.items(), key=lambda x: (-x[1], x[0])):
-            if theirs not in meant and ours not in taken:
-                meant[theirs] = ours
-                taken.add(ours)
+            meant.setdefault(theirs, ours)
         for match in passage:
             if all(meant.get(a) == b for a, b in zip(match["item_slots"], match["slots"])):
                 found.add(match["number"])
