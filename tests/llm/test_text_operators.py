@@ -114,6 +114,14 @@ def test_leaks_where_two_values_became_one(spark):
     assert [(r.doc_id, r.item_id, r.share) for r in find_leaks(docs, items).collect()] == [(1, 7, 1.0)]
 
 
+def test_leaks_of_a_long_part_of_an_item(spark):
+    words = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(59)]
+    docs = [(1, " ".join(words[20:50])), (2, " ".join(words[20:35])), (3, " ".join(words[:15] + ["x"] + words[20:35]))]
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    got = find_leaks(spark.createDataFrame(docs, DOCS), items).collect()
+    assert [(r.doc_id, r.n_windows) for r in got] == [(1, 23)] and got[0].share < 0.5
+
+
 @pytest.mark.parametrize("change", [str.upper, str.lower, str.title])
 def test_leaks_in_other_letter_case(spark, change):
     german = "In welcher Straße der Stadt Köln fand Änne den Schlüssel zum Haus, den ihr Großvater vor dem Krieg verlor"

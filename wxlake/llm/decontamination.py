@@ -253,8 +253,9 @@ def _rows(bitmap=None, lengths: list[int] = ()):
     return rows
 
 
-def consistent_windows(matches: list[dict]) -> int:
-    """How many benchmark windows a document holds with consistent slots.
+def consistent_windows(matches: list[dict]) -> tuple[int, int]:
+    """How many benchmark windows a document holds with consistent slots, and
+    how many of them at most follow each other in the item.
 
     Matches of one passage have the same kind and the same distance
     between their places.  In it each benchmark value must stand for one value
@@ -273,12 +274,15 @@ def consistent_windows(matches: list[dict]) -> int:
         for match in passage:
             if all(meant.get(a) == b for a, b in zip(match["item_slots"], match["slots"])):
                 found.add(match["number"])
-    return len(found)
+    numbers = np.array(sorted(found), np.int64)
+    runs = np.unique(numbers - np.arange(len(numbers)), return_counts=True)[1]
+    return len(found), int(runs.max(initial=0))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, min_run: int = 16) -> DataFrame:
     """``doc_id, text_hash, item_id, n_windows, share`` for each benchmark item
-    and each document that holds at least ``min_share`` of its windows.
+    and each document that holds at least ``min_share`` of its windows, or
+    ``min_run`` that follow each other: a quotation of 23 template words.
 
     ``text_hash`` is ``xxhash64(text)`` and tells apart rows that share a
     ``doc_id`` or have none.  Rows equal in both are reported once.  A null or
@@ -308,17 +312,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     )
     found = keyed(docs, "doc_id").mapInArrow(_rows(bitmap, lengths), WINDOWS_DDL).join(theirs, "window")
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("n_windows long, run long")
     def count_consistent(matches: pa.Array) -> pa.Array:
-        return pa.array([consistent_windows(x) for x in matches.to_pylist()], pa.int64())
+        counts = [dict(zip(("n_windows", "run"), consistent_windows(x))) for x in matches.to_pylist()]
+        return pa.array(counts, pa.struct([("n_windows", pa.int64()), ("run", pa.int64())]))
 
     matches = F.collect_set(F.struct("at", "slots", "item_at", "item_slots", "number", "kind"))
     pairs = found.groupBy("key", "text_hash", "item_id", "item_hash").agg(matches.alias("matches"))
-    counted = pairs.select(F.col("key").alias("doc_id"), "text_hash", "item_id", "item_hash", count_consistent("matches").alias("n_windows"))
+    counted = pairs.select(F.col("key").alias("doc_id"), "text_hash", "item_id", "item_hash", count_consistent("matches").alias("held"))
     totals = totals.select(F.col("key").alias("of"), F.col("text_hash").alias("of_hash"), "windows")
     return (
         counted.join(totals, F.col("item_id").eqNullSafe(F.col("of")) & (F.col("item_hash") == F.col("of_hash")))
-        .withColumn("share", F.col("n_windows") / F.col("windows"))
-        .filter(F.col("share") >= min_share)
-        .select("doc_id", "text_hash", "item_id", "n_windows", "share")
+        .withColumn("share", F.col("held.n_windows") / F.col("windows"))
+        .filter((F.col("share") >= min_share) | (F.col("held.run") >= min_run))
+        .select("doc_id", "text_hash", "item_id", "held.n_windows", "share")
     )
