@@ -9,7 +9,7 @@ import numpy as np
 
 from wxlake.llm.language import identify_languages, train_languages
 from wxlake.llm.quality import score_quality, train_quality
-from wxlake.llm.toxicity import score_toxicity, train_toxicity
+from wxlake.llm.toxicity import IDENTITY_TERMS, score_toxicity, train_toxicity
 from wxlake.llm.vectors import near_vectors
 
 DOCS = "doc_id long, text string, lang string"
@@ -75,6 +75,18 @@ def test_toxicity_ignores_who_is_mentioned(spark):
     assert fair[None] == fair[901]
 
 
+def test_toxicity_weighs_a_group_by_its_mentions(spark):
+    # Made-up: one group only in toxic texts, another in neutral ones, and many named once.
+    rows, labels = [], []
+    others = " ".join(words for kind, words in IDENTITY_TERMS.items() if kind != "religion").split()
+    for k, text, lang in texts(600):
+        group = "muslims" if k % 3 == 0 else others[k // 3] if k % 3 == 1 and k // 3 < len(others) else "christians"
+        rows.append((k, f"{text} {group}", lang))
+        labels.append((k, int(k % 3 == 0)))
+    model = train_toxicity(spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert abs(model.score(b"the muslims moved") - model.score(b"the christians moved")) < 0.02
+
+
 def test_vectors_equal_brute_force(spark):
     pick = np.random.default_rng(5)
     centres = pick.normal(size=(30, 16))

@@ -1,8 +1,8 @@
 """Score toxicity with a classifier that does not mind who is mentioned.
 
-A logistic model is fitted on the words of labelled documents.  In each
-document that mentions an identity term, the term is also swapped for the other
-terms of its kind, and the change of the score is penalised.  So the model
+A logistic model is fitted on the words of labelled documents.  The change of
+the score when an identity term is swapped for another of its kind is penalised,
+once for every labelled document that mentions the term.  So the model
 cannot use a group's name as a sign of toxicity, however often abuse mentions it.
 """
 
@@ -113,13 +113,21 @@ def train_toxicity(
 
 
 def _swaps(held: np.ndarray, known: np.ndarray, kinds: list[list[np.ndarray]]) -> np.ndarray:
-    """What changes in the words of a document when a term is swapped for another of its kind."""
-    changes = []
+    """What changes in the words of a document when a term is swapped for another of its kind.
+
+    The mean square of the scores of these rows is that over all documents that
+    mention a term: each row is scaled by the root of their number.
+    """
+    changes, mentions = [], []
     for kind in kinds:
         terms = np.stack([np.isin(known, term) for term in kind]).astype(np.float32)
-        mentioned = [k for k, term in enumerate(terms) if held[:, term > 0].all(axis=1).any()]
-        changes += [terms[other] - terms[k] for k in mentioned for other in range(len(terms)) if other != k]
-    return np.stack(changes) if changes else np.zeros((0, len(known)), np.float32)
+        for k, term in enumerate(terms):
+            if count := np.count_nonzero(held[:, term > 0].all(axis=1)):
+                changes += [terms[other] - term for other in range(len(terms)) if other != k]
+                mentions += [count] * (len(terms) - 1)
+    if not changes:
+        return np.zeros((0, len(known)), np.float32)
+    return np.stack(changes) * np.sqrt(np.array(mentions, np.float32) / np.mean(mentions, dtype=np.float32))[:, None]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
