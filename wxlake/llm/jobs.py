@@ -5,7 +5,7 @@ Every job takes ``(spark, tables_dir)`` and runs over whole tables and texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.llm.decontamination import find_leaks
@@ -14,6 +14,7 @@ from wxlake.llm.licences import scan_licences
 from wxlake.llm.lines import drop_repeated_lines
 from wxlake.llm.near_duplicates import near_duplicate_groups
 from wxlake.llm.packing import pack
+from wxlake.llm.personal_data import FORMS, find_personal_data
 from wxlake.llm.quality import score_quality, train_quality
 from wxlake.llm.storage import fold
 from wxlake.llm.toxicity import score_toxicity, train_toxicity
@@ -101,3 +102,23 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark questions, and which."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document and the words that reveal it: counts by
+    kind, and where each stands."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    by_form = F.filter("spans", lambda x: x.kind.isin(list(FORMS)))
+    return found.select(
+        "doc_id",
+        *[of_kind(kind) for kind in FORMS],
+        F.sha2(listed(by_form), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
