@@ -35,6 +35,9 @@ def one(spark, expr, value, schema="x string"):
         ("0291", 29.1),
         ("282578333333", 282.578333333),
         ("289.57", 289.57),
+        ("1e3", 1000.0),
+        ("29E-1", 0.029),
+        ("e3", None),
         ("abc", None),
     ],
 )

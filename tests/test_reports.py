@@ -205,6 +205,8 @@ def test_redelivery_differences_and_landed_copy(spark, scratch_dir):
             "p/2017/01/temperature_b0_201701.csv": (dt.datetime(2017, 2, 1), first),
             "p/redelivery/201701/temperature_b0_201701.csv": (dt.datetime(2017, 3, 1), again),
             "q/redelivery/201701/temperature_b0_201701.csv": (dt.datetime(2017, 4, 1), third),
+            "p/stations.csv": (dt.datetime(2017, 2, 1), ["name", "x"]),
+            "q/stations.csv": (dt.datetime(2017, 3, 1), ["name", "y"]),
         },
         [("Haifa", "32.8", "35.0")],
         [IL_ZONE],
@@ -217,7 +219,7 @@ def test_redelivery_differences_and_landed_copy(spark, scratch_dir):
         ("temperature_b0_201701.csv", "p/redelivery/201701/temperature_b0_201701.csv", 4, "2017-01-01 02:00:00,282.0", None),
         ("temperature_b0_201701.csv", "q/redelivery/201701/temperature_b0_201701.csv", 5, None, "2017-01-01 03:00:00,283.0"),
     ]
-    inventory = {r["file_path"]: r["landed"] for r in jobs.feed_file_inventory(spark, root).collect()}
+    inventory = {r["file_path"]: r["landed"] for r in jobs.feed_file_inventory(spark, root).filter("file_name like 'temp%'").collect()}
     assert inventory == {
         "p/2017/01/temperature_b0_201701.csv": True,
         "p/redelivery/201701/temperature_b0_201701.csv": False,
@@ -225,3 +227,25 @@ def test_redelivery_differences_and_landed_copy(spark, scratch_dir):
     }
     latest = {r["ts_utc"].hour: r["value"] for r in jobs.apply_redeliveries(spark, root).collect()}
     assert latest == {0: 280.0, 1: 281.0, 2: 282.0, 3: 283.0}
+
+
+def test_reports_keep_names_with_line_breaks(spark, scratch_dir):
+    from wxlake.plans.outputs import report_to
+
+    rows = [("New\nYork", 1.5), ("a\r\nb, \"c\"", None), (" Ulm ", 2.0)]
+    report = spark.createDataFrame(rows, "Nation string, Mean double")
+    assert sorted(map(tuple, report_to(report, f"{scratch_dir}/report.csv").collect())) == sorted(rows)
+
+
+def test_moments_in_two_batches_equal_the_batch_mean(spark):
+    from wxlake.operators.stats import summarize
+    from wxlake.streaming.incremental import batch_moments, merge_moments, moments_report
+
+    at = dt.datetime(2017, 1, 1)
+    values = [1e12, 0.1, 0.2, 280.12345, 3e13, 7.00001]
+    rows = [("temperature", "N", at, value) for value in values] + [("humidity", "N", at, 50.0)]
+    df = spark.createDataFrame(rows, "metric string, nation string, ts_local timestamp_ntz, value double")
+    halves = [batch_moments(df.filter(cut)) for cut in ("value > 200", "value <= 200")]
+    got = {r.metric: (r.readings, r["mean"], r.min, r.max) for r in moments_report(merge_moments(*halves)).collect()}
+    batch = summarize(df, ["metric", "nation", "year", "month"]).collect()
+    assert got == {r.metric: (r.readings, r["mean"], r.min, r.max) for r in batch}

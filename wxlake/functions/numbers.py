@@ -18,7 +18,9 @@ def parse_number(raw: Column) -> Column:
 
 def with_decimal_point(raw: Column) -> Column:
     """Temperature text with its scale written out; see ``repair_decimal``."""
-    scaled = F.concat(raw, F.lit("E"), (F.lit(3) - F.length(raw)).cast("string"))
+    parts = F.split(raw, "[eE]", 2)
+    exponent = F.coalesce(F.get(parts, F.lit(1)), F.lit("0")).try_cast("int") + 3 - F.length(raw)
+    scaled = F.concat(F.get(parts, F.lit(0)), F.lit("E"), exponent.cast("string"))
     return F.when(raw.contains("."), raw).otherwise(scaled)
 
 
@@ -27,7 +29,7 @@ def repair_decimal(raw: Column) -> Column:
 
     Text with a '.' is read as is.  Text without one is scaled by
     10^(3 - character count), sign and leading zeros included:
-    '28957' -> 289.57, '29' -> 290, '-2915' -> -29.15.
+    '28957' -> 289.57, '29' -> 290, '-2915' -> -29.15, '1e3' -> 1000.
     """
     return parse_number(with_decimal_point(raw))
 
@@ -52,18 +54,14 @@ def shortest_double_text(x: Column) -> Column:
     Plain notation for magnitudes in [1e-4, 1e16), with at least one decimal
     digit ('290.0'); scientific notation otherwise ('3e-05').
     """
-    fixed = F.coalesce(
-        *[
-            F.when(F.format_string(f"%.{d}f", x).try_cast("double") == x, F.format_string(f"%.{d}f", x))
-            for d in range(1, 18)
-        ]
-    )
-    sci = F.coalesce(
-        *[
-            F.when(F.format_string(f"%.{d}e", x).try_cast("double") == x, F.format_string(f"%.{d}e", x))
-            for d in range(0, 17)
-        ]
-    )
+
+    def shortest(decimals: range, form: str) -> Column:
+        # Higher-order functions keep the generated code small: one step for all lengths.
+        places = F.sequence(F.lit(decimals.start), F.lit(decimals.stop - 1))
+        texts = F.transform(places, lambda d: F.call_function("format_string", F.concat(F.lit("%."), d, F.lit(form)), x))
+        return F.get(F.filter(texts, lambda text: text.try_cast("double") == x), F.lit(0))
+
+    fixed, sci = shortest(range(1, 18), "f"), shortest(range(0, 17), "e")
     magnitude = F.abs(x)
     plain = (x == 0) | ((magnitude >= 1e-4) & (magnitude < 1e16))
     return F.when(x.isNull(), None).when(plain, fixed).otherwise(sci)
@@ -80,6 +78,13 @@ def exact_quotient(total: Column, count: Column) -> Column:
     return total / F.nullif(count, F.lit(0)).cast(EXACT_COUNT)
 
 
+def pooled_total(total: Column, oversized: Column, count: Column) -> Column:
+    """The mean of ``count`` values as decimal(38,16), from their exact total and
+    the double sum of those too large for it."""
+    added = F.coalesce(oversized / F.nullif(count, F.lit(0)), F.lit(0.0)).try_cast("decimal(37,15)")
+    return (exact_quotient(total, count) + added).try_cast("decimal(38,16)")
+
+
 def pooled_mean_decimal(x: Column) -> Column:
     """Aggregate: the mean of ``x`` as decimal(38,16), from an exact decimal
     sum, so it does not depend on summation order.
@@ -88,10 +93,8 @@ def pooled_mean_decimal(x: Column) -> Column:
     doubles and added to the same mean; they are far too coarse to have decimals.
     """
     exact = x.try_cast(EXACT_VALUE)
-    huge = F.sum(F.when(exact.isNull(), x)) / F.nullif(F.count(x), F.lit(0))
     total = F.coalesce(F.sum(exact), F.lit(0).cast("decimal(34,12)"))
-    added = F.coalesce(huge, F.lit(0.0)).try_cast("decimal(37,15)")
-    return (exact_quotient(total, F.count(x)) + added).try_cast("decimal(38,16)")
+    return pooled_total(total, F.sum(F.when(exact.isNull(), x)), F.count(x))
 
 
 def pooled_mean(x: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wxlake.functions.text import base_name, split_csv_line, strip_carriage_return
 from wxlake.functions.times import days_between, parse_utc_time
 from wxlake.plans.sizing import broadcast_if_small
-from wxlake.sources.feeds import feed_files, is_data_name, metric_of_name
+from wxlake.sources.feeds import FEED_METRICS, feed_files, is_data_name, metric_name_filter, metric_of_name
 
 MAX_BROADCAST_CITIES = 2_000_000
 
@@ -105,7 +105,7 @@ def redelivery_differences(feed_lines: DataFrame) -> DataFrame:
         feed_lines.filter(F.col("line_no") == 1)
         .select("file_path", "landed_at")
         .withColumn("file_name", base_name(F.col("file_path")))
-        .filter(is_data_name(F.col("file_name")))
+        .filter(metric_name_filter(F.col("file_name"), FEED_METRICS))
     )
     first = copies.groupBy("file_name").agg(
         F.min(F.struct("landed_at", "file_path")).alias("first"), F.count(F.lit(1)).alias("copies")

@@ -8,6 +8,8 @@ temperatures for the two temperature reports.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,10 @@ from wxlake.operators import conditions as cond_ops
 from wxlake.operators import ranking as rank_ops
 from wxlake.operators import stats as stats_ops
 from wxlake.plans.context import WeatherRun, shared_work_dir
-from wxlake.sinks.reports import path_exists, report_cells, write_cells, write_report
+from wxlake.sinks.reports import CELL_TABLES, cell_changes, path_exists, report_cells, write_cells, write_report
+
+#: The run that the registered refresh compares with.
+PREVIOUS_RUN = dt.datetime(2017, 6, 1)
 
 # Report name -> path under the output root.
 REPORT_PATHS = {
@@ -70,7 +75,7 @@ def run_all_reports_to(
     finally:
         temperature.unpersist()
     counts = [
-        (name, spark.read.option("header", True).csv(path).count()) for name, path in targets.items()
+        (name, spark.read.options(header=True, multiLine=True).csv(path).count()) for name, path in targets.items()
     ]
     return spark.createDataFrame(counts, "report string, rows long")
 
@@ -101,14 +106,14 @@ def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_all_reports_to(spark, tables_dir, shared_work_dir(spark, "reports"))
 
 
-def report_cells_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_cells_frame(run: WeatherRun) -> DataFrame:
     """The five reports as keyed cells (row_key, table, family, qualifier,
     value) for a wide-column store.
 
     Keys: clear-spring 'Year:Index'; statistics 'metric:Nation:Year:Month';
     seasonal swing 'Nation:Year:Position'.
     """
-    reports, _ = build_reports(WeatherRun(spark, tables_dir), persist=False)
+    reports, _ = build_reports(run, persist=False)
     parts = [report_cells(reports["output1"], ["Year", "Index"], "Query1", "query1")]
     for metric in ("temperature", "humidity", "pressure"):
         parts.append(
@@ -121,14 +126,39 @@ def report_cells_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def _write_cells_once(cells: DataFrame, output_root: str) -> DataFrame:
+    """Write keyed rows, one output per target table, and return them.  They are
+    few, so they are kept while the outputs are written."""
+    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_cells(cells, output_root)
+    finally:
+        cells.unpersist()
+    return cells.sparkSession.read.parquet(*[f"{output_root.rstrip('/')}/{t}" for t in CELL_TABLES])
+
+
 def export_report_cells_to(spark: SparkSession, tables_dir: str, output_root: str) -> DataFrame:
     """Write the keyed cells sorted by row key, one output per target table,
     and return the written cells."""
-    write_cells(report_cells_frame(spark, tables_dir), output_root)
-    return spark.read.parquet(*[f"{output_root.rstrip('/')}/{t}" for t in ("Query1", "Query2", "Query3")])
+    return _write_cells_once(report_cells_frame(WeatherRun(spark, tables_dir)), output_root)
 
 
 def export_report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed cells of the five reports, written under a fresh folder of
     the shared checkpoint location (one output per target table)."""
     return export_report_cells_to(spark, tables_dir, shared_work_dir(spark, "report-cells"))
+
+
+def refresh_report_cells_to(
+    spark: SparkSession, tables_dir: str, previous_run: dt.datetime, output_root: str
+) -> DataFrame:
+    """Write what changed in the keyed cells since ``previous_run`` (UTC), one set
+    of changes per target table, sorted by row key, and return the changes."""
+    run = WeatherRun(spark, tables_dir)
+    changes = cell_changes(report_cells_frame(run.as_of(previous_run)), report_cells_frame(run))
+    return _write_cells_once(changes, output_root)
+
+
+def refresh_report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cells to write and to delete since the run of 1 June 2017."""
+    return refresh_report_cells_to(spark, tables_dir, PREVIOUS_RUN, shared_work_dir(spark, "cell-changes"))

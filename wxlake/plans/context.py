@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterable
 
@@ -13,7 +14,7 @@ from wxlake.operators.cleaning import clean_cells, parsed_number
 from wxlake.operators.unpivot import unpivot_cells
 from wxlake.sources.feeds import FEED_METRICS, landed_data_lines, landed_headers
 from wxlake.plans.sizing import MeasuredFrame
-from wxlake.sources.tables import WeatherTables
+from wxlake.sources.tables import FrameTables, WeatherTables
 
 # Upper bound on usable city rows for a broadcast join with the readings.
 MAX_BROADCAST_CITIES = 2_000_000
@@ -50,6 +51,18 @@ class WeatherRun:
         self.tables = tables if tables is not None else WeatherTables(spark, tables_dir)
         self._usable: MeasuredFrame | None = None
 
+    def as_of(self, moment: dt.datetime) -> WeatherRun:
+        """This run as it was before ``moment``: only lines that had landed by
+        then, with the same city dimension."""
+        t = self.tables
+        lines = t.feed_lines.filter(F.col("landed_at") < F.lit(moment.isoformat(" ")).cast("timestamp_ntz"))
+        run = WeatherRun(
+            self.spark, tables=FrameTables(lines, t.city_attributes, t.zone_polygons, t.country_polygons, t.country_names)
+        )
+        self.usable_cities()
+        run._usable = self._usable
+        return run
+
     # City dimension -------------------------------------------------------
     def city_dimension(self) -> DataFrame:
         t = self.tables

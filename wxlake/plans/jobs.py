@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from wxlake.operators import cities as city_ops
 from wxlake.operators import conditions as cond_ops
+from wxlake.operators import heat as heat_ops
 from wxlake.operators import quality as quality_ops
 from wxlake.operators import ranking as rank_ops
 from wxlake.operators import stats as stats_ops
 from wxlake.functions.times import offset_minutes
-from wxlake.operators.cleaning import labelled_cells
+from wxlake.operators.cleaning import labelled_cells, typed_cells
+from wxlake.operators.observations import dominant_daily_condition as dominant_condition
+from wxlake.operators.suspects import suspect_readings
 from wxlake.plans import outputs
 from wxlake.plans.context import WeatherRun, shared_work_dir
 from wxlake.sources.feeds import FEED_METRICS, NUMERIC_METRICS
@@ -214,6 +217,22 @@ def local_day_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_ops.local_day_hour_counts(WeatherRun(spark, tables_dir).temperature())
 
 
+def hourly_weather_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four cleaned feeds side by side per city and reading time, written
+    as a table partitioned by UTC month."""
+    return outputs.hourly_observations_to(spark, tables_dir, f"{shared_work_dir(spark, 'observations')}/observations")
+
+
+def suspect_temperature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature readings far from the same city's surrounding hours, with the
+    line and raw text they came from."""
+    run = WeatherRun(spark, tables_dir)
+    cells = typed_cells(run.cells(["temperature"], numbers=True), "temperature").filter(F.col("reason").isNull())
+    readings = cells.join(run.usable_cities().select("city").distinct(), "city", "left_semi")
+    found = suspect_readings(readings.select("file_path", "line_no", "city", "ts_utc", "raw", "value"))
+    return found.dropDuplicates(["file_path", "line_no", "city", "ts_utc", "raw"])
+
+
 # Clear sky ------------------------------------------------------------------
 
 
@@ -273,6 +292,11 @@ def top_clear_cities_per_nation(spark: SparkSession, tables_dir: str) -> DataFra
     return cond_ops.top_clear_cities_per_nation(WeatherRun(spark, tables_dir).conditions())
 
 
+def dominant_daily_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent condition text per city and local day, and its share."""
+    return dominant_condition(WeatherRun(spark, tables_dir).conditions())
+
+
 # Statistics ------------------------------------------------------------------
 
 
@@ -344,6 +368,17 @@ def hottest_city_per_nation_day(spark: SparkSession, tables_dir: str) -> DataFra
     return stats_ops.hottest_city_per_nation_day(WeatherRun(spark, tables_dir).temperature())
 
 
+def heat_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of at least three days that are unusually hot for city and month."""
+    return heat_ops.heat_waves(WeatherRun(spark, tables_dir).temperature())
+
+
+def next_day_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of each city's mean temperature for the latest 30 days and the
+    next, by a model trained on the days before and saved."""
+    return outputs.temperature_forecast_to(spark, tables_dir, shared_work_dir(spark, "forecast"))
+
+
 # Seasonal swing ---------------------------------------------------------------
 
 

@@ -8,14 +8,18 @@ with a fresh folder under the shared checkpoint location.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.operators import cities as city_ops
+from wxlake.operators import forecast
 from wxlake.operators import quality as quality_ops
 from wxlake.operators.cleaning import REASONS, kept_readings, labelled_cells, quarantine_cells
+from wxlake.operators.observations import hourly_observations
 from wxlake.plans.context import WeatherRun, feed_output
 from wxlake.sinks.reports import write_report, write_table
 from wxlake.sources.feeds import FEED_METRICS
@@ -90,6 +94,33 @@ def feed_quality_to(spark: SparkSession, tables_dir: str, path: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def hourly_observations_to(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Write the four feeds side by side, partitioned by UTC month."""
+    rows = hourly_observations(WeatherRun(spark, tables_dir).readings(FEED_METRICS))
+    dated = rows.withColumn("utc_month", F.date_format("ts_utc", "yyyy-MM"))
+    write_table(dated.hint("rebalance", "utc_month"), path, partition_by=["utc_month"])
+    return spark.read.schema(dated.schema).parquet(path).select(*rows.columns)
+
+
+def temperature_forecast_to(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    """Train the next-day forecast on all dates before the latest ones, save the
+    model under ``work_dir`` and return its forecasts for the latest dates.
+
+    Those are the ``TEST_DAYS`` latest dates with readings and the day after.
+    """
+    means = forecast.daily_means(WeatherRun(spark, tables_dir).temperature())
+    write_table(means, f"{work_dir}/daily_means")
+    means = spark.read.parquet(f"{work_dir}/daily_means")
+    latest = [row.day for row in means.select("day").distinct().orderBy(F.desc("day")).limit(forecast.TEST_DAYS).collect()]
+    tested = latest + [day + dt.timedelta(days=1) for day in latest[:1]]
+    examples = forecast.forecast_examples(means)
+    model = forecast.train_forecast(examples.filter(F.col("day") < latest[-1])) if latest else None
+    if model is not None:
+        model.save(f"{work_dir}/model")
+        model = LinearRegressionModel.load(f"{work_dir}/model")
+    return forecast.apply_forecast(examples.filter(F.col("day").isin(tested)), model)
+
+
 def apply_redeliveries_to(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
     """Build the readings table from the first landed copy of every file,
     then merge every re-delivered copy into it by metric, city and hour (the
@@ -115,7 +146,7 @@ def report_to(report: DataFrame, path: str, order_by: Sequence[F.Column] = ()) -
     """Write a report as one CSV file with a header (refusing to overwrite)
     and return the written report, read back with the report's schema."""
     write_report(report, path, order_by)
-    return report.sparkSession.read.schema(report.schema).option("header", True).csv(path)
+    return report.sparkSession.read.schema(report.schema).options(header=True, multiLine=True).csv(path)
 
 
 __all__ = [
@@ -125,6 +156,8 @@ __all__ = [
     "localized_readings_to",
     "quarantine_to",
     "feed_quality_to",
+    "hourly_observations_to",
+    "temperature_forecast_to",
     "apply_redeliveries_to",
     "report_to",
 ]

@@ -117,6 +117,8 @@ typed AS (
                 THEN try_strptime(time_text, '%Y-%m-%d %H:%M:%S') END AS ts_utc,
            CASE WHEN metric = 'temperature' THEN
                      CASE WHEN contains(raw, '.') THEN TRY_CAST(raw AS DOUBLE)
+                          WHEN regexp_matches(raw, '[eE]')
+                          THEN TRY_CAST(raw AS DOUBLE) * pow(10, 3 - length(raw))
                           ELSE TRY_CAST(raw || 'E' || CAST(3 - length(raw) AS VARCHAR) AS DOUBLE) END
                 WHEN metric IN ('humidity', 'pressure') THEN TRY_CAST(raw AS DOUBLE) END AS num
     FROM cells

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from wxlake.functions.numbers import shortest_double_text
 
 
+#: The tables of the wide-column store.
+CELL_TABLES = ("Query1", "Query2", "Query3")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
@@ -71,6 +75,24 @@ def report_cells(
     )
 
 
+def cell_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the cells ``old`` into ``new``: one row per cell that differs.
+
+    Cells match by table, row key and qualifier.  ``action`` is 'put' for a cell
+    to write and 'delete' for one that is gone; a side without the cell has a
+    null value.  Both exports are shuffled once by cell, and equal ones drop out.
+    """
+    keys = ["table", "row_key", "qualifier"]
+    sides = [
+        cells.select(*keys, F.struct("family", "value").alias(name)) for name, cells in (("old", old), ("new", new))
+    ]
+    family = F.coalesce("new.family", "old.family").alias("family")
+    action = F.when(F.col("new").isNull(), "delete").otherwise("put").alias("action")
+    values = [F.col(f"{name}.value").alias(f"{name}_value") for name in ("old", "new")]
+    changed = sides[0].join(sides[1], keys, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+    return changed.select("table", "row_key", family, "qualifier", action, *values)
+
+
 def write_cells(cells: DataFrame, root: str) -> None:
     """Write cells sorted by row key, one Parquet output per target table
     (Query1, Query2, Query3; a table without cells gets an empty output).
@@ -78,7 +100,7 @@ def write_cells(cells: DataFrame, root: str) -> None:
     A range partitioning on row key gives sorted, balanced files that a bulk
     loader can ingest region by region.
     """
-    for table in ("Query1", "Query2", "Query3"):
+    for table in CELL_TABLES:
         (
             cells.filter(F.col("table") == table)
             .repartitionByRange("row_key")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.functions.numbers import EXACT_VALUE, exact_quotient, round_half_up
+from wxlake.functions.numbers import EXACT_VALUE, pooled_total, round_half_up
 from wxlake.operators.cleaning import clean_cells, quarantine_cells
 from wxlake.operators.conditions import CLEAR_SKY, MIN_CLEAR_HOURS
 from wxlake.operators.unpivot import unpivot_cells
@@ -35,7 +35,7 @@ from wxlake.streaming.landing import (
 STAT_KEYS = ["metric", "nation", "year", "month"]
 STAT_STATE = (
     "metric string, nation string, year int, month int, n long, mean double, m2 double, min double, max double, "
-    "total decimal(34,12), exact_n long"
+    "total decimal(34,12), oversized double"
 )
 DAY_STATE = "city string, day date, clear_hours long"
 
@@ -96,8 +96,9 @@ def incremental_clean_readings_to(
 
 
 def batch_moments(readings: DataFrame) -> DataFrame:
-    """Count, mean, M2 (sum of squared deviations), min, max and the exact
-    decimal total per metric, nation, local year and month."""
+    """Count, mean, M2 (sum of squared deviations), min, max, the exact decimal
+    total and the sum of values too large for it, per metric, nation, local year
+    and month."""
     exact = F.col("value").try_cast(EXACT_VALUE)
     return readings.groupBy(
         "metric", "nation", F.year("ts_local").alias("year"), F.month("ts_local").alias("month")
@@ -107,14 +108,14 @@ def batch_moments(readings: DataFrame) -> DataFrame:
         (F.var_pop("value") * F.count(F.lit(1))).alias("m2"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.sum(exact).cast("decimal(34,12)").alias("total"),
-        F.count(exact).alias("exact_n"),
+        F.coalesce(F.sum(exact), F.lit(0)).cast("decimal(34,12)").alias("total"),
+        F.coalesce(F.sum(F.when(exact.isNull(), F.col("value"))), F.lit(0.0)).alias("oversized"),
     )
 
 
 def merge_moments(old: DataFrame, new: DataFrame, keys=STAT_KEYS) -> DataFrame:
     """Combine two sets of moments per key (parallel variance formula)."""
-    cols = ("n", "mean", "m2", "min", "max", "total", "exact_n")
+    cols = ("n", "mean", "m2", "min", "max", "total", "oversized")
     o = old.select(*keys, *[F.col(c).alias(f"o_{c}") for c in cols])
     b = new.select(*keys, *[F.col(c).alias(f"b_{c}") for c in cols])
     j = o.join(b, keys, "full_outer")
@@ -135,17 +136,16 @@ def merge_moments(old: DataFrame, new: DataFrame, keys=STAT_KEYS) -> DataFrame:
         F.least("o_min", "b_min").alias("min"),
         F.greatest("o_max", "b_max").alias("max"),
         (F.coalesce("o_total", F.lit(0)) + F.coalesce("b_total", F.lit(0))).cast("decimal(34,12)").alias("total"),
-        (F.coalesce("o_exact_n", F.lit(0)) + F.coalesce("b_exact_n", F.lit(0))).cast("long").alias("exact_n"),
+        (F.coalesce("o_oversized", F.lit(0.0)) + F.coalesce("b_oversized", F.lit(0.0))).alias("oversized"),
     )
 
 
 def moments_report(state: DataFrame) -> DataFrame:
-    """Statistics from moments: readings, rounded mean (from the exact
-    total when every value fitted the exact type) and population deviation,
-    min and max."""
+    """Statistics from moments: readings, rounded mean (see
+    ``pooled_mean_rounded``) and population deviation, min and max."""
     sd = F.sqrt(F.greatest(F.col("m2") / F.col("n"), F.lit(0.0)))
-    exact_mean = F.round(exact_quotient(F.col("total"), F.col("n")), 5).cast("double")
-    mean = F.when(F.col("exact_n") == F.col("n"), exact_mean).otherwise(round_half_up(F.col("mean")))
+    exact_mean = pooled_total(F.col("total"), F.col("oversized"), F.col("n"))
+    mean = F.coalesce(F.round(exact_mean, 5).cast("double"), F.col("mean"))
     return state.select(
         *STAT_KEYS,
         F.col("n").alias("readings"),
