@@ -67,7 +67,8 @@ def near_rows():
     return rows + [(300, "A b"), (301, "a  B\n"), (302, "a b c")]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("tile", [192, 3])
+def test_near_duplicates_equal_brute_force(spark, tile):
     rows = near_rows()
     sets = {}
     for doc, text in rows:
@@ -81,7 +82,7 @@ def test_near_duplicates_equal_brute_force(spark):
                     group[a] = group[b] = min(group[a], group[b])
         if all(group[group[a]] == group[a] for a in group):
             break
-    got = near_duplicate_groups(spark.createDataFrame(rows, DOCS), shingle_words=4).collect()
+    got = near_duplicate_groups(spark.createDataFrame(rows, DOCS), shingle_words=4, tile=tile).collect()
     assert len(got) == len(rows)
     for row in got:
         expected = group.get(row.doc_id)
