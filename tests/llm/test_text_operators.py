@@ -33,11 +33,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {**{k: 10 for k in range(10, 61)}, 5: 5, **{k: 5 for k in range(100, 150)}}
 
 
+@pytest.mark.parametrize("most_sent", [100, 0])
 @pytest.mark.parametrize("keep", ["none", "first"])
-def test_repeated_lines(spark, keep):
+def test_repeated_lines(spark, keep, most_sent):
     rows = [(k, f"own {k}\n  Common LINE \nagain\nagain") for k in range(4)] + [(9, "common line"), *ODD]
     df = spark.createDataFrame([(*row, 1) for row in rows], f"{DOCS}, dropped int")
-    got = drop_repeated_lines(df, min_docs=5, keep=keep)
+    got = drop_repeated_lines(df, min_docs=5, keep=keep, most_sent=most_sent)
     assert got.columns == ["doc_id", "text", "dropped", "kept_text", "n_lines", "n_dropped"]
     found = {r.doc_id: (r.kept_text, r.n_lines, r.n_dropped) for r in got.collect()}
     first = "\n  Common LINE " if keep == "first" else ""
@@ -48,6 +49,33 @@ def test_repeated_lines(spark, keep):
     assert got.count() == len(rows)
 
 
+@pytest.mark.parametrize("most_sent", [1000, 0])
+def test_repeated_lines_equal_brute_force(spark, most_sent):
+    pick = random.Random(9)
+    pool = ["", " ", "A line", "a LINE\t", *[f"line {k}" for k in range(40)]]
+    texts = {k: "\n".join(pick.choice(pool) for _ in range(pick.randrange(9))) for k in range(120)}
+    holders = Counter(key for text in texts.values() for key in {x.strip().lower() for x in text.split("\n")} if key)
+    got = drop_repeated_lines(spark.createDataFrame(list(texts.items()), DOCS), min_docs=10, most_sent=most_sent)
+    for row in got.collect():
+        lines = texts[row.doc_id].split("\n")
+        kept = [x for x in lines if holders[x.strip().lower()] < 10]
+        assert (row.kept_text, row.n_lines, row.n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+
+
+def test_few_lines_are_suspected_wrongly():
+    import numpy as np
+
+    from wxlake.llm.filters import SeenTwice, contains
+    from wxlake.llm.lines import LINE_BITS
+
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 500_000).astype(np.uint64)
+    bits = 1 << (LINE_BITS * len(hashes)).bit_length()
+    seen = SeenTwice(bits)
+    for part in np.array_split(hashes, 10):
+        seen.add(part)
+    assert contains(seen.twice, hashes).mean() < 0.05
+
+
 def test_repeated_lines_of_an_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], DOCS)).collect() == []
 
