@@ -23,6 +23,8 @@ from wxlake.llm.words import byte_table, scramble, span_hashes, spans, word_hash
 #: Hashed terms, and coordinates of a latent vector.
 TERMS, LATENT = 1024, 48
 NEIGHBOURS = 15
+#: Documents compared with the labelled ones at a time, which bounds the memory for it.
+SCORED = 64
 
 #: The form of each byte: a for small letters and letters beyond ASCII, A for capitals, 0 for digits.
 _FORM = np.arange(256, dtype=np.uint8)
@@ -113,8 +115,8 @@ def quality_scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for start in range(0, len(texts), 512):
-            rows = [term_counts(text or b"") for text in texts[start : start + 512].to_pylist()]
+        for start in range(0, len(texts), SCORED):
+            rows = [term_counts(text or b"") for text in texts[start : start + SCORED].to_pylist()]
             out.append(shared.value.score(np.stack(rows)))
         return pa.array(np.concatenate(out) if out else [], pa.float64())
 
