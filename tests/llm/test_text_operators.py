@@ -185,6 +185,8 @@ def test_licence_expressions():
     assert evaluate("MIT OR (GPL-2.0-only AND Apache-2.0)") == ({"mit", "gpl-2.0-only", "apache-2.0"}, True)
     assert evaluate("MIT AND GPL-2.0-only OR GPL-3.0-only")[1] is False
     assert evaluate("GPL-2.0-only WITH Classpath-exception-2.0")[0] == {"gpl-2.0-only with classpath-exception-2.0"}
+    assert [evaluate(x) for x in ("MIT.", "MIT-->", "(MIT).")] == [({"mit"}, True)] * 3
+    assert evaluate("GPL-2.0+; see COPYING")[0] == {"gpl-2.0+"}
     assert [evaluate(x) for x in ("", "AND", "(MIT", "MIT OR")] == [None] * 4
 
 

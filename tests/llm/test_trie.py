@@ -49,7 +49,6 @@ def made_up_chats():
 @pytest.mark.parametrize("subtree_conversations", [1024, 20, 1])
 def test_trie_equals_a_plain_walk(spark, monkeypatch, subtree_conversations):
     monkeypatch.setattr(trie, "SHARD_TURNS", 64)
-    monkeypatch.setattr(trie, "IDS_IN_PIECE", 3)
     chats = made_up_chats()
     rows = [(conv, turn, *turns[turn]) for conv, turns in chats.items() for turn in range(len(turns))]
     random.Random(1).shuffle(rows)
@@ -72,3 +71,14 @@ def test_node_table_has_no_gaps_and_knows_strangers():
     slots = table.slots(digests)
     assert sorted(slots[:4000]) == list(range(4000)) and (slots[4000:] == -1).all()
     assert NodeTable(digests[:0]).slots(digests[:3]).tolist() == [-1, -1, -1]
+
+
+def test_ids_in_many_pieces_give_one_digest(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(trie, "IDS_IN_PIECE", 3)
+    rows = [(b"a", k) for k in range(-4, 9)] + [(b"b", 5)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names=["node", "conv_id"]) for part in (rows[:6], rows[6:])]
+    found = [row for batch in trie._id_digests(trie._id_pieces(batches)) for row in batch.to_pylist()]
+    expected = {b"a": ",".join(map(str, range(-4, 9))), b"b": "5"}
+    assert found == [{"node": n, "ends_sha256": hashlib.sha256(ids.encode()).hexdigest()} for n, ids in expected.items()]

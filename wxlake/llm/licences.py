@@ -46,7 +46,7 @@ PERMISSIVE = frozenset("0bsd apache-2.0 bsd-2-clause bsd-3-clause cc-by-4.0 cc0-
 #: Small letters for capitals, a space for all ASCII characters that are neither letters nor digits.
 _WORDS = bytes(c + 32 if 65 <= c < 91 else c if 48 <= c < 58 or 97 <= c < 123 or c > 127 else 32 for c in range(256))
 _EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_PIECE = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
+_PIECE = re.compile(r"[()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 RESULT = pa.struct(
