@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from wxlake.llm.language import identify_languages, train_languages
-from wxlake.llm.quality import score_quality, train_quality
+from wxlake.llm.quality import NEIGHBOURS, score_quality, term_counts, train_quality
 from wxlake.llm.toxicity import IDENTITY_TERMS, score_toxicity, train_toxicity
 from wxlake.llm.vectors import near_vectors
 
@@ -52,6 +52,22 @@ def test_quality(spark):
     assert {r.score for r in score_quality(docs, untaught).collect()} == {1.0}
 
 
+def test_quality_tells_spam_from_prose_of_the_same_form(spark):
+    # Made-up spam that has the letter case, length and punctuation of the good texts.
+    spam = "cheap pills click here winner casino bonus free money order now limited offer".split()
+    rows = [(k, " ".join(random.Random(k).choices(spam, k=12)) if k % 3 == 0 else text) for k, text, _ in texts(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 != 0)) for k in range(300)], "doc_id long, quality int")
+    model = train_quality(docs, labels)
+    got = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
+    assert all((got[k] >= 0.5) == (k % 3 != 0) for k in range(300, 400))
+    # The votes equal those counted one document and one neighbour at a time.
+    for k in range(300, 320):
+        place = model.place(term_counts(rows[k][1].encode())[None])[0]
+        near = sorted(((float(place @ x), y) for x, y in zip(model.vectors, model.labels)), reverse=True)[:NEIGHBOURS]
+        assert abs(got[k] - sum(c * y for c, y in near) / sum(c for c, _ in near)) < 1e-3
+
+
 def test_toxicity_ignores_who_is_mentioned(spark):
     # Made-up abuse that mentions one group far more often than neutral text does.
     rows, labels = [], []

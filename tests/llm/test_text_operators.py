@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 
 from wxlake.llm.chat import chat_digests, format_chats
-from wxlake.llm.decontamination import find_leaks, windows
+from wxlake.llm.decontamination import find_leaks, item_classes, windows
 from wxlake.llm.graph import connected_components
 from wxlake.llm.licences import evaluate, scan_licences
 from wxlake.llm.lines import drop_repeated_lines
@@ -169,6 +169,29 @@ def test_leaks_of_items_without_a_full_window(spark):
     assert got == {(1, 7, 1, 1.0), (2, 8, 1, 1.0), (5, 9, 1, 1.0)}
 
 
+def test_leaks_of_one_word_items_are_whole_texts(spark):
+    docs = [(1, "Paris"), (2, "She moved to Paris in spring"), (3, "new york"), (4, "Once in New York, twice in Rome"), *ODD]
+    items = spark.createDataFrame([(7, "Paris"), (8, "New York?")], "item_id long, text string")
+    got = find_leaks(spark.createDataFrame(docs, DOCS), items).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 7), (3, 8)}
+
+
+def test_items_of_one_template_are_reported_together(spark):
+    def question(k, name="Ada"):
+        return f"On market day {name} sold {k} apples and {k + 1} pears before the old bell rang and then went home"
+
+    items = [(k, question(k, ["Ada", "Bo Li"][k % 2])) for k in range(100, 300)]
+    items += [(400, question(3).replace("4 pears", "3 pears")), (None, None), (401, "")]
+    docs = [(k, f"{sentence(k)}. {question(10 * k, 'Tom')}. {sentence(k + 1)}") for k in range(1, 51)]
+    docs += [(51, question(105).lower()), (52, question(7).replace("8 pears", "7 pears"))]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    got = find_leaks(spark.createDataFrame(docs, DOCS), items, 1.0, 99).collect()
+    assert {r.doc_id for r in got if r.item_id == 100 and r.n_items == 200 and r.share == 1} == set(range(1, 53))
+    assert [(r.doc_id, r.n_items) for r in got if r.item_id != 100] == [(52, 1)]
+    classes = {r.item_id: r.class_id for r in item_classes(items).collect()}
+    assert classes == {k: 100 for k in range(100, 300)} | {400: 400}
+
+
 def test_texts_rewritten_together_keep_their_own_windows():
     texts = [QUESTION, "", "Ada", "King 3", ".5 km", QUESTION[:40], "\n", sentence(5), "x. Anna"]
 

@@ -11,6 +11,10 @@ Names are told by their capitals, which a copy in other letter case has
 elsewhere.  So a second template leaves names in as words, and a benchmark
 window is held if the window of either template is.  A question too short for
 a window, or mostly numbers and names, is found by all its words in a row.
+
+Items that differ only in what fills their placeholders form a class, and
+documents are matched with classes: a thousand questions made from one pattern
+cost and report as much as one.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from wxlake.llm.words import byte_table, run_hashes, scramble, span_hashes, span
 
 #: Template words in a window; at least half of them must be words of the text.
 WINDOW = 8
+#: An item of fewer words is leaked only by a text that has no other words.
+LEAST_WORDS = 5
 #: Bits of the filter of benchmark windows that documents are tried against: 16 MB.
 FILTER_BITS = 1 << 27
 #: Bytes of short texts that are rewritten together; a longer text is rewritten alone.
@@ -55,8 +61,9 @@ WINDOWS = pa.schema(
 WINDOWS_DDL = "key long, text_hash long, window long, at int, slots array<long>"
 #: Benchmark windows also have a number, which all kinds share, and their kind: of the
 #: first template, of the plain one, or a whole item, whose ``at`` is its number of words.
-ITEM_WINDOWS = WINDOWS.append(pa.field("number", pa.int32())).append(pa.field("kind", pa.int32()))
-ITEM_WINDOWS_DDL = f"{WINDOWS_DDL}, number int, kind int"
+#: ``pattern`` names the class of the item.
+ITEM_WINDOWS = pa.schema([*WINDOWS, ("number", pa.int32()), ("kind", pa.int32()), ("pattern", pa.int64())])
+ITEM_WINDOWS_DDL = f"{WINDOWS_DDL}, number int, kind int, pattern long"
 WHOLE = 2
 
 
@@ -113,6 +120,17 @@ def templates(text: bytes) -> tuple[Template, Template]:
     return _fill(named, starts[first], number[first], name[first]), _fill(plain, starts, number)
 
 
+def item_pattern(text: bytes) -> tuple[int, dict[int, int]]:
+    """A hash of the template of an item and of which placeholders hold one
+    value, equal for all items of a class, and the number of each value there."""
+    template = templates(text)[0]
+    values: dict[int, int] = {0: 0}
+    order = np.array([values.setdefault(slot, len(values)) for slot in template.slots.tolist()], np.uint64)
+    ends = np.array([len(order)])
+    both = run_hashes(template.words, ends * 0, ends) + scramble(run_hashes(order + np.uint64(1), ends * 0, ends))
+    return int(scramble(both).view(np.int64)[0]), values
+
+
 @dataclass
 class Windows:
     """Windows of some texts: the number of the text, the template word at which
@@ -194,9 +212,11 @@ def whole_items(found: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 def held_items(found: Windows, lengths: list[int], bitmap: np.ndarray) -> set[tuple[int, int, int]]:
     """The number of the text, the hash and the length of every run of words that
-    is in the filter of whole items and has one of their ``lengths``."""
+    is in the filter of whole items and has one of their ``lengths``; a run of
+    fewer than ``LEAST_WORDS`` counts only if it is the whole text."""
     held = set()
-    text = np.repeat(np.arange(len(found.edges) - 1), np.diff(found.edges))
+    counts = np.diff(found.edges)
+    text = np.repeat(np.arange(len(counts)), counts)
     end = found.edges[1:][text]
     for width in sorted({min(length, WINDOW) for length in lengths}):
         starts = np.flatnonzero(np.arange(len(end)) + width <= end)
@@ -204,6 +224,8 @@ def held_items(found: Windows, lengths: list[int], bitmap: np.ndarray) -> set[tu
         for length in lengths if len(starts) else ():
             if min(length, WINDOW) == width:
                 fitting = starts[starts + length <= end[starts]]
+                if length < LEAST_WORDS:
+                    fitting = fitting[counts[text[fitting]] == length]
                 hashes = run_hashes(found.spelled, fitting, fitting + length) ^ _WHOLE
                 met = contains(bitmap, hashes)
                 held.update((*pair, length) for pair in zip(text[fitting[met]].tolist(), hashes[met].view(np.int64).tolist()))
@@ -235,17 +257,22 @@ def _rows(bitmap=None, lengths: list[int] = ()):
             for first, group in _together(texts):
                 found = windows(group)
                 met, number = (np.flatnonzero(contains(bitmap.value, found.hashes)), None) if bitmap else item_windows(found)
+                patterns = [] if bitmap else [item_pattern(text) for text in group]
                 for k in met.tolist():
                     row, filled = first + found.text[k], found.slots[found.starts[k] : found.ends[k]]
-                    window = found.hashes[k].view(np.int64)
-                    own = () if bitmap else (number[k], int(found.plain[k]))
-                    out.append((keys[row], text_hashes[row], window, found.at[k], filled[filled != 0].view(np.int64), *own))
+                    window, filled, own = found.hashes[k].view(np.int64), filled[filled != 0], ()
+                    if not bitmap:
+                        pattern, values = patterns[found.text[k]]
+                        filled = np.array([values.get(value, value) for value in filled.tolist()], np.uint64)
+                        own = number[k], int(found.plain[k]), pattern
+                    out.append((keys[row], text_hashes[row], window, found.at[k], filled.view(np.int64), *own))
                 if bitmap:
-                    whole, own = held_items(found, lengths, bitmap.value), ()
+                    whole = held_items(found, lengths, bitmap.value)
                 else:
                     items, counts, _, hashes = whole_items(found)
-                    whole, own = zip(items.tolist(), hashes.view(np.int64).tolist(), counts.tolist()), (0, WHOLE)
+                    whole = zip(items.tolist(), hashes.view(np.int64).tolist(), counts.tolist())
                 for text, window, length in whole:
+                    own = () if bitmap else (0, WHOLE, patterns[text][0])
                     out.append((keys[first + text], text_hashes[first + text], window, length, [], *own))
             columns = list(zip(*out)) if out else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -279,38 +306,60 @@ def consistent_windows(matches: list[dict]) -> tuple[int, int]:
     return len(found), int(runs.max(initial=0))
 
 
+def _keyed(df: DataFrame, key: str) -> DataFrame:
+    return df.select(F.col(key).cast("long").alias("key"), F.xxhash64("text"), F.col("text").cast("binary"))
+
+
+def item_classes(benchmark: DataFrame) -> DataFrame:
+    """``item_id, class_id`` for every item that has words: items that differ
+    only in numbers, names and units share the smallest ``item_id`` among them."""
+
+    def patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text or b"" for text in batch.column(2).to_pylist()]
+            able = [k for k, text in enumerate(texts) if len(_word_spans(text)[0])]
+            found = pa.array([item_pattern(texts[k])[0] for k in able], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(able, pa.int64())), found], names=["item_id", "pattern"])
+
+    items = stage(_keyed(benchmark, "item_id").mapInArrow(patterns, "item_id long, pattern long"), "benchmark-classes")
+    first = items.groupBy("pattern").agg(F.min("item_id").alias("class_id"))
+    return items.join(first, "pattern").select("item_id", "class_id")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, min_run: int = 16) -> DataFrame:
-    """``doc_id, text_hash, item_id, n_windows, share`` for each benchmark item
-    and each document that holds at least ``min_share`` of its windows, or
-    ``min_run`` that follow each other: a quotation of 23 template words.
+    """``doc_id, text_hash, item_id, n_items, n_windows, share`` for each class of
+    benchmark items and each document that holds at least ``min_share`` of its
+    windows, or ``min_run`` that follow each other: a quotation of 23 template words.
 
-    ``text_hash`` is ``xxhash64(text)`` and tells apart rows that share a
-    ``doc_id`` or have none.  Rows equal in both are reported once.  A null or
-    empty text leaks nothing.
+    ``item_id`` is the smallest of the class, ``n_items`` counts its different
+    items, and ``item_classes`` lists them.  ``text_hash`` is ``xxhash64(text)``
+    and tells apart rows that share a ``doc_id`` or have none.  Rows equal in both
+    are reported once.  A null or empty text leaks nothing.
 
     An item without a full window counts as one window, held by every text that
-    has all its words in a row, however few they are.  With other values, such
-    an item is found only if it is short and the whole text.
+    has all its words in a row; an item of fewer than ``LEAST_WORDS`` only by a
+    text that has no others.  With other values, such items are found only if
+    they are short and the whole text.
     """
 
-    def keyed(df: DataFrame, key: str) -> DataFrame:
-        return df.select(F.col(key).cast("long").alias("key"), F.xxhash64("text"), F.col("text").cast("binary"))
-
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, group in _together(batch.column(2).to_pylist()):
             found = windows(group)
             yield np.concatenate([found.hashes[item_windows(found)[0]], *whole_items(found)[2:]])
 
-    items = keyed(benchmark, "item_id")
+    items = _keyed(benchmark, "item_id")
     bitmap = docs.sparkSession.sparkContext.broadcast(build_filter(items, hashes_of, FILTER_BITS, "once"))
     theirs = stage(items.mapInArrow(_rows(), ITEM_WINDOWS_DDL), "benchmark-windows")
-    totals = theirs.groupBy("key", "text_hash").agg(F.countDistinct("number").alias("windows"))
-    lengths = sorted(row["at"] for row in theirs.filter(F.col("kind") == WHOLE).select("at").distinct().collect())
-    theirs = theirs.distinct().select(
-        F.col("key").alias("item_id"), F.col("text_hash").alias("item_hash"), "window",
-        F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "number", "kind",
+    classes = theirs.groupBy("pattern").agg(
+        F.min("key").alias("item_id"),
+        F.countDistinct(F.struct("key", "text_hash")).alias("n_items"),
+        F.countDistinct("number").alias("windows"),
     )
-    found = keyed(docs, "doc_id").mapInArrow(_rows(bitmap, lengths), WINDOWS_DDL).join(theirs, "window")
+    lengths = sorted(row["at"] for row in theirs.filter(F.col("kind") == WHOLE).select("at").distinct().collect())
+    theirs = theirs.select(
+        "pattern", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "number", "kind"
+    ).distinct()
+    found = _keyed(docs, "doc_id").mapInArrow(_rows(bitmap, lengths), WINDOWS_DDL).join(theirs, "window")
 
     @F.arrow_udf("n_windows long, run long")
     def count_consistent(matches: pa.Array) -> pa.Array:
@@ -318,12 +367,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, mi
         return pa.array(counts, pa.struct([("n_windows", pa.int64()), ("run", pa.int64())]))
 
     matches = F.collect_set(F.struct("at", "slots", "item_at", "item_slots", "number", "kind"))
-    pairs = found.groupBy("key", "text_hash", "item_id", "item_hash").agg(matches.alias("matches"))
-    counted = pairs.select(F.col("key").alias("doc_id"), "text_hash", "item_id", "item_hash", count_consistent("matches").alias("held"))
-    totals = totals.select(F.col("key").alias("of"), F.col("text_hash").alias("of_hash"), "windows")
+    pairs = found.groupBy("key", "text_hash", "pattern").agg(matches.alias("matches"))
+    counted = pairs.select(F.col("key").alias("doc_id"), "text_hash", "pattern", count_consistent("matches").alias("held"))
     return (
-        counted.join(totals, F.col("item_id").eqNullSafe(F.col("of")) & (F.col("item_hash") == F.col("of_hash")))
+        counted.join(classes, "pattern")
         .withColumn("share", F.col("held.n_windows") / F.col("windows"))
         .filter((F.col("share") >= min_share) | (F.col("held.run") >= min_run))
-        .select("doc_id", "text_hash", "item_id", "held.n_windows", "share")
+        .select("doc_id", "text_hash", "item_id", "n_items", "held.n_windows", "share")
     )

@@ -92,9 +92,10 @@ def _family(language: str) -> str:
     return next((name for name, codes in FAMILIES.items() if code in codes.split()), language)
 
 
-def train_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
+def train_languages(docs: DataFrame, per_language: int = 1000, most: int = 8000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``per_language`` documents of
-    each language, those with the smallest hash of their id.
+    each language, those with the smallest hash of their id, or of fewer where
+    all languages together would have more than ``most``.
 
     Documents without text or ``lang`` teach nothing.  Only letter shares reach
     Spark's driver, and they are of one size for texts of any length.
@@ -103,6 +104,7 @@ def train_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
     held = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     if not held:
         return LanguageModel({}, {}, {})
+    per_language = min(per_language, most / len(held))
     share = F.create_map([F.lit(x) for lang, n in held.items() for x in (lang, per_language / n)])[F.col("lang")]
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
     sample = known.filter(place < share).select("lang", F.col("text").cast("binary").alias("text"))

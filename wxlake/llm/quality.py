@@ -1,10 +1,11 @@
 """Judge document quality by the labelled documents most like it.
 
-Quality shows in how a text is written more than in what it is about, so its
-terms are the forms of its words: letter case, digits and punctuation in order,
-and whether a word repeats the one before.  Latent semantic analysis turns the
-term counts into short vectors.  Every document is compared with all labelled
-vectors, in blocks, and the nearest ones vote with their cosine as weight.
+The terms of a text are its words and the forms of its words: letter case,
+digits and punctuation in order, and whether a word repeats the one before.
+Forms weigh more, since quality shows in how a text is written more than in what
+it is about.  Latent semantic analysis turns the term counts into short vectors.
+Every document is compared with all labelled vectors, in blocks, and the nearest
+ones vote with their cosine as weight.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from wxlake.llm.sampling import labelled_sample
 from wxlake.llm.words import byte_table, scramble, span_hashes, spans, word_hashes
 
-#: Hashed terms, and coordinates of a latent vector.
-TERMS, LATENT = 1024, 48
+#: Hashed forms, as many hashed words, and coordinates of a latent vector.
+TERMS, LATENT = 1024, 64
+#: What a word weighs, where a form weighs 1.
+WORD_WEIGHT = 0.5
 NEIGHBOURS = 15
 #: Documents compared with the labelled ones at a time, which bounds the memory for it.
 SCORED = 64
@@ -35,9 +38,9 @@ _BLANK = byte_table(b" \t\n\v\f\r")
 
 
 def term_counts(text: bytes) -> np.ndarray:
-    """How often each hashed form of a word, and each two forms in a row, occur."""
+    """How often each hashed form of a word or of two in a row occurs, then each hashed word."""
     if not text:
-        return np.zeros(TERMS, np.float32)
+        return np.zeros(2 * TERMS, np.float32)
     forms = _FORM[np.frombuffer(text, np.uint8)]
     forms = forms[np.append(True, forms[1:] != forms[:-1])]  # a run of one form counts once
     found = span_hashes(forms.tobytes(), *spans(~_BLANK[forms]))
@@ -45,8 +48,16 @@ def term_counts(text: bytes) -> np.ndarray:
     repeats = np.append(False, words[1:] == words[:-1])[: len(found)]
     found = found + repeats.astype(np.uint64)
     pairs = scramble(found[1:] + scramble(found[:-1]))
-    places = np.concatenate([found, pairs]) >> np.uint64(54)
-    return np.bincount(places.astype(np.int64), minlength=TERMS).astype(np.float32)
+    places = [terms >> np.uint64(54) for terms in (np.concatenate([found, pairs]), words)]
+    return np.concatenate([np.bincount(x.astype(np.int64), minlength=TERMS) for x in places]).astype(np.float32)
+
+
+def term_shares(counts: np.ndarray) -> np.ndarray:
+    """Roots of the shares that each form has among the forms, and each word among the words."""
+    parts = counts.reshape(len(counts), 2, TERMS)
+    shares = np.sqrt(parts / np.maximum(parts.sum(axis=2, keepdims=True), 1))
+    shares[:, 1] *= WORD_WEIGHT
+    return shares.reshape(counts.shape)
 
 
 @dataclass
@@ -61,8 +72,7 @@ class QualityModel:
 
     def place(self, counts: np.ndarray) -> np.ndarray:
         """Latent vectors of length 1 (or 0 for a text without words)."""
-        shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * self.weights
-        latent = shares @ self.axes
+        latent = (term_shares(counts) * self.weights) @ self.axes
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
@@ -72,7 +82,7 @@ class QualityModel:
         cosines = self.place(counts) @ self.vectors.T
         most = min(NEIGHBOURS, len(self.vectors))
         nearest = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
-        votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0).astype(np.float64) ** 4
+        votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0).astype(np.float64)
         total = votes.sum(axis=1)
         score = (votes * self.labels[nearest]).sum(axis=1) / np.maximum(total, 1e-12)
         return np.where(total > 1e-9, np.clip(score, 0, 1), self.usual)
@@ -92,12 +102,12 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 8000) -> Quali
     found = labelled_sample(docs, labels, "quality", most).mapInArrow(counts, "label int, x binary").collect()
     found.sort(key=lambda row: (row["x"], row["label"]))
     marks = np.array([float(row["label"] > 0) for row in found])
-    rows = np.stack([np.frombuffer(row["x"], np.float32) for row in found]) if found else np.zeros((0, TERMS), np.float32)
+    rows = np.stack([np.frombuffer(row["x"], np.float32) for row in found]) if found else np.zeros((0, 2 * TERMS), np.float32)
     weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
-    model = QualityModel(weights, np.eye(TERMS, LATENT, dtype=np.float32), np.zeros((0, LATENT)), marks, 1.0)
+    model = QualityModel(weights, np.eye(2 * TERMS, LATENT, dtype=np.float32), np.zeros((0, LATENT)), marks, 1.0)
     if not found:
         return model
-    shares = np.sqrt(rows / np.maximum(rows.sum(axis=1, keepdims=True), 1)) * weights
+    shares = term_shares(rows) * weights
     model.axes = np.linalg.eigh(shares.T @ shares)[1][:, ::-1][:, :LATENT].astype(np.float32)
     model.vectors = model.place(rows).astype(np.float32)
     model.usual = float(marks.mean())
@@ -124,5 +134,6 @@ def quality_scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score`` for every row of ``docs``, from its whole text."""
+    """``doc_id, score`` for every row of ``docs``, from its whole text; rows that
+    repeat a text or an id are scored one by one."""
     return docs.select("doc_id", quality_scorer(docs.sparkSession, model)(F.col("text")).alias("score"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wxlake.llm.linear import chance, fit
 from wxlake.llm.sampling import labelled_sample
+from wxlake.llm.storage import stage
 from wxlake.llm.words import byte_table, scramble, span_hashes, spans
 
 #: Terms that name a group of people, by kind; each may stand for any other of its kind.
@@ -33,6 +34,8 @@ IDENTITY_TERMS = {
 WORDS = 1500
 #: Lengths in bytes of the beginnings of words.
 BEGINNINGS = (4, 5, 6, 7, 8)
+#: Documents whose words are counted together, which bounds the memory for it.
+COUNTED = 64
 _LETTER = byte_table(bytes(range(97, 123)) + bytes(range(128, 256)))
 
 
@@ -68,17 +71,39 @@ class ToxicityModel:
         return float(chance(self.weights[found].sum() + self.bias))
 
 
-def telling_words(rows: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
-    """The words that occur more often in toxic documents than chance allows,
-    those furthest from it first (by chi-squared)."""
-    every, place = np.unique(np.concatenate([*rows, np.empty(0, np.uint64)]), return_inverse=True)
-    marks = np.repeat(toxic, [len(row) for row in rows])
-    held = np.bincount(place, minlength=len(every))
-    bad = np.bincount(place, marks, minlength=len(every))
-    share = min(max(toxic.mean(), 1e-6), 1 - 1e-6)
-    surprise = (bad - held * share - 0.5).clip(0) ** 2 / (held * share * (1 - share) * (1 - held / (len(rows) + 1)))
-    able = np.flatnonzero((held >= 3) & (surprise >= 16))  # four standard deviations
-    return every[able[np.lexsort((every[able], -surprise[able]))][:most]]
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents, and how many toxic ones, hold each word; a null word counts them all."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, COUNTED):
+            part = batch.slice(start, COUNTED)
+            rows = [distinct_words(text) for text in part.column("text").to_pylist()]
+            toxic = part.column("label").to_numpy(zero_copy_only=False) > 0
+            words, place = np.unique(np.concatenate(rows), return_inverse=True)
+            held = np.bincount(place, minlength=len(words))
+            bad = np.bincount(place, np.repeat(toxic, [len(row) for row in rows]), minlength=len(words))
+            columns = [
+                pa.array([None, *words.view(np.int64).tolist()], pa.int64()),
+                pa.array(np.append(len(rows), held).astype(np.int64)),
+                pa.array(np.append(toxic.sum(), bad).astype(np.int64)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "held", "bad"])
+
+
+def telling_words(sample: DataFrame, most: int) -> np.ndarray:
+    """The words that occur more often in toxic documents of ``sample`` than chance
+    allows, at most ``most``: those furthest from it (by chi-squared)."""
+    counts = sample.mapInArrow(_count_words, "word long, held long, bad long").groupBy("word")
+    counts = stage(counts.agg(F.sum("held").alias("held"), F.sum("bad").alias("bad")), "word-counts")
+    every = counts.filter(F.col("word").isNull()).first()
+    if every is None:
+        return np.empty(0, np.uint64)
+    share = min(max(every["bad"] / every["held"], 1e-6), 1 - 1e-6)
+    held, more = F.col("held"), F.greatest(F.col("bad") - F.col("held") * share - 0.5, F.lit(0.0))
+    surprise = more * more / (held * share * (1 - share) * (1 - held / (every["held"] + 1)))
+    able = counts.filter(F.col("word").isNotNull() & (held >= 3)).select("word", surprise.alias("surprise"))
+    able = able.filter(F.col("surprise") >= 16)  # four standard deviations
+    rows = able.orderBy(F.desc("surprise"), "word").limit(most).collect()
+    return np.array([row["word"] for row in rows], np.int64).view(np.uint64)
 
 
 def train_toxicity(
@@ -90,25 +115,26 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``text`` and ``labels.toxic`` of at most about ``most`` documents.
 
-    Hashes of their distinct words reach Spark's driver.  Without labelled
-    documents every score is 0.
+    Words are counted on the executors.  What reaches Spark's driver is one bit for
+    each document and word of the model, however long the texts are.  Without
+    labelled documents every score is 0.
     """
+    sample, kinds = labelled_sample(docs, labels, "toxic", most), _kinds(identity_terms)
+    known = np.unique(np.concatenate([telling_words(sample, WORDS), *(term for kind in kinds for term in kind)]))
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [distinct_words(text).tobytes() for text in batch.column("text").to_pylist()]
+            texts = batch.column("text").to_pylist()
+            rows = [np.packbits(np.isin(known, distinct_words(text), assume_unique=True)).tobytes() for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], names=["label", "x"])
 
-    found = labelled_sample(docs, labels, "toxic", most).mapInArrow(words, "label int, x binary").collect()
+    found = sample.mapInArrow(words, "label int, x binary").collect()
     found.sort(key=lambda row: (row["x"], row["label"]))
     if not found:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -50.0)
-    rows = [np.frombuffer(row["x"], np.uint64) for row in found]
-    toxic = np.array([row["label"] > 0 for row in found], float)
-    kinds = _kinds(identity_terms)
-    known = np.unique(np.concatenate([telling_words(rows, toxic, WORDS), *(term for kind in kinds for term in kind)]))
-    held = np.stack([np.isin(known, row, assume_unique=True) for row in rows]).astype(np.float32)
-    weights = fit(held, toxic > 0, "logistic", shrink=1e-5, changes=_swaps(held, known, kinds), change_cost=swap_cost, steps=800)
+    held = np.stack([np.unpackbits(np.frombuffer(row["x"], np.uint8), count=len(known)) for row in found]).astype(np.float32)
+    toxic = np.array([row["label"] > 0 for row in found])
+    weights = fit(held, toxic, "logistic", shrink=1e-5, changes=_swaps(held, known, kinds), change_cost=swap_cost, steps=800)
     return ToxicityModel(known, weights[:-1], float(weights[-1]))
 
 
@@ -132,7 +158,7 @@ def _swaps(held: np.ndarray, known: np.ndarray, kinds: list[list[np.ndarray]]) -
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for every row of ``docs``, from its whole text; a higher
-    score makes label 1 likelier.  A null or empty text has no words and gets
+    score makes label 1 likelier.  Rows that repeat a text or an id are scored one by one.  A null or empty text has no words and gets
     the score of a document that holds none of the telling ones."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
