@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from wxlake.llm.language import identify_languages, train_languages
-from wxlake.llm.quality import NEIGHBOURS, score_quality, term_counts, train_quality
+from wxlake.llm.quality import NEIGHBOURS, score_quality, term_shares, train_quality
 from wxlake.llm.toxicity import IDENTITY_TERMS, score_toxicity, train_toxicity
 from wxlake.llm.vectors import near_vectors
 
@@ -63,7 +63,7 @@ def test_quality_tells_spam_from_prose_of_the_same_form(spark):
     assert all((got[k] >= 0.5) == (k % 3 != 0) for k in range(300, 400))
     # The votes equal those counted one document and one neighbour at a time.
     for k in range(300, 320):
-        place = model.place(term_counts(rows[k][1].encode())[None])[0]
+        place = model.place(term_shares(rows[k][1].encode())[None])[0]
         near = sorted(((float(place @ x), y) for x, y in zip(model.vectors, model.labels)), reverse=True)[:NEIGHBOURS]
         assert abs(got[k] - sum(c * y for c, y in near) / sum(c for c, _ in near)) < 1e-3
 

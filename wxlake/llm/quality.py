@@ -26,8 +26,9 @@ TERMS, LATENT = 1024, 64
 #: What a word weighs, where a form weighs 1.
 WORD_WEIGHT = 0.5
 NEIGHBOURS = 15
-#: Documents compared with the labelled ones at a time, which bounds the memory for it.
-SCORED = 64
+#: Documents compared with the labelled ones at a time, and labelled ones placed
+#: at a time in training, which bounds the memory for it.
+SCORED, PLACED = 64, 512
 
 #: The form of each byte: a for small letters and letters beyond ASCII, A for capitals, 0 for digits.
 _FORM = np.arange(256, dtype=np.uint8)
@@ -37,8 +38,9 @@ _FORM[48:58] = ord("0")
 _BLANK = byte_table(b" \t\n\v\f\r")
 
 
-def term_counts(text: bytes) -> np.ndarray:
-    """How often each hashed form of a word or of two in a row occurs, then each hashed word."""
+def term_shares(text: bytes) -> np.ndarray:
+    """Roots of the shares that each hashed form of a word or of two in a row has
+    among the forms, then of those that each hashed word has among the words."""
     if not text:
         return np.zeros(2 * TERMS, np.float32)
     forms = _FORM[np.frombuffer(text, np.uint8)]
@@ -49,15 +51,9 @@ def term_counts(text: bytes) -> np.ndarray:
     found = found + repeats.astype(np.uint64)
     pairs = scramble(found[1:] + scramble(found[:-1]))
     places = [terms >> np.uint64(54) for terms in (np.concatenate([found, pairs]), words)]
-    return np.concatenate([np.bincount(x.astype(np.int64), minlength=TERMS) for x in places]).astype(np.float32)
-
-
-def term_shares(counts: np.ndarray) -> np.ndarray:
-    """Roots of the shares that each form has among the forms, and each word among the words."""
-    parts = counts.reshape(len(counts), 2, TERMS)
-    shares = np.sqrt(parts / np.maximum(parts.sum(axis=2, keepdims=True), 1))
-    shares[:, 1] *= WORD_WEIGHT
-    return shares.reshape(counts.shape)
+    counts = np.stack([np.bincount(x.astype(np.int64), minlength=TERMS) for x in places])
+    shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    return (shares * [[1], [WORD_WEIGHT]]).astype(np.float32).ravel()
 
 
 @dataclass
@@ -70,16 +66,16 @@ class QualityModel:
     labels: np.ndarray
     usual: float
 
-    def place(self, counts: np.ndarray) -> np.ndarray:
+    def place(self, shares: np.ndarray) -> np.ndarray:
         """Latent vectors of length 1 (or 0 for a text without words)."""
-        latent = (term_shares(counts) * self.weights) @ self.axes
+        latent = (shares * self.weights) @ self.axes
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
+    def score(self, shares: np.ndarray) -> np.ndarray:
         """The share of label 1 among the nearest neighbours, weighted by cosine."""
         if not len(self.vectors):
-            return np.full(len(counts), self.usual)
-        cosines = self.place(counts) @ self.vectors.T
+            return np.full(len(shares), self.usual)
+        cosines = self.place(shares) @ self.vectors.T
         most = min(NEIGHBOURS, len(self.vectors))
         nearest = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
         votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0).astype(np.float64)
@@ -91,25 +87,30 @@ class QualityModel:
 def train_quality(docs: DataFrame, labels: DataFrame, most: int = 8000) -> QualityModel:
     """Learn from ``text`` and ``labels.quality`` of at most about ``most`` documents.
 
-    Their term counts, of one size for texts of any length, reach Spark's driver.
+    Their term shares, 4 KB for a text of any length, reach Spark's driver.
     """
 
-    def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [term_counts(text or b"").astype(np.float32).tobytes() for text in batch.column("text").to_pylist()]
+            rows = [term_shares(text or b"").astype(np.float16).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], names=["label", "x"])
 
-    found = labelled_sample(docs, labels, "quality", most).mapInArrow(counts, "label int, x binary").collect()
+    found = labelled_sample(docs, labels, "quality", most).mapInArrow(shares, "label int, x binary").collect()
     found.sort(key=lambda row: (row["x"], row["label"]))
     marks = np.array([float(row["label"] > 0) for row in found])
-    rows = np.stack([np.frombuffer(row["x"], np.float32) for row in found]) if found else np.zeros((0, 2 * TERMS), np.float32)
-    weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
+    rows = [np.frombuffer(row["x"], np.float16) for row in found]
+    blocks = [rows[start : start + PLACED] for start in range(0, len(rows), PLACED)]
+    held = sum((np.count_nonzero(block, axis=0) for block in blocks), np.zeros(2 * TERMS))
+    weights = np.log((1 + len(rows)) / (1 + held)).astype(np.float32) + 1
     model = QualityModel(weights, np.eye(2 * TERMS, LATENT, dtype=np.float32), np.zeros((0, LATENT)), marks, 1.0)
     if not found:
         return model
-    shares = term_shares(rows) * weights
-    model.axes = np.linalg.eigh(shares.T @ shares)[1][:, ::-1][:, :LATENT].astype(np.float32)
-    model.vectors = model.place(rows).astype(np.float32)
+    products = np.zeros((2 * TERMS, 2 * TERMS), np.float32)
+    for block in blocks:
+        weighted = np.stack(block) * weights
+        products += weighted.T @ weighted
+    model.axes = np.linalg.eigh(products)[1][:, : -LATENT - 1 : -1].copy()
+    model.vectors = np.concatenate([model.place(np.stack(block)) for block in blocks])
     model.usual = float(marks.mean())
     return model
 
@@ -126,7 +127,7 @@ def quality_scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column
     def score(texts: pa.Array) -> pa.Array:
         out = []
         for start in range(0, len(texts), SCORED):
-            rows = [term_counts(text or b"") for text in texts[start : start + SCORED].to_pylist()]
+            rows = [term_shares(text or b"") for text in texts[start : start + SCORED].to_pylist()]
             out.append(shared.value.score(np.stack(rows)))
         return pa.array(np.concatenate(out) if out else [], pa.float64())
 
