@@ -6,6 +6,9 @@ so a run that loses executors repeats no finished stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +21,32 @@ from wxlake.llm.storage import packed, same, stage, unpacked
 
 #: Documents with a lower share of good neighbours are rejected.
 LEAST_QUALITY = 0.3
+#: The most text that a task hands to Python at a time, however long documents are.
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage, with ``BATCH_BYTES`` as the session's limit for Arrow batches.
+
+    The limit stays set, since the stage runs when its result is written.
+    """
+
+    @wraps(function)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return function(spark, docs, sf_dir)
+
+    return limited
 
 
+@in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose nearest labelled neighbours are not mostly bad ones."""
     score = quality_scorer(spark, train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return docs.filter(score(F.col("text")) >= LEAST_QUALITY)
 
 
+@in_small_batches
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that ten or more documents hold stay only where they occur first.
 
@@ -41,6 +62,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return unpacked(kept, **changed).select(*[F.col(f"`{name}`") for name in docs.columns])
 
 
+@in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates.
 
@@ -51,6 +73,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return named.select(docs.columns).union(docs.filter(F.col("doc_id").isNull()))
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark question, not even with other values."""
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -59,6 +82,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(leaks, leaking, "left_anti")
 
 
+@in_small_batches
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where every piece of every document stands in the training batches."""
     return pack(docs)
