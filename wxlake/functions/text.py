@@ -29,10 +29,16 @@ def split_csv_line(line: Column) -> Column:
     """Split one CSV line into its cells (array<string>), honouring quotes.
 
     An empty line is one empty cell.  Quoted cells lose their quotes and
-    doubled quotes inside them become single quotes.
+    doubled quotes inside them become single quotes.  Lines without a quote,
+    nearly all, are simply split at their commas.
     """
     cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL), 1)
-    return F.transform(cells, _unquote)
+    return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ",", -1))
+
+
+def first_csv_cell(line: Column) -> Column:
+    """The first cell of a CSV line, without its quotes if it holds no comma."""
+    return F.regexp_replace(F.substring_index(line, ",", 1), '^"(.*)"$', "$1")
 
 
 def base_name(path: Column) -> Column:

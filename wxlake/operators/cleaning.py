@@ -27,6 +27,24 @@ def parsed_number(metric: Column, raw: Column) -> Column:
     return parse_number(text)
 
 
+# Lines of a time and plain decimal numbers, every cell with a point or with or without one.
+POINTED_LINE = r"^[-: 0-9]*+(?:,(?:[-+]?[0-9]*+\.[0-9]*+)?+)*+\z"
+PLAIN_LINE = r"^[-: 0-9]*+(?:,[-+]?[0-9]*+(?:\.[0-9]*+)?+)*+\z"
+
+
+def line_numbers(metric: Column, text: Column, cells: Column) -> Column:
+    """``parsed_number`` of every cell of a line.
+
+    The cells of a line of plain numbers are only cast; other lines need the
+    checks and repairs of single cells.  Conditions have no numbers.
+    """
+    plain = F.when(metric == "temperature", text.rlike(POINTED_LINE)).otherwise(text.rlike(PLAIN_LINE))
+    # The time in front is no number; it and empty cells are not worth a failing cast.
+    cast = F.transform(cells, lambda raw, i: F.when((i > 0) & (raw != ""), raw.try_cast("double")))
+    single = F.transform(cells, lambda raw: parsed_number(metric, raw))
+    return F.when(metric == "weather_description", None).when(plain, cast).otherwise(single)
+
+
 def _bound(metric: Column, index: int) -> Column:
     out = F.lit(None).cast("double")
     for m, bounds in VALUE_RANGES.items():
@@ -73,8 +91,11 @@ def localize(readings: DataFrame, cities: DataFrame) -> DataFrame:
     Each matching city row yields a row (a name held twice doubles its
     readings); unknown names drop out.  Callers pass the dimension marked for
     broadcast once its size is measured (see ``WeatherRun.usable_cities``),
-    so the readings never shuffle for this join.
+    so the readings never shuffle for this join.  Readings whose cities were
+    looked up in the file headers carry all this already.
     """
+    if "ts_local" in readings.columns:
+        return readings
     dim = cities.select("city", "nation", "timezone")
     return readings.join(dim, "city").withColumn(
         "ts_local", to_local_time(F.col("ts_utc"), F.col("timezone"))

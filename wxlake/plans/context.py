@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.operators.cities import build_city_dimension, usable_cities
-from wxlake.operators.cleaning import clean_cells, parsed_number
+from wxlake.operators.cleaning import clean_cells, line_numbers
 from wxlake.operators.unpivot import unpivot_cells
 from wxlake.sources.feeds import FEED_METRICS, landed_data_lines, landed_headers
 from wxlake.plans.sizing import MeasuredFrame
@@ -18,6 +18,8 @@ from wxlake.sources.tables import FrameTables, WeatherTables
 
 # Upper bound on usable city rows for a broadcast join with the readings.
 MAX_BROADCAST_CITIES = 2_000_000
+# The same for days of a city that several files or providers cover.
+MAX_BROADCAST_DAYS = 1_000_000
 
 
 def shared_work_dir(spark: SparkSession, name: str) -> str:
@@ -80,34 +82,52 @@ class WeatherRun:
         return landed_headers(self.tables.feed_lines, tuple(metrics))
 
     def data_lines(
-        self, metrics: Iterable[str] = FEED_METRICS, keep_header_repeats: bool = False, all_copies: bool = False
+        self, metrics: Iterable[str] = FEED_METRICS, keep_header_repeats: bool = False, all_copies: bool = False, **placed
     ) -> DataFrame:
-        return landed_data_lines(self.tables.feed_lines, tuple(metrics), keep_header_repeats, all_copies)
+        return landed_data_lines(self.tables.feed_lines, tuple(metrics), keep_header_repeats, all_copies, **placed)
 
     def cells(
-        self, metrics: Iterable[str] = FEED_METRICS, *extra: str, all_copies: bool = False, numbers: bool = False
+        self, metrics: Iterable[str] = FEED_METRICS, *extra: str, all_copies: bool = False, numbers: bool = False, **placed
     ) -> DataFrame:
-        """Unpivoted raw cells; with ``numbers`` also each cell's parsed number."""
+        """Unpivoted raw cells; with ``numbers`` also each cell's parsed number.
+        ``placed`` are the city options of ``landed_data_lines``."""
         metrics = tuple(metrics)
         parse = None
         if numbers:
             metric = F.lit(metrics[0]) if len(metrics) == 1 else F.col("metric")
 
-            def parse(raw):
-                return parsed_number(metric, raw)
+            def parse(text, cells):
+                return line_numbers(metric, text, cells)
 
-        return unpivot_cells(self.data_lines(metrics, all_copies=all_copies), *extra, numbers=parse)
+        return unpivot_cells(self.data_lines(metrics, all_copies=all_copies, **placed), *extra, numbers=parse)
 
     # Readings ------------------------------------------------------------
-    def readings(self, metrics: Iterable[str] = FEED_METRICS, *extra: str, all_copies: bool = False) -> DataFrame:
+    def readings(self, metrics: Iterable[str] = FEED_METRICS, *extra: str, all_copies: bool = False, together: str | None = None) -> DataFrame:
         """Cleaned, localized readings: metric, city, nation, ts_utc,
         ts_local, value, condition, plus ``extra`` columns of the cells
-        (for example file_name, landed_at, city_position)."""
+        (for example file_name, landed_at, city_position, utc_day, timezone).
+        ``together`` places them as in ``landed_data_lines``."""
         own = {"file_path", "line_no", "metric", "time_text", "ts_utc", "city", "raw", "city_position", "number"}
+        own |= {"utc_day", "timezone"}
         metrics = tuple(metrics)
-        cells = self.cells(metrics, *[e for e in extra if e not in own], all_copies=all_copies, numbers=True)
+        cities = self.usable_cities()
+        more = [e for e in extra if e not in own]
+        cells = self.cells(metrics, *more, all_copies=all_copies, numbers=True, cities=cities, together=together)
         single = metrics[0] if len(metrics) == 1 else None
-        return clean_cells(cells, self.usable_cities(), *extra, metric=single)
+        return clean_cells(cells, cities, *extra, metric=single)
+
+    def shared_days(self, by: str, metrics: Iterable[str] = FEED_METRICS) -> DataFrame:
+        """The (metric, city, utc_day) with lines in files of several ``by`` (a column
+        of the files), marked for broadcast when few.
+
+        Only readings of these days can meet readings of another ``by``.  They are
+        found from the files' headers and days, without reading a cell.
+        """
+        lines = self.data_lines(metrics, cities=self.usable_cities()).filter(F.col("utc_day").isNotNull())
+        days = lines.groupBy("file_path", "metric", by, "utc_day").agg(F.first("places.city").alias("cities"))
+        days = days.select("metric", F.explode("cities").alias("city"), "utc_day", by).distinct()
+        shared = days.groupBy("metric", "city", "utc_day").count().filter("count > 1").drop("count")
+        return MeasuredFrame(shared).for_join(MAX_BROADCAST_DAYS)
 
     def temperature(self) -> DataFrame:
         return self.readings(["temperature"])

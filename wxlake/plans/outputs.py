@@ -64,13 +64,12 @@ def clean_feed_to(
 
 def localized_readings_to(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Write all cleaned readings partitioned by metric and UTC month."""
-    readings = WeatherRun(spark, tables_dir).readings(FEED_METRICS).withColumn(
-        "utc_month", F.date_format("ts_utc", "yyyy-MM")
-    )
-    # Rebalancing clusters rows by output partition so each task writes few
+    # Rebalancing clusters the lines by output partition so each task writes few
     # files, while adaptive execution splits a month that holds a large share
     # of the rows over several tasks and merges small ones.
-    write_table(readings.hint("rebalance", "metric", "utc_month"), path, partition_by=["metric", "utc_month"])
+    readings = WeatherRun(spark, tables_dir).readings(FEED_METRICS, "time_text", together="month")
+    readings = readings.withColumn("utc_month", F.left("time_text", F.lit(7))).drop("time_text")
+    write_table(readings, path, partition_by=["metric", "utc_month"])
     return spark.read.schema(readings.schema).parquet(path).select(*READING_COLUMNS)
 
 
@@ -96,7 +95,7 @@ def feed_quality_to(spark: SparkSession, tables_dir: str, path: str) -> DataFram
 
 def hourly_observations_to(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Write the four feeds side by side, partitioned by UTC month."""
-    rows = hourly_observations(WeatherRun(spark, tables_dir).readings(FEED_METRICS))
+    rows = hourly_observations(WeatherRun(spark, tables_dir).readings(FEED_METRICS, "utc_day", together="day"))
     dated = rows.withColumn("utc_month", F.date_format("ts_utc", "yyyy-MM"))
     write_table(dated.hint("rebalance", "utc_month"), path, partition_by=["utc_month"])
     return spark.read.schema(dated.schema).parquet(path).select(*rows.columns)

@@ -15,11 +15,14 @@ splits a hot file's partition when one file is huge.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlake.functions.text import base_name, split_csv_line, strip_carriage_return
+from wxlake.functions.text import base_name, first_csv_cell, split_csv_line, strip_carriage_return
+from wxlake.functions.times import parse_utc_time
 
 # The four metrics, named by the base-name prefix of their files.
 FEED_METRICS = ("temperature", "humidity", "pressure", "weather_description")
@@ -129,11 +132,33 @@ def landed_data_files(
     )
 
 
+def place_header_cities(headers: DataFrame, cities: DataFrame) -> DataFrame:
+    """Headers with the usable cities they name looked up once per file.
+
+    Adds ``places``, one (pos, city, nation, zone) for every dimension row of every
+    header city, and ``zones``, the time zones that ``zone`` counts in.  Files
+    without a usable city drop out.
+    """
+    named = headers.select("file_path", F.posexplode("header_cities").alias("pos", "city"))
+    placed = named.join(cities.select("city", "nation", "timezone"), "city").groupBy("file_path").agg(
+        F.collect_list(F.struct("pos", "city", "nation", "timezone")).alias("found")
+    )
+    zones = F.array_distinct(F.col("found.timezone"))
+    places = F.transform(
+        "found",
+        lambda p: F.struct(p.pos, p.city, p.nation, (F.array_position(F.col("zones"), p.timezone) - 1).cast("int").alias("zone")),
+    )
+    placed = placed.withColumn("zones", zones).withColumn("places", places).drop("found")
+    return headers.join(placed, "file_path")
+
+
 def landed_data_lines(
     feed_lines: DataFrame,
     metrics: Iterable[str] = FEED_METRICS,
     keep_header_repeats: bool = False,
     all_copies: bool = False,
+    cities: DataFrame | None = None,
+    together: str | None = None,
 ) -> DataFrame:
     """Lines after line 1 of landed data files, joined to their file's header.
 
@@ -142,12 +167,22 @@ def landed_data_lines(
     header), cells (CSV cells of text), header_cells, header_cities.
     Lines equal to the header are dropped unless ``keep_header_repeats``;
     ``all_copies`` keeps every copy of a base name.
+
+    With ``cities`` the lines also carry time_text, ts_utc, utc_day and the
+    columns of ``place_header_cities``.  Then ``together``
+    can ask for lines of one 'day' in one partition, or of one metric and 'month'
+    in few: lines are fewer and smaller than the readings they hold.
     """
     metrics = tuple(metrics)
     heads = landed_headers(feed_lines, metrics, all_copies)
+    placed: list[str] = []
+    if cities is not None:
+        heads = place_header_cities(heads, cities)
+        placed = ["time_text", "ts_utc", "utc_day", "places", "zones"]
+    # A quick look at the path leaves most other files out; the join decides.
+    named = reduce(or_, [F.col("file_path").contains(f"{m}_") for m in metrics])
     lines = (
-        feed_lines.filter(F.col("line_no") > 1)
-        .filter(metric_name_filter(base_name(F.col("file_path")), metrics))
+        feed_lines.filter((F.col("line_no") > 1) & named)
         .select("file_path", "line_no", strip_carriage_return(F.col("line")).alias("text"))
     )
     # The header side has one row per file: it is the hash-table side of a
@@ -158,6 +193,16 @@ def landed_data_lines(
     )
     if not keep_header_repeats:
         joined = joined.filter(~F.col("is_header"))
+    if placed:
+        joined = (
+            joined.withColumn("time_text", first_csv_cell(F.col("text")))
+            .withColumn("ts_utc", parse_utc_time(F.col("time_text")))
+            .withColumn("utc_day", F.to_date("ts_utc"))
+        )
+    if together == "day":
+        joined = joined.repartition("utc_day")
+    elif together == "month":
+        joined = joined.withColumn("_month", F.trunc("utc_day", "month")).hint("rebalance", "metric", "_month")
     return joined.withColumn("cells", split_csv_line(F.col("text"))).select(
         "file_path",
         "file_name",
@@ -170,4 +215,5 @@ def landed_data_lines(
         "cells",
         "header_cells",
         "header_cities",
+        *placed,
     )
