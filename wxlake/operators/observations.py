@@ -14,11 +14,19 @@ def hourly_observations(readings: DataFrame) -> DataFrame:
     Numbers are means over the readings of that time, repeats included; the
     condition is the most frequent text, the smallest one on ties.  A metric
     without readings is null, and ``readings`` counts those of all metrics.
+
+    Readings are first added up per condition text.  Readings that carry
+    ``utc_day`` and lie together by it are not shuffled again.
     """
-    means = [F.avg(F.when(F.col("metric") == metric, F.col("value"))).alias(metric) for metric in NUMERIC_METRICS]
-    return readings.groupBy("city", "nation", "ts_utc", "ts_local").agg(
-        *means, F.mode("condition", True).alias("condition"), F.count(F.lit(1)).alias("readings")
-    )
+    keys = [*(["utc_day"] if "utc_day" in readings.columns else []), "city", "nation", "ts_utc", "ts_local"]
+    own = {metric: F.when(F.col("metric") == metric, F.col("value")) for metric in NUMERIC_METRICS}
+    sums = [F.sum(value).alias(f"{metric}_sum") for metric, value in own.items()]
+    counts = [F.count(value).alias(f"{metric}_n") for metric, value in own.items()]
+    texts = readings.groupBy(*keys, "condition").agg(*sums, *counts, F.count(F.lit(1)).alias("n"))
+    means = [(F.sum(f"{m}_sum") / F.nullif(F.sum(f"{m}_n"), F.lit(0))).alias(m) for m in NUMERIC_METRICS]
+    ranked = F.when(F.col("condition").isNotNull(), F.struct((-F.col("n")).alias("rank"), "condition"))
+    hours = texts.groupBy(*keys).agg(*means, F.min(ranked).alias("top"), F.sum("n").alias("readings"))
+    return hours.select(*keys[-4:], *NUMERIC_METRICS, F.col("top.condition").alias("condition"), "readings")
 
 
 def dominant_daily_condition(conditions: DataFrame) -> DataFrame:
