@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.functions.numbers import EXACT_VALUE, pooled_total, round_half_up
-from wxlake.operators.cleaning import clean_cells, quarantine_cells
+from wxlake.operators.cleaning import clean_cells, line_numbers, quarantine_cells
 from wxlake.operators.conditions import CLEAR_SKY, MIN_CLEAR_HOURS
 from wxlake.operators.unpivot import unpivot_cells
 from wxlake.plans.context import WeatherRun
@@ -55,8 +55,13 @@ def _latest_version(spark: SparkSession, path: str, schema: str, before: int) ->
 
 def _clean_batch(landed: DataFrame, cities: DataFrame, metrics) -> tuple[DataFrame, DataFrame]:
     """Cleaned readings and quarantined cells of the landed lines of a batch."""
-    cells = unpivot_cells(landed_data_lines(landed, tuple(metrics)))
-    return clean_cells(cells, cities), quarantine_cells(cells, cities)
+
+    def numbers(text, cells):
+        return line_numbers(F.col("metric"), text, cells)
+
+    placed = unpivot_cells(landed_data_lines(landed, tuple(metrics), cities=cities), numbers=numbers)
+    cells = unpivot_cells(landed_data_lines(landed, tuple(metrics)), numbers=numbers)
+    return clean_cells(placed, cities), quarantine_cells(cells, cities)
 
 
 def land_feed_files_to(spark: SparkSession, source_dir: str, stream_root: str) -> DataFrame:
