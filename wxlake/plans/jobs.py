@@ -466,4 +466,6 @@ def provider_city_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City-hours delivered by several providers and whether they agree."""
     from wxlake.operators.feeds_health import provider_city_overlap as overlap
 
-    return overlap(WeatherRun(spark, tables_dir).readings(FEED_METRICS, "provider"))
+    run = WeatherRun(spark, tables_dir)
+    readings = run.readings(FEED_METRICS, "provider", "utc_day")
+    return overlap(readings.join(run.shared_days("provider"), ["metric", "city", "utc_day"], "left_semi"))
