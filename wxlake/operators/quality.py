@@ -258,15 +258,19 @@ def rejection_rates(labelled: DataFrame) -> DataFrame:
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """City-hours holding two or more readings of one metric, and how many
-    distinct values the copies carry."""
+    distinct values the copies carry.
+
+    Equal readings are counted first.  Readings that carry ``utc_day`` and lie
+    together by it are not shuffled again.
+    """
     held = F.col("value").isNotNull() | F.col("condition").isNotNull()
+    keys = [*(["utc_day"] if "utc_day" in readings.columns else []), "metric", "city", "ts_utc"]
+    equal = readings.groupBy(*keys, "value", "condition").agg(F.count(F.lit(1)).alias("n"))
     return (
-        readings.groupBy("metric", "city", "ts_utc")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.when(held, F.struct("value", "condition"))).alias("distinct_values"),
-        )
+        equal.groupBy(*keys)
+        .agg(F.sum("n").alias("copies"), F.count_if(held).alias("distinct_values"))
         .filter(F.col("copies") >= 2)
+        .select("metric", "city", "ts_utc", "copies", "distinct_values")
     )
 
 

@@ -199,7 +199,8 @@ def to_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City-hours with more than one reading of a metric."""
-    return quality_ops.duplicate_readings(WeatherRun(spark, tables_dir).readings(FEED_METRICS))
+    readings = WeatherRun(spark, tables_dir).readings(FEED_METRICS, "utc_day", together="day")
+    return quality_ops.duplicate_readings(readings)
 
 
 def city_month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
