@@ -63,6 +63,7 @@ def test_days_shared_by_providers(spark, scratch_dir):
 
 def test_numbers_of_a_line_equal_those_of_its_cells(spark):
     texts = ["t,280.5,,-1.5", "2017-01-01 00:00:00,280.5,,-1.5,.5,7.", "2017-01-01 00:00:00,28957,1e3,55f,NaN, 3.5"]
+    texts += ["2017-01-01 00:00:00,280.5,-1.5,1.2.3", "2017-01-01 00:00:00,28957,-2915,29,280.1,,+,7."]
     lines = spark.createDataFrame([(m, t) for m in ("temperature", "humidity") for t in texts], "metric string, text string")
     cells = F.split("text", ",", -1)
     single = F.transform(cells, lambda raw: parsed_number(F.col("metric"), raw))

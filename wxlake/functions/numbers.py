@@ -85,6 +85,23 @@ def pooled_total(total: Column, oversized: Column, count: Column) -> Column:
     return (exact_quotient(total, count) + added).try_cast("decimal(38,16)")
 
 
+def exact_totals(x: Column) -> tuple[Column, Column]:
+    """Aggregates: the exact sum of ``x`` as decimal(34,12), and the double sum of
+    the values too large for it (null without any).
+
+    Nearly all readings have at most two decimals and are summed as whole
+    hundredths, which is much cheaper than a sum of decimals.
+    """
+    hundredths = F.when(F.abs(x) < 1e5, F.rint(x * 100))
+    short = F.coalesce(hundredths / 100 == x, F.lit(False))
+    exact = x.try_cast(EXACT_VALUE)
+    zero = F.lit(0).cast("decimal(34,12)")
+    short_total = F.sum(F.when(short, hundredths.cast("long"))).cast(EXACT_COUNT) * F.lit("0.01").cast("decimal(3,2)")
+    long_total = F.sum(F.when(~short, exact))
+    total = (F.coalesce(short_total, zero) + F.coalesce(long_total, zero)).cast("decimal(34,12)")
+    return total, F.sum(F.when(~short & exact.isNull(), x))
+
+
 def pooled_mean_decimal(x: Column) -> Column:
     """Aggregate: the mean of ``x`` as decimal(38,16), from an exact decimal
     sum, so it does not depend on summation order.
@@ -92,9 +109,7 @@ def pooled_mean_decimal(x: Column) -> Column:
     Values of 10^12 and more, which no exact total could hold, are summed as
     doubles and added to the same mean; they are far too coarse to have decimals.
     """
-    exact = x.try_cast(EXACT_VALUE)
-    total = F.coalesce(F.sum(exact), F.lit(0).cast("decimal(34,12)"))
-    return pooled_total(total, F.sum(F.when(exact.isNull(), x)), F.count(x))
+    return pooled_total(*exact_totals(x), F.count(x))
 
 
 def pooled_mean(x: Column) -> Column:

@@ -38,7 +38,8 @@ def split_csv_line(line: Column) -> Column:
 
 def first_csv_cell(line: Column) -> Column:
     """The first cell of a CSV line, without its quotes if it holds no comma."""
-    return F.regexp_replace(F.substring_index(line, ",", 1), '^"(.*)"$', "$1")
+    cell = F.substring_index(line, ",", 1)
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, '^"(.*)"$', "$1")).otherwise(cell)
 
 
 def base_name(path: Column) -> Column:

@@ -27,22 +27,35 @@ def parsed_number(metric: Column, raw: Column) -> Column:
     return parse_number(text)
 
 
-# Lines of a time and plain decimal numbers, every cell with a point or with or without one.
-POINTED_LINE = r"^[-: 0-9]*+(?:,(?:[-+]?[0-9]*+\.[0-9]*+)?+)*+\z"
-PLAIN_LINE = r"^[-: 0-9]*+(?:,[-+]?[0-9]*+(?:\.[0-9]*+)?+)*+\z"
+# Lines of a time and decimal numbers without exponents: with a point in every cell,
+# with no empty cell, and with any cells.
+POINTED_LINE = r"^[-: 0-9]*+(?:,[-+0-9]*+\.[-+.0-9]*+)*+\z"
+FILLED_LINE = r"^[-: 0-9]*+(?:,[-+.0-9]++)*+\z"
+PLAIN_LINE = r"^[-: 0-9]*+(?:,[-+.0-9]*+)*+\z"
 
 
 def line_numbers(metric: Column, text: Column, cells: Column) -> Column:
     """``parsed_number`` of every cell of a line.
 
-    The cells of a line of plain numbers are only cast; other lines need the
-    checks and repairs of single cells.  Conditions have no numbers.
+    Most lines can be cast as a whole.  Plain numbers among empty cells or without
+    their decimal point are cast one by one; other lines need the checks and
+    repairs of single cells.  Conditions have no numbers.
     """
-    plain = F.when(metric == "temperature", text.rlike(POINTED_LINE)).otherwise(text.rlike(PLAIN_LINE))
+    temperature = metric == "temperature"
+    whole = F.when(temperature, text.rlike(POINTED_LINE)).otherwise(text.rlike(FILLED_LINE))
     # The time in front is no number; it and empty cells are not worth a failing cast.
-    cast = F.transform(cells, lambda raw, i: F.when((i > 0) & (raw != ""), raw.try_cast("double")))
+    no_number = F.array(F.lit(None).cast("double"))
+    cast = F.concat(no_number, F.slice(cells, F.lit(2), F.size(cells)).try_cast("array<double>"))
+
+    def plain_number(raw: Column, i: Column) -> Column:
+        pointed = F.concat(raw, F.lit("E"), (3 - F.length(raw)).cast("string"))
+        number = F.when(temperature & ~raw.contains("."), pointed).otherwise(raw)
+        return F.when((i > 0) & (raw != ""), number.try_cast("double"))
+
+    plain = F.transform(cells, plain_number)
     single = F.transform(cells, lambda raw: parsed_number(metric, raw))
-    return F.when(metric == "weather_description", None).when(plain, cast).otherwise(single)
+    numbers = F.when(whole, cast).when(text.rlike(PLAIN_LINE), plain).otherwise(single)
+    return F.when(metric != "weather_description", numbers)
 
 
 def _bound(metric: Column, index: int) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.functions.numbers import EXACT_VALUE, pooled_total, round_half_up
+from wxlake.functions.numbers import exact_totals, pooled_total, round_half_up
 from wxlake.operators.cleaning import clean_cells, line_numbers, quarantine_cells
 from wxlake.operators.conditions import CLEAR_SKY, MIN_CLEAR_HOURS
 from wxlake.operators.unpivot import unpivot_cells
@@ -104,7 +104,7 @@ def batch_moments(readings: DataFrame) -> DataFrame:
     """Count, mean, M2 (sum of squared deviations), min, max, the exact decimal
     total and the sum of values too large for it, per metric, nation, local year
     and month."""
-    exact = F.col("value").try_cast(EXACT_VALUE)
+    total, oversized = exact_totals(F.col("value"))
     return readings.groupBy(
         "metric", "nation", F.year("ts_local").alias("year"), F.month("ts_local").alias("month")
     ).agg(
@@ -113,8 +113,8 @@ def batch_moments(readings: DataFrame) -> DataFrame:
         (F.var_pop("value") * F.count(F.lit(1))).alias("m2"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.coalesce(F.sum(exact), F.lit(0)).cast("decimal(34,12)").alias("total"),
-        F.coalesce(F.sum(F.when(exact.isNull(), F.col("value"))), F.lit(0.0)).alias("oversized"),
+        total.alias("total"),
+        F.coalesce(oversized, F.lit(0.0)).alias("oversized"),
     )
 
 
