@@ -77,6 +77,16 @@ def test_raw_csv_stream_lands_each_base_name_once_across_restarts(spark, scratch
     assert landed() == [("b.csv", 1), ("s/a.csv", 1), ("s/a.csv", 2)]
 
 
+def test_lines_of_a_batch_are_not_kept(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "incoming")
+    _write(os.path.join(source, "a.csv"), "datetime,X\n")
+    kept = []
+    run_feed_stream(
+        raw_csv_stream(spark, source), FeedStreamPaths(f"{scratch_dir}/stream"), lambda lines, _: kept.append(lines.is_cached)
+    )
+    assert kept == [False]
+
+
 def test_all_reports_from_raw_files(spark, scratch_dir):
     from tests.datasets import box
     from wxlake.plans import batch

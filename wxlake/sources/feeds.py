@@ -90,14 +90,17 @@ def feed_files(feed_lines: DataFrame) -> DataFrame:
 
 
 def landed_headers(
-    feed_lines: DataFrame, metrics: Iterable[str] = FEED_METRICS, all_copies: bool = False
+    feed_lines: DataFrame,
+    metrics: Iterable[str] = FEED_METRICS,
+    all_copies: bool = False,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Landed data files of the given metrics with their parsed header.
 
     Columns: file_path, file_name, provider, landed_at, metric, header (line 1
     without carriage return), header_cells (all cells), header_cities (cells
     after the time column).  With ``all_copies`` every copy of a base name is
-    kept, re-deliveries included.
+    kept, re-deliveries included.  Only ``files`` are looked at when given.
 
     One scan of line 1 of every file; the earliest copy per base name comes
     from a window over those header rows, where a group holds the copies of
@@ -110,6 +113,8 @@ def landed_headers(
         .withColumn("file_name", base_name(F.col("file_path")))
         .filter(metric_name_filter(F.col("file_name"), metrics))
     )
+    if files is not None:
+        heads = heads.join(files, "file_path", "left_semi")
     if not all_copies:
         first = F.min("landed_at").over(Window.partitionBy("file_name"))
         heads = heads.withColumn("_first", first).filter(F.col("landed_at") == F.col("_first")).drop("_first")
@@ -159,6 +164,7 @@ def landed_data_lines(
     all_copies: bool = False,
     cities: DataFrame | None = None,
     together: str | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Lines after line 1 of landed data files, joined to their file's header.
 
@@ -166,7 +172,7 @@ def landed_data_lines(
     (line without one trailing carriage return), is_header (text equals the
     header), cells (CSV cells of text), header_cells, header_cities.
     Lines equal to the header are dropped unless ``keep_header_repeats``;
-    ``all_copies`` keeps every copy of a base name.
+    ``all_copies`` keeps every copy of a base name; only ``files`` count when given.
 
     With ``cities`` the lines also carry time_text, ts_utc, utc_day and the
     columns of ``place_header_cities``.  Then ``together``
@@ -174,7 +180,7 @@ def landed_data_lines(
     in few: lines are fewer and smaller than the readings they hold.
     """
     metrics = tuple(metrics)
-    heads = landed_headers(feed_lines, metrics, all_copies)
+    heads = landed_headers(feed_lines, metrics, all_copies, files)
     placed: list[str] = []
     if cities is not None:
         heads = place_header_cities(heads, cities)

@@ -28,6 +28,7 @@ from wxlake.streaming.landing import (
     FeedStreamPaths,
     _earlier_batches,
     land_batch,
+    landed_files,
     line_drop_stream,
     run_feed_stream,
 )
@@ -53,14 +54,14 @@ def _latest_version(spark: SparkSession, path: str, schema: str, before: int) ->
     return earlier.filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def _clean_batch(landed: DataFrame, cities: DataFrame, metrics) -> tuple[DataFrame, DataFrame]:
-    """Cleaned readings and quarantined cells of the landed lines of a batch."""
+def _clean_batch(lines: DataFrame, landed: DataFrame, cities: DataFrame, metrics) -> tuple[DataFrame, DataFrame]:
+    """Cleaned readings and quarantined cells of the ``landed`` files of a batch."""
 
     def numbers(text, cells):
         return line_numbers(F.col("metric"), text, cells)
 
-    placed = unpivot_cells(landed_data_lines(landed, tuple(metrics), cities=cities), numbers=numbers)
-    cells = unpivot_cells(landed_data_lines(landed, tuple(metrics)), numbers=numbers)
+    placed = unpivot_cells(landed_data_lines(lines, tuple(metrics), cities=cities, files=landed), numbers=numbers)
+    cells = unpivot_cells(landed_data_lines(lines, tuple(metrics), files=landed), numbers=numbers)
     return clean_cells(placed, cities), quarantine_cells(cells, cities)
 
 
@@ -87,8 +88,8 @@ def incremental_clean_readings_to(
     cities = WeatherRun(spark, tables_dir).usable_cities()
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        landed = land_batch(lines, paths, batch_id)
-        readings, rejected = _clean_batch(landed, cities, FEED_METRICS)
+        landed = landed_files(lines, paths, batch_id)
+        readings, rejected = _clean_batch(lines, landed, cities, FEED_METRICS)
         readings.write.mode("overwrite").parquet(paths.batch("readings", batch_id))
         rejected.write.mode("overwrite").parquet(paths.batch("quarantine", batch_id))
 
@@ -171,8 +172,8 @@ def incremental_monthly_stats_to(
     cities = WeatherRun(spark, tables_dir).usable_cities()
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        landed = land_batch(lines, paths, batch_id)
-        readings, _ = _clean_batch(landed, cities, NUMERIC_METRICS)
+        landed = landed_files(lines, paths, batch_id)
+        readings, _ = _clean_batch(lines, landed, cities, NUMERIC_METRICS)
         previous = _latest_version(spark, paths.table("moments"), STAT_STATE, batch_id)
         merged = merge_moments(previous, batch_moments(readings))
         merged.write.mode("overwrite").parquet(paths.batch("moments", batch_id))
@@ -192,8 +193,8 @@ def incremental_clear_days_to(
     cities = WeatherRun(spark, tables_dir).usable_cities()
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        landed = land_batch(lines, paths, batch_id)
-        readings, _ = _clean_batch(landed, cities, ["weather_description"])
+        landed = landed_files(lines, paths, batch_id)
+        readings, _ = _clean_batch(lines, landed, cities, ["weather_description"])
         hours = (
             readings.filter(F.col("condition") == CLEAR_SKY)
             .groupBy("city", F.to_date("ts_local").alias("day"))

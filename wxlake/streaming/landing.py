@@ -101,11 +101,11 @@ def _earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int)
         raise
 
 
-def land_batch(lines: DataFrame, paths: FeedStreamPaths, batch_id: int) -> DataFrame:
-    """Lines of the files of this batch that land, and the registry update.
+def landed_files(lines: DataFrame, paths: FeedStreamPaths, batch_id: int) -> DataFrame:
+    """The files of this batch that land (file_path, file_name), read back from
+    the registry.
 
-    Returns the landed lines (provider, file_path, file_name, line_no, line,
-    landed_at); writes the base names landed by this batch, with their landing
+    Writes the files landed by this batch, with their base names and landing
     times, to the ``names`` registry.  Re-running a batch gives the same rows.
     """
     spark = lines.sparkSession
@@ -120,8 +120,15 @@ def land_batch(lines: DataFrame, paths: FeedStreamPaths, batch_id: int) -> DataF
     first = files.groupBy("file_name").agg(F.min("landed_at").alias("here_at")).join(earlier, "file_name", "left")
     first = first.select("file_name", F.coalesce("earlier_at", "here_at").alias("landed_at"))
     kept = files.join(first, ["file_name", "landed_at"])
-    kept.select("file_name", "landed_at").distinct().write.mode("overwrite").parquet(paths.batch("names", batch_id))
-    return lines.join(kept.select("file_path", "file_name"), "file_path").select(
+    kept = kept.select("file_path", "file_name", "landed_at")
+    kept.write.mode("overwrite").parquet(paths.batch("names", batch_id))
+    return spark.read.schema(kept.schema).parquet(paths.batch("names", batch_id)).select("file_path", "file_name")
+
+
+def land_batch(lines: DataFrame, paths: FeedStreamPaths, batch_id: int) -> DataFrame:
+    """Lines of the files of this batch that land (provider, file_path, file_name,
+    line_no, line, landed_at), after the registry update of ``landed_files``."""
+    return lines.join(landed_files(lines, paths, batch_id), "file_path").select(
         "provider", "file_path", "file_name", "line_no", "line", "landed_at"
     )
 
@@ -136,15 +143,10 @@ def run_feed_stream(
 
     With ``available_now`` the query processes what has arrived, then stops;
     restarting with the same paths resumes after the last committed batch.
+    Handlers read the files of a batch again for every step: a batch can be far
+    larger than what the executors can keep.
     """
-    def run_batch(lines: DataFrame, batch_id: int) -> None:
-        lines.persist()
-        try:
-            handle_batch(lines, batch_id)
-        finally:
-            lines.unpersist()
-
-    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", paths.checkpoint)
+    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
