@@ -7,7 +7,7 @@ file's header, so repeated lines are examined once and counted by weight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions.text import base_name, split_csv_line, strip_carriage_return
@@ -274,6 +274,14 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def _hours_of_days(readings: DataFrame, *keys: Column) -> DataFrame:
+    """One row per metric, city, UTC day (and ``keys``) with readings: the hours that
+    have one as the bits of ``hours``.  Days are a small part of the hours, so few
+    rows are held and shuffled however many readings there are."""
+    hour = F.call_function("shiftleft", F.lit(1), F.hour("ts_utc"))
+    return readings.groupBy("metric", "city", F.to_date("ts_utc").alias("day"), *keys).agg(F.bit_or(hour).alias("hours"))
+
+
 def city_month_coverage(readings: DataFrame) -> DataFrame:
     """Distinct reading times per metric, city and UTC month against the hours
     the month has; more times than hours count as full coverage."""
@@ -290,21 +298,31 @@ def missing_hour_gaps(readings: DataFrame) -> DataFrame:
     """Runs of missing UTC hours between a city's first and last reading of
     each metric.
 
-    Readings are first reduced to distinct hours, so each window partition
-    holds at most one row per hour of the record whatever the duplication.
+    Readings are first reduced to the hours of each day, so each window partition
+    holds at most one row per day of the record whatever the duplication, and only
+    days with a gap in or after them are taken apart.
     """
-    hours = readings.select("metric", "city", F.date_trunc("hour", "ts_utc").alias("hour")).distinct()
-    w = Window.partitionBy("metric", "city").orderBy("hour")
-    nxt = F.lead("hour").over(w)
+    present = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.getbit("hours", hour) == 1)
+    # The lowest bit that is set, as a number of hours.
+    first = F.bit_count(F.col("hours").bitwiseAND(-F.col("hours")) - 1)
+    following = Window.partitionBy("metric", "city").orderBy("day")
+    until = F.datediff(F.lead("day").over(following), "day") * 24 + F.lead(first).over(following)
+    whole_day = (F.col("hours") == (1 << 24) - 1) & (F.coalesce("until", F.lit(24)) == 24)
+    steps = F.transform(
+        "present", lambda hour, i: F.struct(hour.alias("hour"), F.coalesce(F.get("present", i + 1), "until").alias("next"))
+    )
     return (
-        hours.withColumn("next", nxt)
-        .withColumn("step", F.timestamp_diff("HOUR", F.col("hour"), F.col("next")))
-        .filter(F.col("step") > 1)
+        _hours_of_days(readings)
+        .withColumn("until", until)
+        .filter(~whole_day)
+        .withColumn("present", present)
+        .select("metric", "city", "day", F.explode(steps).alias("step"))
+        .filter(F.col("step.next") - F.col("step.hour") > 1)
         .select(
             "metric",
             "city",
-            (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
-            (F.col("step") - 1).cast("long").alias("gap_hours"),
+            (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("step.hour") + 1)).alias("gap_start"),
+            (F.col("step.next") - F.col("step.hour") - 1).cast("long").alias("gap_hours"),
         )
     )
 
