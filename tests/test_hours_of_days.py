@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from wxlake.operators.quality import missing_hour_gaps
+from wxlake.operators.quality import city_month_coverage, missing_hour_gaps
 
 DAY = dt.datetime(2016, 2, 28)
 
@@ -20,3 +20,10 @@ def test_gaps_within_and_between_days(spark):
     assert dict(gaps.dtypes)["gap_start"] == "timestamp_ntz"
     found = sorted((row.gap_start - DAY, row.gap_hours) for row in gaps.collect())
     assert found == [(dt.timedelta(hours=5), 2), (dt.timedelta(hours=23), 3), (dt.timedelta(hours=60), 40)]
+
+
+def test_coverage_counts_distinct_times_from_days(spark):
+    times = [DAY, DAY, DAY + dt.timedelta(hours=1), DAY + dt.timedelta(hours=1, minutes=30), DAY + dt.timedelta(days=1)]
+    coverage = city_month_coverage(_readings(spark, *times))
+    assert [(row.hours, row.expected) for row in coverage.collect()] == [(4, 29 * 24)]
+    assert "bit_or" in coverage._jdf.queryExecution().executedPlan().toString()

@@ -282,14 +282,21 @@ def _hours_of_days(readings: DataFrame, *keys: Column) -> DataFrame:
     return readings.groupBy("metric", "city", F.to_date("ts_utc").alias("day"), *keys).agg(F.bit_or(hour).alias("hours"))
 
 
+def _off_hour() -> Column:
+    """The time of a reading off the full hour, else null."""
+    second = F.date_part(F.lit("SECOND"), F.col("ts_utc"))
+    return F.when((F.minute("ts_utc") != 0) | (second != 0), F.col("ts_utc")).alias("off_hour")
+
+
 def city_month_coverage(readings: DataFrame) -> DataFrame:
     """Distinct reading times per metric, city and UTC month against the hours
     the month has; more times than hours count as full coverage."""
-    hours = readings.select("metric", "city", F.col("ts_utc").alias("hour")).distinct()
-    expected = F.dayofmonth(F.last_day(F.col("hour"))) * 24
+    # Times off the full hour are told apart by themselves.
+    expected = F.dayofmonth(F.last_day("day")) * 24
     return (
-        hours.groupBy("metric", "city", F.year("hour").alias("year"), F.month("hour").alias("month"))
-        .agg(F.count(F.lit(1)).alias("hours"), F.first(expected).cast("long").alias("expected"))
+        _hours_of_days(readings, _off_hour())
+        .groupBy("metric", "city", F.year("day").alias("year"), F.month("day").alias("month"))
+        .agg(F.sum(F.bit_count("hours")).alias("hours"), F.first(expected).cast("long").alias("expected"))
         .withColumn("coverage", F.least(F.col("hours") / F.col("expected"), F.lit(1.0)))
     )
 
