@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from wxlake.operators.quality import city_month_coverage, missing_hour_gaps
+from pyspark.sql import functions as F
+
+from wxlake.operators.quality import city_month_coverage, local_reading_times, missing_hour_gaps
 
 DAY = dt.datetime(2016, 2, 28)
 
@@ -27,3 +29,10 @@ def test_coverage_counts_distinct_times_from_days(spark):
     coverage = city_month_coverage(_readings(spark, *times))
     assert [(row.hours, row.expected) for row in coverage.collect()] == [(4, 29 * 24)]
     assert "bit_or" in coverage._jdf.queryExecution().executedPlan().toString()
+
+
+def test_local_times_of_distinct_reading_times(spark):
+    times = [DAY, DAY, DAY + dt.timedelta(hours=23), DAY + dt.timedelta(minutes=30)]
+    readings = _readings(spark, *times).withColumn("timezone", F.lit("Asia/Tokyo"))
+    found = sorted((row.ts_utc, row.ts_local - row.ts_utc, row.offset_minutes) for row in local_reading_times(readings).collect())
+    assert found == [(time, dt.timedelta(hours=9), 540) for time in sorted(set(times))]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions.text import base_name, split_csv_line, strip_carriage_return
-from wxlake.functions.times import days_between, parse_utc_time
+from wxlake.functions.times import days_between, offset_minutes, parse_utc_time, to_local_time
 from wxlake.plans.sizing import broadcast_if_small
 from wxlake.sources.feeds import FEED_METRICS, feed_files, is_data_name, metric_name_filter, metric_of_name
 
@@ -288,6 +288,20 @@ def _off_hour() -> Column:
     return F.when((F.minute("ts_utc") != 0) | (second != 0), F.col("ts_utc")).alias("off_hour")
 
 
+def local_reading_times(readings: DataFrame) -> DataFrame:
+    """Distinct (city, timezone, ts_utc) of one metric's readings with the local time
+    and its offset, worked out once per distinct time."""
+    hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.getbit("hours", hour) == 1)
+    full_hour = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))
+    return (
+        _hours_of_days(readings, F.col("timezone"), _off_hour())
+        .select("city", "timezone", "day", "off_hour", F.explode(hours).alias("hour"))
+        .select("city", "timezone", F.coalesce("off_hour", full_hour).alias("ts_utc"))
+        .withColumn("ts_local", to_local_time(F.col("ts_utc"), F.col("timezone")))
+        .withColumn("offset_minutes", offset_minutes(F.col("ts_utc"), F.col("ts_local")))
+    )
+
+
 def city_month_coverage(readings: DataFrame) -> DataFrame:
     """Distinct reading times per metric, city and UTC month against the hours
     the month has; more times than hours count as full coverage."""

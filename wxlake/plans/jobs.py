@@ -17,7 +17,6 @@ from wxlake.operators import heat as heat_ops
 from wxlake.operators import quality as quality_ops
 from wxlake.operators import ranking as rank_ops
 from wxlake.operators import stats as stats_ops
-from wxlake.functions.times import offset_minutes
 from wxlake.operators.cleaning import labelled_cells, typed_cells
 from wxlake.operators.observations import dominant_daily_condition as dominant_condition
 from wxlake.operators.suspects import suspect_readings
@@ -186,15 +185,7 @@ def localized_readings_all_metrics(spark: SparkSession, tables_dir: str) -> Data
 
 def to_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (city, timezone, ts_utc) of temperatures with local time."""
-    run = WeatherRun(spark, tables_dir)
-    from wxlake.operators.cleaning import clean_cells
-
-    readings = clean_cells(run.cells(["temperature"]), run.usable_cities(), "timezone")
-    return (
-        readings.select("city", "timezone", "ts_utc", "ts_local")
-        .distinct()
-        .withColumn("offset_minutes", offset_minutes(F.col("ts_utc"), F.col("ts_local")))
-    )
+    return quality_ops.local_reading_times(WeatherRun(spark, tables_dir).readings(["temperature"], "timezone"))
 
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
