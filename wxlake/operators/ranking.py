@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions.numbers import pooled_mean, pooled_mean_decimal
+from wxlake.operators.sums import MIDDAY_HOURS, summed_mean_decimal
 
 # Defaults of the seasonal-swing report.
 WARM_MONTHS = (6, 7, 8, 9)
 COLD_MONTHS = (1, 2, 3, 4)
-MIDDAY_HOURS = (12, 15)
 REPORT_YEAR = 2017
 TOP_K = 3
 SCALE = 5
@@ -69,15 +69,21 @@ def seasonal_differences(
     signed difference warm - cold (unrounded doubles).
 
     The means are exact decimals, so ``diff_exact`` (decimal) ranks and
-    rounds without depending on summation order.
+    rounds without depending on summation order.  Sums of readings (see
+    ``summed_readings``) will do for the midday hours that they are kept by.
     """
     month = F.month("ts_local")
+    pooled, value = pooled_mean_decimal, F.col("value")
+    if "sums" in readings.columns:
+        if tuple(hours) != MIDDAY_HOURS:
+            raise ValueError(f"summed readings only tell the hours {MIDDAY_HOURS} apart, not {hours}")
+        pooled, value = summed_mean_decimal, F.col("sums")
     return (
         midday_readings(readings, years, tuple(warm_months) + tuple(cold_months), hours)
         .groupBy("nation", F.year("ts_local").alias("year"), "city")
         .agg(
-            pooled_mean_decimal(F.when(month.isin(list(warm_months)), F.col("value"))).alias("warm_exact"),
-            pooled_mean_decimal(F.when(month.isin(list(cold_months)), F.col("value"))).alias("cold_exact"),
+            pooled(F.when(month.isin(list(warm_months)), value)).alias("warm_exact"),
+            pooled(F.when(month.isin(list(cold_months)), value)).alias("cold_exact"),
         )
         .filter(F.col("warm_exact").isNotNull() & F.col("cold_exact").isNotNull())
         .withColumn("diff_exact", F.col("warm_exact") - F.col("cold_exact"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions.numbers import pooled_mean, pooled_mean_decimal, pooled_mean_rounded, round_half_up
+from wxlake.operators.sums import summarize_sums
 
 SCALE = 5
 
@@ -51,8 +52,16 @@ def summarize(
 
 
 def monthly_stats(readings: DataFrame) -> DataFrame:
-    """Per nation, local year and month: readings, mean, stddev, min, max."""
-    return summarize(readings, ["nation", "year", "month"])
+    """Per nation, local year and month: readings, mean, stddev, min, max.
+
+    Takes readings or their sums (see ``summed_readings``).
+    """
+    keys = ["nation", "year", "month"]
+    if "sums" in readings.columns:
+        parts = _local_parts()
+        stats = summarize_sums(readings, [F.col("nation"), parts["year"], parts["month"]], SCALE)
+        return stats.toDF(*keys, *stats.columns[len(keys) :])
+    return summarize(readings, keys)
 
 
 def monthly_stats_report(readings: DataFrame) -> DataFrame:

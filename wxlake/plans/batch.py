@@ -2,7 +2,7 @@
 
 The reports are the clear-spring report, the monthly temperature, humidity
 and pressure statistics, and the seasonal-swing ranking.  A run builds the
-city dimension once, cleans each feed once and reuses the cleaned
+city dimension once, cleans each feed once and reuses the sums of the cleaned
 temperatures for the two temperature reports.
 """
 
@@ -12,12 +12,15 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxlake.operators import conditions as cond_ops
 from wxlake.operators import ranking as rank_ops
 from wxlake.operators import stats as stats_ops
+from wxlake.operators.sums import summed_readings
 from wxlake.plans.context import WeatherRun, shared_work_dir
 from wxlake.sinks.reports import CELL_TABLES, cell_changes, path_exists, report_cells, write_cells, write_report
+from wxlake.sources.feeds import NUMERIC_METRICS
 
 #: The run that the registered refresh compares with.
 PREVIOUS_RUN = dt.datetime(2017, 6, 1)
@@ -32,24 +35,26 @@ REPORT_PATHS = {
 }
 
 
-def build_reports(run: WeatherRun, persist: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The five report DataFrames of one run, and the cleaned temperatures
-    they share (persisted when ``persist``; unpersist it when done).
+def numeric_sums(run: WeatherRun) -> DataFrame:
+    """The cleaned numeric readings of one run, summed (see ``summed_readings``).
 
-    Without persisting, a single plan over several reports still reads and
-    shuffles the raw lines once: identical exchanges are reused.
+    All numeric reports come from these sums.  Callers persist them, so the feeds are
+    read, shuffled and cleaned once.
     """
-    temperature = run.temperature()
-    if persist:
-        temperature = temperature.persist(StorageLevel.MEMORY_AND_DISK)
-    reports = {
+    return summed_readings(run.readings(NUMERIC_METRICS))
+
+
+def build_reports(run: WeatherRun, sums: DataFrame) -> dict[str, DataFrame]:
+    """The five report DataFrames of one run from its conditions and the ``sums`` of
+    its numeric readings."""
+    of = {metric: sums.filter(F.col("metric") == metric) for metric in NUMERIC_METRICS}
+    return {
         "output1": cond_ops.clear_sky_report(cond_ops.clear_sky_city_years(run.conditions())),
-        "output2_temperature": stats_ops.monthly_stats_report(temperature),
-        "output2_humidity": stats_ops.monthly_stats_report(run.humidity()),
-        "output2_pressure": stats_ops.monthly_stats_report(run.pressure()),
-        "output3": rank_ops.seasonal_swing_report(temperature),
+        "output2_temperature": stats_ops.monthly_stats_report(of["temperature"]),
+        "output2_humidity": stats_ops.monthly_stats_report(of["humidity"]),
+        "output2_pressure": stats_ops.monthly_stats_report(of["pressure"]),
+        "output3": rank_ops.seasonal_swing_report(of["temperature"]),
     }
-    return reports, temperature
 
 
 def run_all_reports_to(
@@ -68,12 +73,12 @@ def run_all_reports_to(
     if existing:
         raise FileExistsError(f"report output already exists: {existing}")
     run = run if run is not None else WeatherRun(spark, tables_dir)
-    reports, temperature = build_reports(run)
+    sums = run.readings(NUMERIC_METRICS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, df in reports.items():
+        for name, df in build_reports(run, sums).items():
             write_report(df, targets[name], cond_ops.report_order() if name == "output1" else ())
     finally:
-        temperature.unpersist()
+        sums.unpersist()
     counts = [
         (name, spark.read.options(header=True, multiLine=True).csv(path).count()) for name, path in targets.items()
     ]
@@ -106,14 +111,14 @@ def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_all_reports_to(spark, tables_dir, shared_work_dir(spark, "reports"))
 
 
-def report_cells_frame(run: WeatherRun) -> DataFrame:
+def report_cells_frame(run: WeatherRun, sums: DataFrame | None = None) -> DataFrame:
     """The five reports as keyed cells (row_key, table, family, qualifier,
     value) for a wide-column store.
 
     Keys: clear-spring 'Year:Index'; statistics 'metric:Nation:Year:Month';
-    seasonal swing 'Nation:Year:Position'.
+    seasonal swing 'Nation:Year:Position'.  ``sums`` are those of ``numeric_sums``.
     """
-    reports, _ = build_reports(run, persist=False)
+    reports = build_reports(run, sums if sums is not None else numeric_sums(run))
     parts = [report_cells(reports["output1"], ["Year", "Index"], "Query1", "query1")]
     for metric in ("temperature", "humidity", "pressure"):
         parts.append(
@@ -140,7 +145,12 @@ def _write_cells_once(cells: DataFrame, output_root: str) -> DataFrame:
 def export_report_cells_to(spark: SparkSession, tables_dir: str, output_root: str) -> DataFrame:
     """Write the keyed cells sorted by row key, one output per target table,
     and return the written cells."""
-    return _write_cells_once(report_cells_frame(WeatherRun(spark, tables_dir)), output_root)
+    run = WeatherRun(spark, tables_dir)
+    sums = numeric_sums(run).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_cells_once(report_cells_frame(run, sums), output_root)
+    finally:
+        sums.unpersist()
 
 
 def export_report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
