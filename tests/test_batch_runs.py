@@ -39,6 +39,14 @@ def test_run_all_reports_writes_five_single_file_reports_and_refuses_overwrite(s
     assert sorted(os.listdir(root)) == before
 
 
+def test_a_run_of_all_reports_keeps_sums_instead_of_readings(spark, scratch_dir, monkeypatch):
+    kept = []
+    build = batch.build_reports
+    monkeypatch.setattr(batch, "build_reports", lambda run, sums: kept.append(sums) or build(run, sums))
+    batch.run_all_reports_to(spark, data_dir(SMALL), os.path.join(scratch_dir, "out"))
+    assert ["sums" in df.columns and "value" not in df.columns for df in kept] == [True]
+
+
 def test_report_cells_round_trip(spark):
     cells = batch.export_report_cells(spark, data_dir(SMALL)).collect()
     keys = [(c["table"], c["row_key"], c["qualifier"]) for c in cells]
