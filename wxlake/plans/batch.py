@@ -18,7 +18,7 @@ from wxlake.operators import conditions as cond_ops
 from wxlake.operators import ranking as rank_ops
 from wxlake.operators import stats as stats_ops
 from wxlake.operators.sums import summed_readings
-from wxlake.plans.context import WeatherRun, shared_work_dir
+from wxlake.plans.context import WeatherRun, as_ntz, shared_work_dir
 from wxlake.sinks.reports import CELL_TABLES, cell_changes, path_exists, report_cells, write_cells, write_report
 from wxlake.sources.feeds import NUMERIC_METRICS
 
@@ -35,13 +35,17 @@ REPORT_PATHS = {
 }
 
 
-def numeric_sums(run: WeatherRun) -> DataFrame:
+def numeric_sums(run: WeatherRun, previous_run: dt.datetime | None = None) -> DataFrame:
     """The cleaned numeric readings of one run, summed (see ``summed_readings``).
 
     All numeric reports come from these sums.  Callers persist them, so the feeds are
-    read, shuffled and cleaned once.
+    read, shuffled and cleaned once.  With ``previous_run`` they also tell in ``earlier`` what a run at
+    that time saw: lines that had landed, in files whose header had landed.
     """
-    return summed_readings(run.readings(NUMERIC_METRICS))
+    readings, keys = run.readings(NUMERIC_METRICS, "landed_at", "line_landed_at"), []
+    if previous_run is not None:
+        keys = [(F.greatest("landed_at", "line_landed_at") < as_ntz(previous_run)).alias("earlier")]
+    return summed_readings(readings, *keys)
 
 
 def build_reports(run: WeatherRun, sums: DataFrame) -> dict[str, DataFrame]:
@@ -165,8 +169,12 @@ def refresh_report_cells_to(
     """Write what changed in the keyed cells since ``previous_run`` (UTC), one set
     of changes per target table, sorted by row key, and return the changes."""
     run = WeatherRun(spark, tables_dir)
-    changes = cell_changes(report_cells_frame(run.as_of(previous_run)), report_cells_frame(run))
-    return _write_cells_once(changes, output_root)
+    sums = numeric_sums(run, previous_run).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        before = report_cells_frame(run.as_of(previous_run), sums.filter("earlier"))
+        return _write_cells_once(cell_changes(before, report_cells_frame(run, sums)), output_root)
+    finally:
+        sums.unpersist()
 
 
 def refresh_report_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.operators.cities import build_city_dimension, usable_cities
@@ -42,6 +42,11 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def as_ntz(moment: dt.datetime) -> Column:
+    """``moment`` as a timestamp without time zone."""
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+
+
 class WeatherRun:
     """Builds the city dimension, landed lines, cells and cleaned readings of
     one dataset; each job composes what it needs from here."""
@@ -57,7 +62,7 @@ class WeatherRun:
         """This run as it was before ``moment``: only lines that had landed by
         then, with the same city dimension."""
         t = self.tables
-        lines = t.feed_lines.filter(F.col("landed_at") < F.lit(moment.isoformat(" ")).cast("timestamp_ntz"))
+        lines = t.feed_lines.filter(F.col("landed_at") < as_ntz(moment))
         run = WeatherRun(
             self.spark, tables=FrameTables(lines, t.city_attributes, t.zone_polygons, t.country_polygons, t.country_names)
         )

@@ -170,7 +170,8 @@ def landed_data_lines(
 
     Columns: file_path, file_name, provider, landed_at, metric, line_no, text
     (line without one trailing carriage return), is_header (text equals the
-    header), cells (CSV cells of text), header_cells, header_cities.
+    header), cells (CSV cells of text), header_cells, header_cities, line_landed_at
+    (of the line itself; landed_at is its header's).
     Lines equal to the header are dropped unless ``keep_header_repeats``;
     ``all_copies`` keeps every copy of a base name; only ``files`` count when given.
 
@@ -189,7 +190,12 @@ def landed_data_lines(
     named = reduce(or_, [F.col("file_path").contains(f"{m}_") for m in metrics])
     lines = (
         feed_lines.filter((F.col("line_no") > 1) & named)
-        .select("file_path", "line_no", strip_carriage_return(F.col("line")).alias("text"))
+        .select(
+            "file_path",
+            "line_no",
+            strip_carriage_return(F.col("line")).alias("text"),
+            F.col("landed_at").alias("line_landed_at"),
+        )
     )
     # The header side has one row per file: it is the hash-table side of a
     # shuffled hash join, so the lines are shuffled once and never sorted,
@@ -221,5 +227,6 @@ def landed_data_lines(
         "cells",
         "header_cells",
         "header_cities",
+        "line_landed_at",
         *placed,
     )
