@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 from wxlake.operators import stats as stats_ops
 from wxlake.plans import jobs
 from wxlake.plans.context import WeatherRun
+from wxlake.plans.sizing import partitions_for
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -43,6 +44,14 @@ def test_header_join_builds_on_the_header_side(spark, run):
     assert "BuildRight" in logical.split("ShuffledHashJoin", 1)[1].split("\n", 1)[0]
 
 
+def test_lines_of_a_checked_task_do_not_grow_with_the_lines(spark, run):
+    assert partitions_for(spark, 1_000, 250) == 8
+    assert partitions_for(spark, 10_001, 250) == 41
+    lines = run.data_lines(["humidity"], partitions=41)
+    assert lines.rdd.getNumPartitions() == 41
+    assert lines.count() == run.data_lines(["humidity"]).count()
+
+
 def test_windows_are_partitioned(spark, run):
     for df in (
         jobs.clear_sky_cities_local_basis(spark, data_dir("sf0.01")),

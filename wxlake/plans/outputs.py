@@ -21,10 +21,13 @@ from wxlake.operators import quality as quality_ops
 from wxlake.operators.cleaning import REASONS, kept_readings, labelled_cells, quarantine_cells
 from wxlake.operators.observations import hourly_observations
 from wxlake.plans.context import WeatherRun, feed_output
+from wxlake.plans.sizing import partitions_for
 from wxlake.sinks.reports import write_report, write_table
 from wxlake.sources.feeds import FEED_METRICS
 
 READING_COLUMNS = ["metric", "city", "nation", "ts_utc", "ts_local", "value", "condition"]
+# Lines that one task of the per-file validation holds.
+CHECKED_LINES_PER_TASK = 250_000
 
 
 def validate_cities_to(spark: SparkSession, tables_dir: str, quarantine_path: str) -> DataFrame:
@@ -86,9 +89,10 @@ def quarantine_to(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
 def feed_quality_to(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Write the per-file validation report as a table."""
     run = WeatherRun(spark, tables_dir)
-    report = quality_ops.feed_quality_by_file(
-        run.data_lines(FEED_METRICS, keep_header_repeats=True), run.headers(FEED_METRICS), run.usable_cities()
-    )
+    # Telling repeated lines apart takes about 1 KB of memory for each line of a task.
+    partitions = partitions_for(spark, run.tables.feed_lines.count(), CHECKED_LINES_PER_TASK)
+    lines = run.data_lines(FEED_METRICS, keep_header_repeats=True, partitions=partitions)
+    report = quality_ops.feed_quality_by_file(lines, run.headers(FEED_METRICS), run.usable_cities())
     write_table(report, path)
     return spark.read.parquet(path)
 

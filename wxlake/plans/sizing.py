@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int, rows: int | None = None) ->
     return df
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Shuffle partitions that give a task about ``rows_per_task`` of ``rows``, and no
+    fewer than the session's own number.
+
+    For steps whose memory grows with the rows of a task: partitions left to
+    adaptive execution are merged by their compressed size, which says little of it.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_task))
+
+
 class MeasuredFrame:
     """A small DataFrame persisted once with its measured row count.
 

@@ -165,6 +165,7 @@ def landed_data_lines(
     cities: DataFrame | None = None,
     together: str | None = None,
     files: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Lines after line 1 of landed data files, joined to their file's header.
 
@@ -179,6 +180,8 @@ def landed_data_lines(
     columns of ``place_header_cities``.  Then ``together``
     can ask for lines of one 'day' in one partition, or of one metric and 'month'
     in few: lines are fewer and smaller than the readings they hold.
+
+    The lines of a file lie in one of ``partitions``, if given.
     """
     metrics = tuple(metrics)
     heads = landed_headers(feed_lines, metrics, all_copies, files)
@@ -197,6 +200,8 @@ def landed_data_lines(
             F.col("landed_at").alias("line_landed_at"),
         )
     )
+    if partitions is not None:
+        lines = lines.repartition(partitions, "file_path")
     # The header side has one row per file: it is the hash-table side of a
     # shuffled hash join, so the lines are shuffled once and never sorted,
     # and adaptive execution can split the partition of a very large file.
